@@ -1,0 +1,38 @@
+"""File readers: CSV exports and XML imports with declared schemas."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, sep: str = ",",
+             quote: str = '"', encoding: str = "UTF-8", drop_empty: bool = True,
+             multiline: bool = False) -> DataFrame:
+    """CSV with a header row. Types are inferred only when no schema is given.
+
+    ``multiline`` stays off by default because it stops Spark from splitting a file
+    across tasks.
+    """
+    reader = (spark.read.option("header", True).option("sep", sep).option("quote", quote)
+              .option("escape", quote).option("encoding", encoding).option("multiLine", multiline))
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    df = reader.csv(path)
+    if drop_empty:
+        df = df.dropna(how="all")
+    return df
+
+
+def read_xml(spark: SparkSession, path: str, row_tag: str, schema: StructType | str | None = None,
+             fail_fast: bool = True) -> DataFrame:
+    """Rows of an XML file under ``row_tag``; malformed input fails the read by default."""
+    reader = spark.read.option("rowTag", row_tag).option("mode", "FAILFAST" if fail_fast else "PERMISSIVE")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.xml(path)
+
+
+def with_source_file(df: DataFrame) -> DataFrame:
+    """Add the file each row came from (for loading many exports into one table)."""
+    return df.withColumn("source_file", F.input_file_name())
