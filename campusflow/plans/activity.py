@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from campusflow.operators.ordered import top_k
 from campusflow.plans.grades import NOW, active_enrolment
-from campusflow.session import new_work_dir
+from campusflow.session import cut_lineage, new_work_dir
 from campusflow.sources.tables import load
 
 ACTIVITY_LEVEL = 70
@@ -135,17 +135,17 @@ class RollupRun:
     last_day: str | None
 
 
-def run_activity_rollup(log: DataFrame, out_dir: str, since_day: str | None = None,
+def run_activity_rollup(daily: DataFrame, out_dir: str, since_day: str | None = None,
                         max_days: int = 31) -> RollupRun:
-    """One incremental run: days after ``since_day`` (at most ``max_days`` of them).
+    """One incremental run over (courseid, day, userid) pre-aggregates of the log.
 
-    Day totals are written first; the weeks and months that those days touch are then
-    recomputed in full from the log (distinct users do not add up) and written; only
-    after all three succeed is the last processed day recorded for the next run.
-    Each level is a table partitioned by period_start, overwritten per touched period.
+    Covers the days after ``since_day`` (at most ``max_days`` of them). Day totals are
+    written first; the weeks and months that those days touch are then recomputed in
+    full from the per-user days (distinct users do not add up) and written; only after
+    all three succeed is the last processed day recorded for the next run. Each level is
+    a table partitioned by period_start, overwritten per touched period.
     """
-    spark = log.sparkSession
-    daily = daily_user_activity(log)
+    spark = daily.sparkSession
     days = daily.select("day").distinct()
     if since_day is not None:
         days = days.where(F.col("day") > F.lit(since_day).cast("date"))
@@ -188,8 +188,11 @@ def activity_rollup(spark: SparkSession, base_dir: str, since: str | None = None
     log = log_table(spark, base_dir, ["id", "courseid", "userid", "crud", "timecreated"])
     target = out_dir or new_work_dir(spark, "activity-rollup")
     last = since or read_rollup_state(spark, target)
+    # The per-user day table is far smaller than the log; it is materialised once in
+    # the shared checkpoint folder so every incremental step reads it, not the log.
+    daily = cut_lineage(daily_user_activity(log))
     while True:
-        run = run_activity_rollup(log, target, last, max_days)
+        run = run_activity_rollup(daily, target, last, max_days)
         if run.last_day == last:
             break
         last = run.last_day

@@ -49,7 +49,7 @@ def test_daily_estimate_within_tolerance(spark, sf001):
 def test_rollup_resumes_from_recorded_day(spark, sf001, tmp_path):
     out = str(tmp_path / "rollup")
     log = a.log_table(spark, sf001, ["id", "courseid", "userid", "crud", "timecreated"])
-    first = a.run_activity_rollup(log, out, None, max_days=10)
+    first = a.run_activity_rollup(a.daily_user_activity(log), out, None, max_days=10)
     assert a.read_rollup_state(spark, out) == first.last_day
     full = a.activity_rollup(spark, sf001, out_dir=out)
     fresh = a.activity_rollup(spark, sf001)
