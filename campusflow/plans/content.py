@@ -480,7 +480,9 @@ def thread_depths_of(post_df: DataFrame, max_rounds: int = 64) -> DataFrame:
     Each round joins every unresolved post with the post it points at and either takes
     that post's resolved depth and root or jumps twice as far, so a thread of depth d
     resolves in about log2(d) rounds. Posts whose chain meets a missing parent or a
-    cycle never resolve and get nulls. Each round is checkpointed to cut the lineage.
+    cycle never resolve and get nulls; a jump longer than the number of posts can only go
+    round a cycle, so cycles end after about log2(posts) rounds. Each round is
+    checkpointed to cut the lineage.
     """
     from campusflow.session import cut_lineage
     p = post_df.select(F.col("id").alias("postid"), "discussion", "parent")
@@ -493,13 +495,15 @@ def thread_depths_of(post_df: DataFrame, max_rounds: int = 64) -> DataFrame:
                      F.when((F.col("parent") != 0) & F.col("found").isNotNull(), F.col("parent")).alias("ptr"),
                      F.when(F.col("parent") != 0, F.lit(1)).otherwise(F.lit(0)).alias("dist")))
     state = cut_lineage(state)
+    total = p.count()
     for _ in range(max_rounds):
         nxt = state.select(F.col("postid").alias("ptr"), F.col("done").alias("n_done"), F.col("root").alias("n_root"),
                            F.col("depth").alias("n_depth"), F.col("ptr").alias("n_ptr"), F.col("dist").alias("n_dist"))
         j = state.join(nxt, "ptr", "left")
         active = ~F.col("done") & F.col("ptr").isNotNull()
         resolve = active & F.coalesce(F.col("n_done"), F.lit(False))
-        jump = active & ~resolve & F.col("n_ptr").isNotNull()
+        # a chain to a root has fewer hops than there are posts, so a longer jump means a cycle
+        jump = active & ~resolve & F.col("n_ptr").isNotNull() & (F.col("dist") + F.col("n_dist") < total)
         new = j.select("postid", "discussion",
                        (F.col("done") | resolve).alias("done"),
                        F.when(resolve, F.col("n_root")).otherwise(F.col("root")).alias("root"),

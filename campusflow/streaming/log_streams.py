@@ -248,13 +248,26 @@ def online_users(spark: SparkSession, base_dir: str, idle_seconds: int = ONLINE_
 
 # ---------------------------------------------------------------- presence spells
 
+def _spell_window(idle_seconds: int) -> Column:
+    """Session window over whole-second event times in which a gap of ``idle_seconds`` or more splits.
+
+    Spark joins an event to a session when it falls at or before the session's end, so the
+    session gap is one second shorter than the idle time; the spell end adds it back.
+    """
+    return F.session_window("event_time", f"{idle_seconds - 1} seconds").alias("s")
+
+
+def _spell_columns(events: Column) -> list[Column]:
+    return ["userid", F.unix_seconds(F.col("s.start")).alias("spell_start"),
+            (F.unix_seconds(F.col("s.end")) + 1).alias("spell_end"), events.alias("events")]
+
+
 def presence_spells_of(df: DataFrame, idle_seconds: int = ONLINE_SECONDS) -> DataFrame:
     """Batch form: a spell ends ``idle_seconds`` after its last event; a gap of that much starts a new one."""
     sessions = (with_event_time(df.where(F.col("userid") > 1))
-                .groupBy("userid", F.session_window("event_time", f"{idle_seconds} seconds").alias("s"))
-                .agg(F.count_distinct("id").alias("events")))
-    return sessions.select("userid", F.unix_seconds(F.col("s.start")).alias("spell_start"),
-                           F.unix_seconds(F.col("s.end")).alias("spell_end"), "events")
+                .groupBy("userid", _spell_window(idle_seconds))
+                .agg(F.count_distinct("id").alias("n")))
+    return sessions.select(*_spell_columns(F.col("n")))
 
 
 def presence_spells(spark: SparkSession, base_dir: str, idle_seconds: int = ONLINE_SECONDS) -> DataFrame:
@@ -267,10 +280,9 @@ def stream_presence_spells(spark: SparkSession, base_dir: str, out_dir: str, idl
     """Streaming form: closed spells are appended to ``out_dir``/spells as the watermark passes them."""
     spells = (with_event_time(read_log_stream(spark, base_dir).where(F.col("userid") > 1))
               .withWatermark("event_time", late_delay)
-              .groupBy("userid", F.session_window("event_time", f"{idle_seconds} seconds").alias("s"))
-              .agg(F.size(F.collect_set("id")).cast("bigint").alias("events"))
-              .select("userid", F.unix_seconds(F.col("s.start")).alias("spell_start"),
-                      F.unix_seconds(F.col("s.end")).alias("spell_end"), "events"))
+              .groupBy("userid", _spell_window(idle_seconds))
+              .agg(F.size(F.collect_set("id")).cast("bigint").alias("n"))
+              .select(*_spell_columns(F.col("n"))))
     return run_available(spells, f"{out_dir}/_checkpoint", sink_path=f"{out_dir}/spells")
 
 
