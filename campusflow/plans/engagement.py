@@ -111,13 +111,13 @@ def cognitive_depth_of(inp: Inputs, ranges: DataFrame) -> DataFrame:
                   F.min(F.when(name.endswith("\\feedback_viewed"), F.col("timecreated"))).alias("first_fv"),
                   F.bool_or(((F.col("modname") == "forum") & name.endswith("\\assessable_uploaded"))
                             | ((F.col("modname") == "workshop") & name.endswith("\\submission_assessed")))
-                  .alias("level4")))
+                  .alias("level4"),
+                  F.max(F.when(name.endswith("\\assessable_submitted") | name.endswith("\\attempt_submitted"),
+                               F.col("timecreated"))).alias("last_submit")))
     # time of the first view after the first write (quiz and workshop reach level 3 by it)
     later_view = (ev.join(first.select(*key, "first_w"), key)
                   .where((F.col("crud") == "r") & (F.col("timecreated") > F.col("first_w")))
                   .groupBy(*key).agg(F.min("timecreated").alias("view_after_write")))
-    submits = (ev.where(name.endswith("\\assessable_submitted") | name.endswith("\\attempt_submitted"))
-               .groupBy(*key).agg(F.max("timecreated").alias("last_submit")))
     m = F.col("modname")
     t3 = (F.when(m == "assign", F.col("first_fv"))
           .when(m.isin("quiz", "workshop"), F.col("view_after_write")))
@@ -126,7 +126,7 @@ def cognitive_depth_of(inp: Inputs, ranges: DataFrame) -> DataFrame:
                .when(t3.isNotNull(), F.lit(3))
                .when(F.col("has_w"), F.lit(2))
                .when(F.col("has_r"), F.lit(1)).otherwise(F.lit(0)))
-    per_act = (first.join(later_view, key, "left").join(submits, key, "left")
+    per_act = (first.join(later_view, key, "left")
                .select(*key, reached.alias("reached"),
                        cognitive_potential(F.col("modname"), F.col("options")).alias("potential")))
     return _score(per_act, inp, ranges)

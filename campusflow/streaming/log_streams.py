@@ -95,6 +95,11 @@ def append_new_ids(batch: DataFrame, path: str, key: str = "id", partition_col:
             touched = [r[0] for r in fresh.select(partition_col).distinct().collect()]
             existing = existing.where(F.col(partition_col).isin(touched))
         fresh = fresh.join(existing.select(key), key, "left_anti")
+    if partition_col is not None:
+        # Range partitioning on (partition value, key) gives each task a contiguous run of
+        # partition values, so a batch writes about one file per task and value, and a value
+        # holding many rows is still split across tasks by key.
+        fresh = fresh.repartitionByRange(partition_col, key)
     writer = fresh.write.mode("append")
     if partition_col is not None:
         writer = writer.partitionBy(partition_col)
