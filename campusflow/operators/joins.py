@@ -77,3 +77,33 @@ def band_lookup(values: DataFrame, value_col: str, bands: DataFrame, lower_col:
         cond = cond & (values[p] == ranged[p])
     joined = values.join(F.broadcast(ranged.drop(*pcols) if not pcols else ranged), cond, "left")
     return joined.drop("__upper", lower_col, *[ranged[p] for p in pcols])
+
+
+def lookup_value(df: DataFrame, table: DataFrame, probe: str, key: str, value: str, exact: bool = True,
+                 order: str | None = None, by: list[str] | None = None) -> DataFrame:
+    """Add ``value`` looked up from ``table`` for each row's ``probe``.
+
+    Exact mode matches keys case-insensitively and takes the first matching table row by
+    ``order`` (a partial aggregation per key). Approximate mode is an as-of lookup: the
+    table row with the greatest key <= probe (within ``by`` groups; among equal keys, any).
+    It runs as one ordered scan over the table rows and the distinct probe values, which
+    splits large groups across tasks instead of sending a group, or the whole table, to one
+    task; the values found are joined back to the rows.
+    """
+    from campusflow.operators.ordered import group_scan
+
+    by = list(by or [])
+    if exact:
+        ordered_by = F.col(order) if order else F.lit(0)
+        firsts = (table.groupBy(*by, F.lower(F.col(key).cast("string")).alias("__k"))
+                  .agg(F.min_by(F.col(value), ordered_by).alias("__v")))
+        return (df.withColumn("__k", F.lower(F.col(probe).cast("string"))).join(firsts, by + ["__k"], "left")
+                .drop("__k").withColumnRenamed("__v", value))
+    rows = table.select(*by, F.col(key).alias("__k"), F.col(value).alias("__v"), F.lit(0).alias("__probe"))
+    probes = (df.select(*by, F.col(probe).alias("__k")).distinct()
+              .select(*by, "__k", F.lit(None).cast(table.schema[value].dataType).alias("__v"),
+                      F.lit(1).alias("__probe")))
+    scanned = group_scan(rows.unionByName(probes), by, ["__k", "__probe"], flag=F.col("__probe") == 0,
+                         carry=["__v"])
+    found = scanned.where(F.col("__probe") == 1).select(*by, "__k", F.col("prev___v").alias(value))
+    return df.withColumn("__k", F.col(probe)).join(found, by + ["__k"], "left").drop("__k")

@@ -58,8 +58,20 @@ def audit_deprecated_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit_deprecated_tags_of(html_node_table_raw(spark, base_dir))
 
 
+def written_nodes(post_df: DataFrame) -> DataFrame:
+    """Parse the posts once and write the node table to the shared work folder.
+
+    Every audit reads the node table several times (self-joins, windows, unions); reading
+    the written Parquet table keeps the Python parser to a single pass over the messages.
+    """
+    spark = post_df.sparkSession
+    path = f"{new_work_dir(spark, 'html-nodes')}/nodes"
+    post_nodes(post_df).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def html_node_table_raw(spark: SparkSession, base_dir: str) -> DataFrame:
-    return post_nodes(posts(spark, base_dir, ["id", "message"]))
+    return written_nodes(posts(spark, base_dir, ["id", "message"]))
 
 
 FILE_NAME_ALT = r"(.jpg|.png|.gif|.jpeg|.JPG|.PNG|.GIF|.JPEG$)"
@@ -265,7 +277,7 @@ def accessibility_summary_of(post_df: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def accessibility_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     p = posts(spark, base_dir, ["id", "courseid", "message"])
-    return accessibility_summary_of(p, post_nodes(p))
+    return accessibility_summary_of(p.select("id", "courseid"), written_nodes(p.select("id", "message")))
 
 
 BLOCK_TAGS = r"(?i)</?(p|br|div|li|tr|h[1-6]|table)\b[^>]*>"
@@ -568,3 +580,77 @@ def forum_search(spark: SparkSession, base_dir: str, query: str = "see", out_dir
         "errorifexists").parquet(f"{target}/postings")
     postings = spark.read.parquet(f"{target}/postings")
     return search_postings(postings, load(spark, base_dir, "course_modules", ["cmid", "visible"]), query)
+
+
+# ---------------------------------------------------------------- corpus and link upgrade
+
+def collect_content(areas: dict[str, tuple[DataFrame, str, list[str]]]) -> DataFrame:
+    """Gather (table, id, text fields) content areas into one corpus (area, item_id, field, body).
+
+    Each area is unpivoted (one row per field) and the areas are unioned; nothing is
+    collected, so the corpus is as distributed as its tables.
+    """
+    parts = []
+    for area, (df, id_col, fields) in areas.items():
+        long = (df.select(F.col(id_col).cast("bigint").alias("item_id"), *[F.col(f).cast("string") for f in fields])
+                .unpivot("item_id", fields, "field", "body"))
+        parts.append(long.select(F.lit(area).alias("area"), "item_id", "field", "body"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(F.col("body").isNotNull() & (F.col("body") != ""))
+
+
+def content_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every text area an audit or search looks at: post subjects and messages, course names and
+    summaries' identifiers, activity names and intros."""
+    return collect_content({
+        "forum_posts": (load(spark, base_dir, "forum_posts", ["id", "subject", "message"]), "id",
+                        ["subject", "message"]),
+        "courses": (load(spark, base_dir, "courses", ["courseid", "fullname", "shortname"]), "courseid",
+                    ["fullname", "shortname"]),
+        "course_modules": (load(spark, base_dir, "course_modules", ["cmid", "name", "intro"]), "cmid",
+                           ["name", "intro"]),
+    })
+
+
+CONTENT_CORPUS_SQL = """
+SELECT 'forum_posts' AS area, id AS item_id, 'subject' AS field, subject AS body FROM forum_posts WHERE subject <> ''
+UNION ALL SELECT 'forum_posts', id, 'message', message FROM forum_posts WHERE message <> ''
+UNION ALL SELECT 'courses', courseid, 'fullname', fullname FROM courses WHERE fullname <> ''
+UNION ALL SELECT 'courses', courseid, 'shortname', shortname FROM courses WHERE shortname <> ''
+UNION ALL SELECT 'course_modules', cmid, 'name', name FROM course_modules WHERE name <> ''
+UNION ALL SELECT 'course_modules', cmid, 'intro', intro FROM course_modules WHERE intro <> ''
+"""
+
+
+TEXT_COLUMNS = {"forum_posts": ["subject", "message"], "course_modules": ["name", "intro"]}
+
+
+def link_upgrade(spark: SparkSession, base_dir: str, search: str = "http://", replacement: str = "https://",
+                 out_dir: str | None = None) -> DataFrame:
+    """Move links from http to https in post and activity texts.
+
+    The rewritten tables are written to a new folder; the result counts the changed rows per
+    table and column.
+    """
+    from campusflow.plans.maintenance import replace_text
+
+    tables = {"forum_posts": load(spark, base_dir, "forum_posts"),
+              "course_modules": load(spark, base_dir, "course_modules")}
+    new, counts = replace_text(tables, search, replacement, columns=TEXT_COLUMNS)
+    out = out_dir or new_work_dir(spark, "link-upgrade")
+    for name, df in new.items():
+        df.write.parquet(f"{out}/{name}")
+    return counts
+
+
+LINK_UPGRADE_SQL = """
+SELECT * FROM (
+  SELECT 'forum_posts' AS table_name, 'subject' AS column, count(*) FILTER (WHERE contains(subject, 'http://'))
+         AS rows_changed FROM forum_posts
+  UNION ALL SELECT 'forum_posts', 'message', count(*) FILTER (WHERE contains(message, 'http://')) FROM forum_posts
+  UNION ALL SELECT 'course_modules', 'name', count(*) FILTER (WHERE contains(name, 'http://')) FROM course_modules
+  UNION ALL SELECT 'course_modules', 'intro', count(*) FILTER (WHERE contains(intro, 'http://')) FROM course_modules
+) WHERE rows_changed > 0
+"""

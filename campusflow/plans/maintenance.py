@@ -291,3 +291,53 @@ SELECT courseid, modname, count(*) AS total, count(*) FILTER (WHERE visible) AS
        count(*) FILTER (WHERE NOT coalesce(visible, false)) AS hidden
 FROM course_modules GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- conditional updates
+
+def update_where(df: DataFrame, predicate: Column, assignments: dict[str, Column]) -> DataFrame:
+    """Set columns on the rows meeting ``predicate``; one ``withColumns`` so every right-hand
+    side sees the old values (as in a SQL UPDATE)."""
+    hit = F.coalesce(predicate, F.lit(False))
+    return df.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in assignments.items()})
+
+
+def mime_by_suffix(name: Column, suffixes: dict[str, str], current: Column) -> Column:
+    """MIME type by case-insensitive file suffix; the suffix is matched literally (dots escaped)."""
+    out = current
+    for suffix, mime in suffixes.items():
+        out = F.when(F.lower(name).endswith(suffix.lower()), F.lit(mime)).otherwise(out)
+    return out
+
+
+def backfill_section_names(sections: DataFrame, courses: DataFrame) -> DataFrame:
+    """Name unnamed sections of topic-format courses "Topic <n>" (section 0 keeps its name)."""
+    fmt = courses.select("courseid", F.col("format").alias("__format"))
+    blank = F.col("name").isNull() | (F.col("name") == "")
+    return (update_where(sections.join(fmt, "courseid", "left"),
+                         (F.col("section") > 0) & blank & (F.col("__format") == "topics"),
+                         {"name": F.concat(F.lit("Topic "), F.col("section").cast("string"))})
+            .drop("__format"))
+
+
+def replace_text(tables: dict[str, DataFrame], search: str, replacement: str, skip: tuple[str, ...] = (),
+                 columns: dict[str, list[str]] | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Literal, case-sensitive replacement in the string columns of every table not skipped
+    (all of them, or those named in ``columns``).
+
+    Returns the new tables and (table_name, column, rows_changed) counts; the count is one
+    aggregation per table, all columns at once.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    out, counts = {}, []
+    for name, df in tables.items():
+        cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+        if columns and name in columns:
+            cols = [c for c in cols if c in columns[name]]
+        if name in skip or not cols:
+            out[name] = df
+            continue
+        out[name] = df.withColumns({c: F.replace(F.col(c), F.lit(search), F.lit(replacement)) for c in cols})
+        row = df.agg(*[F.count_if(F.col(c).contains(search)).alias(c) for c in cols]).collect()[0]
+        counts += [(name, c, int(row[c])) for c in cols if row[c]]
+    return out, spark.createDataFrame(counts, "table_name string, column string, rows_changed bigint")

@@ -350,3 +350,10 @@ SELECT * FROM (
          userid, username, lastaccess, count(*) OVER () AS total, count(*) OVER () AS matching
   FROM learners WHERE NOT deleted AND userid <> 1) WHERE position <= 30
 """
+
+
+def missing_plans(template_cohorts: DataFrame, learners: DataFrame, plans: DataFrame) -> DataFrame:
+    """(templateid, userid) pairs of cohort members who still need a learning plan from the template."""
+    members = learners.where(~F.col("deleted")).select("userid", F.explode("cohorts").alias("cohort"))
+    wanted = template_cohorts.join(members, "cohort").select("templateid", "userid").distinct()
+    return wanted.join(plans.select("templateid", "userid"), ["templateid", "userid"], "left_anti")

@@ -213,7 +213,7 @@ def live_log_tail(spark: SparkSession, base_dir: str, course: int | None = None,
     table = f"{out}/rows"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_new_ids(batch, table, "id")
+        append_new_ids(batch.withColumn("log_date", log_date(F.col("timecreated"))), table, "id", "log_date")
 
     run_available(live_log_rows(read_log_stream(spark, base_dir), course, start), f"{out}/_checkpoint", write)
     if not _exists(spark, table):
