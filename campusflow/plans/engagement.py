@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from campusflow.plans.grades import NOW, active_enrolment, gradebook_totals_of
 from campusflow.plans.ranges import accumulative_ranges_of
-from campusflow.session import cut_lineage, new_work_dir
+from campusflow.session import cut_lineage, new_work_dir, written_table
 from campusflow.sources.tables import load
 
 WRITES = ["c", "u", "d"]
@@ -75,60 +75,127 @@ def student_samples(enrolments: DataFrame) -> DataFrame:
     return enrolments.where(F.col("role") == "student").select("courseid", "userid").distinct()
 
 
-def _activity_events(inp: Inputs, ranges: DataFrame) -> DataFrame:
-    """Log rows at activities, with the activity's type, placed into every range they fall in."""
-    acts = inp.modules.select("cmid", "courseid", "modname", "options")
+def course_bounds(ranges: DataFrame) -> DataFrame:
+    """Per course: the shared start of its accumulative ranges, the sorted range ends, and n."""
+    return ranges.groupBy("courseid").agg(F.min("range_start").alias("c_start"),
+                                          F.array_sort(F.collect_list("range_end")).alias("ends"),
+                                          F.count(F.lit(1)).alias("n_ranges"))
+
+
+MAX_RANGES = 10
+
+
+def bucket_of(t: Column) -> Column:
+    """Index of the first range an event falls in (ranges share their start, so range i holds
+    buckets 0..i); -1 before the start, n at or after the last end. Plain comparisons against
+    the at most ten range ends keep the expression in generated code."""
+    passed = F.lit(0)
+    for j in range(1, MAX_RANGES + 1):
+        passed = passed + F.coalesce((t >= F.try_element_at(F.col("ends"), F.lit(j))).cast("int"), F.lit(0))
+    return F.when(t < F.col("c_start"), F.lit(-1)).otherwise(passed)
+
+
+def _activity_rows(inp: Inputs, ranges: DataFrame) -> DataFrame:
+    """Log rows at the course's activities inside its ranges, each with one bucket.
+
+    Each row lands in exactly one bucket, so nothing is multiplied by the number of ranges.
+    Rows of non-students are left to the map-side partial aggregation (dropping them first
+    would need a shuffle of the whole log against the enrolments) and fall out at the grid.
+    """
+    acts = inp.modules.select("cmid", "courseid")
     rows = (inp.log.where(F.col("contextlevel") == 70)
             .select("id", "eventname", "crud", "userid", "timecreated", F.col("contextinstanceid").alias("cmid"))
-            .join(acts, "cmid"))
-    return (rows.join(ranges.select("courseid", "range_index", "range_start", "range_end"), "courseid")
-            .where((F.col("timecreated") >= F.col("range_start")) & (F.col("timecreated") < F.col("range_end"))))
+            .join(acts, "cmid")
+            .join(F.broadcast(course_bounds(ranges)), "courseid")
+            .withColumn("bucket", bucket_of(F.col("timecreated"))))
+    return rows.where((F.col("bucket") >= 0) & (F.col("bucket") < F.col("n_ranges")))
+
+
+def activity_range_flags(inp: Inputs, ranges: DataFrame) -> DataFrame:
+    """Per (course, user, activity, range): every flag and time the depth and breadth rules use.
+
+    One aggregation over the log rows per bucket, written once; buckets 0..i are then
+    combined into range i (min, max and any combine exactly). The first view after the first
+    write needs the activity's first write, so it is a second, narrow pass over the reads.
+    Accumulative ranges share their start, so an activity's first write in a range is its
+    first write overall whenever that falls in the range.
+    """
+    name, crud, t = F.col("eventname"), F.col("crud"), F.col("timecreated")
+    is_w = crud.isin(WRITES)
+    rows = _activity_rows(inp, ranges)
+    key = ["courseid", "userid", "cmid"]
+    per_bucket = written_table(rows.groupBy(*key, "bucket", "n_ranges").agg(
+        F.bool_or(crud == "r").alias("has_r"), F.bool_or(is_w).alias("has_w"),
+        F.min(F.when(is_w, t)).alias("first_w"),
+        F.min(F.when(name.endswith("\\feedback_viewed"), t)).alias("first_fv"),
+        F.bool_or(name.endswith("\\assessable_uploaded")).alias("uploaded"),
+        F.bool_or(name.endswith("\\submission_assessed")).alias("assessed"),
+        F.max(F.when(name.endswith("\\assessable_submitted") | name.endswith("\\attempt_submitted"), t))
+        .alias("last_submit"),
+        F.bool_or(name.endswith("\\feedback_viewed") | name.endswith("\\discussion_viewed")
+                  | name.endswith("\\attempt_reviewed")).alias("fb"),
+        F.max(F.when(crud == "r", t)).alias("last_r"),
+        F.min(F.when(crud.isin("c", "u"), t)).alias("first_cu")), "activity-buckets")
+    writes = (per_bucket.groupBy(*key).agg(F.min("first_w").alias("w_all"))
+              .where(F.col("w_all").isNotNull()))
+    after = (rows.where(crud == "r").select(*key, "timecreated").join(writes, key)
+             .where(F.col("timecreated") > F.col("w_all"))
+             .groupBy(*key).agg(F.min("timecreated").alias("read_after_w")))
+    per_range = (per_bucket
+                 .withColumn("range_index", F.explode(F.sequence(F.col("bucket"), F.col("n_ranges") - 1)))
+                 .groupBy(*key, "range_index")
+                 .agg(F.bool_or("has_r").alias("has_r"), F.bool_or("has_w").alias("has_w"),
+                      F.min("first_w").alias("first_w"), F.min("first_fv").alias("first_fv"),
+                      F.bool_or("uploaded").alias("uploaded"), F.bool_or("assessed").alias("assessed"),
+                      F.max("last_submit").alias("last_submit"), F.bool_or("fb").alias("fb"),
+                      F.max("last_r").alias("last_r"), F.min("first_cu").alias("first_cu")))
+    ends = ranges.select("courseid", "range_index", "range_end")
+    return (per_range.join(after, key, "left").join(ends, ["courseid", "range_index"])
+            .withColumn("view_after_write",
+                        F.when(F.col("first_w").isNotNull() & (F.col("read_after_w") < F.col("range_end")),
+                               F.col("read_after_w")))
+            .drop("read_after_w", "range_end"))
+
+
+def _with_types(flags: DataFrame, inp: Inputs) -> DataFrame:
+    return flags.join(inp.modules.select("cmid", "modname", "options"), "cmid")
+
+
+# Potential levels are 1 to 5, so each activity's share min(reached, potential) / potential is a
+# whole number of sixtieths; summing those integers makes the score exact and independent of
+# the order in which partial sums arrive.
+SHARE_UNITS = 60
 
 
 def _score(reached_per_activity: DataFrame, inp: Inputs, ranges: DataFrame) -> DataFrame:
     """2 * mean over the course's activities of min(reached, potential) / potential - 1."""
+    units = (F.least("reached", "potential") * F.lit(SHARE_UNITS) / F.col("potential")).cast("long")
     per_sample = (reached_per_activity
                   .groupBy("courseid", "userid", "range_index")
-                  .agg(F.sum(F.least("reached", "potential") / F.col("potential")).alias("got")))
+                  .agg(F.sum(units).alias("got")))
     n_acts = inp.modules.groupBy("courseid").agg(F.count(F.lit(1)).alias("n_acts"))
     grid = student_samples(inp.enrolments).join(ranges.select("courseid", "range_index"), "courseid")
-    score = F.when(F.col("n_acts") > 0, 2 * F.coalesce(F.col("got"), F.lit(0.0)) / F.col("n_acts") - 1)
+    got = F.coalesce(F.col("got"), F.lit(0)).cast("double")
+    score = F.when(F.col("n_acts") > 0, 2 * got / (F.col("n_acts") * SHARE_UNITS) - 1)
     return (grid.join(per_sample, ["courseid", "userid", "range_index"], "left")
             .join(n_acts, "courseid", "left")
             .select("courseid", "userid", F.col("range_index").cast("int").alias("range_index"),
                     score.cast("double").alias("score")))
 
 
-def cognitive_depth_of(inp: Inputs, ranges: DataFrame) -> DataFrame:
-    ev = _activity_events(inp, ranges)
-    key = ["courseid", "userid", "range_index", "cmid"]
-    name = F.col("eventname")
-    is_w = F.col("crud").isin(WRITES)
-    first = (ev.groupBy(*key)
-             .agg(F.first("modname").alias("modname"), F.first("options").alias("options"),
-                  F.bool_or(F.col("crud") == "r").alias("has_r"), F.bool_or(is_w).alias("has_w"),
-                  F.min(F.when(is_w, F.col("timecreated"))).alias("first_w"),
-                  F.min(F.when(name.endswith("\\feedback_viewed"), F.col("timecreated"))).alias("first_fv"),
-                  F.bool_or(((F.col("modname") == "forum") & name.endswith("\\assessable_uploaded"))
-                            | ((F.col("modname") == "workshop") & name.endswith("\\submission_assessed")))
-                  .alias("level4"),
-                  F.max(F.when(name.endswith("\\assessable_submitted") | name.endswith("\\attempt_submitted"),
-                               F.col("timecreated"))).alias("last_submit")))
-    # time of the first view after the first write (quiz and workshop reach level 3 by it)
-    later_view = (ev.join(first.select(*key, "first_w"), key)
-                  .where((F.col("crud") == "r") & (F.col("timecreated") > F.col("first_w")))
-                  .groupBy(*key).agg(F.min("timecreated").alias("view_after_write")))
+def cognitive_depth_of(inp: Inputs, ranges: DataFrame, flags: DataFrame | None = None) -> DataFrame:
+    f = _with_types(flags if flags is not None else activity_range_flags(inp, ranges), inp)
     m = F.col("modname")
+    level4 = ((m == "forum") & F.col("uploaded")) | ((m == "workshop") & F.col("assessed"))
     t3 = (F.when(m == "assign", F.col("first_fv"))
           .when(m.isin("quiz", "workshop"), F.col("view_after_write")))
     reached = (F.when(t3.isNotNull() & (F.col("last_submit") > t3), F.lit(5))
-               .when(F.col("level4"), F.lit(4))
+               .when(level4, F.lit(4))
                .when(t3.isNotNull(), F.lit(3))
                .when(F.col("has_w"), F.lit(2))
                .when(F.col("has_r"), F.lit(1)).otherwise(F.lit(0)))
-    per_act = (first.join(later_view, key, "left")
-               .select(*key, reached.alias("reached"),
-                       cognitive_potential(F.col("modname"), F.col("options")).alias("potential")))
+    per_act = f.select("courseid", "userid", "range_index", "cmid", reached.alias("reached"),
+                       cognitive_potential(m, F.col("options")).alias("potential"))
     return _score(per_act, inp, ranges)
 
 
@@ -137,18 +204,11 @@ def cognitive_depth(spark: SparkSession, base_dir: str) -> DataFrame:
     return cognitive_depth_of(inp, accumulative_ranges_of(inp.courses, 4))
 
 
-def social_breadth_of(inp: Inputs, ranges: DataFrame) -> DataFrame:
-    ev = _activity_events(inp, ranges)
-    key = ["courseid", "userid", "range_index", "cmid"]
-    name = F.col("eventname")
-    feedbackish = (name.endswith("\\feedback_viewed") | name.endswith("\\discussion_viewed")
-                   | name.endswith("\\attempt_reviewed"))
-    agg = (ev.groupBy(*key)
-           .agg(F.first("modname").alias("modname"), F.bool_or(feedbackish).alias("fb"),
-                F.max(F.when(F.col("crud") == "r", F.col("timecreated"))).alias("last_r"),
-                F.min(F.when(F.col("crud").isin("c", "u"), F.col("timecreated"))).alias("first_cu")))
+def social_breadth_of(inp: Inputs, ranges: DataFrame, flags: DataFrame | None = None) -> DataFrame:
+    f = _with_types(flags if flags is not None else activity_range_flags(inp, ranges), inp)
     reached = F.when(F.col("fb") | (F.col("last_r") > F.col("first_cu")), F.lit(2)).otherwise(F.lit(1))
-    per_act = agg.select(*key, reached.alias("reached"), social_potential(F.col("modname")).alias("potential"))
+    per_act = f.select("courseid", "userid", "range_index", "cmid", reached.alias("reached"),
+                       social_potential(F.col("modname")).alias("potential"))
     return _score(per_act, inp, ranges)
 
 
@@ -203,6 +263,29 @@ FROM courses k LEFT JOIN c USING (courseid) WHERE k.courseid <> 1
 FEATURES = ["cognitive", "social", "track_forums", "reads", "writes", "any_access"]
 
 
+def course_activity_counts(inp: Inputs, ranges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Reads and writes per (course, user, range) and who was active in the last quarter.
+
+    One aggregation over the course log rows per bucket, written once (distinct ids per
+    bucket are disjoint, so range totals are sums over buckets 0..i); rows at or after the
+    start of the last quarter are buckets n-1 and n (after the course end).
+    """
+    rows = (inp.log.select("id", "courseid", "userid", "crud", "timecreated")
+            .join(F.broadcast(course_bounds(ranges)), "courseid")
+            .withColumn("bucket", bucket_of(F.col("timecreated")))
+            .where(F.col("bucket") >= 0))
+    per_bucket = written_table(rows.groupBy("courseid", "userid", "bucket", "n_ranges").agg(
+        F.count_distinct(F.when(F.col("crud") == "r", F.col("id"))).alias("reads"),
+        F.count_distinct(F.when(F.col("crud").isin(WRITES), F.col("id"))).alias("writes")), "course-buckets")
+    counts = (per_bucket.where(F.col("bucket") < F.col("n_ranges"))
+              .withColumn("range_index", F.explode(F.sequence(F.col("bucket"), F.col("n_ranges") - 1)))
+              .groupBy("courseid", "userid", "range_index")
+              .agg(F.sum("reads").alias("reads"), F.sum("writes").alias("writes")))
+    late = (per_bucket.where(F.col("bucket") >= F.col("n_ranges") - 1).select("courseid", "userid").distinct()
+            .withColumn("late_active", F.lit(True)))
+    return counts, late
+
+
 def engagement_features_of(inp: Inputs, n: int = 4) -> DataFrame:
     """One row per student enrolment and range with nullable indicators and the dropout label.
 
@@ -212,19 +295,10 @@ def engagement_features_of(inp: Inputs, n: int = 4) -> DataFrame:
     ranges = accumulative_ranges_of(inp.courses, n)
     samples = student_samples(inp.enrolments)
     grid = samples.join(ranges, "courseid")
-    course_rows = (inp.log.select("id", "courseid", "userid", "crud", "timecreated")
-                   .join(ranges.select("courseid", "range_index", "range_start", "range_end"), "courseid")
-                   .where((F.col("timecreated") >= F.col("range_start")) & (F.col("timecreated") < F.col("range_end"))))
-    counts = (course_rows.groupBy("courseid", "userid", "range_index")
-              .agg(F.count_distinct(F.when(F.col("crud") == "r", F.col("id"))).alias("reads"),
-                   F.count_distinct(F.when(F.col("crud").isin(WRITES), F.col("id"))).alias("writes")))
-    last_quarter = ranges.where(F.col("range_index") == n - 2).select(
-        "courseid", F.col("range_end").alias("last_quarter_start"))
-    late = (inp.log.select("courseid", "userid", "timecreated").join(last_quarter, "courseid")
-            .where(F.col("timecreated") >= F.col("last_quarter_start"))
-            .select("courseid", "userid").distinct().withColumn("late_active", F.lit(True)))
-    cog = cognitive_depth_of(inp, ranges).withColumnRenamed("score", "cognitive")
-    soc = social_breadth_of(inp, ranges).withColumnRenamed("score", "social")
+    counts, late = course_activity_counts(inp, ranges)
+    flags = activity_range_flags(inp, ranges)
+    cog = cognitive_depth_of(inp, ranges, flags).withColumnRenamed("score", "cognitive")
+    soc = social_breadth_of(inp, ranges, flags).withColumnRenamed("score", "social")
     track = forum_tracking_indicator_of(inp.learners).withColumnRenamed("value", "track_forums")
     key = ["courseid", "userid", "range_index"]
     out = (grid.select(*key).join(cog, key, "left").join(soc, key, "left").join(track, "userid", "left")

@@ -81,3 +81,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame reliably (checkpoint in the shared folder)."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the work root and read it back.
+
+    Cuts the lineage like a checkpoint, in a single job, and later reads prune columns
+    and push filters into the written files.
+    """
+    path = f"{new_work_dir(df.sparkSession, name)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
