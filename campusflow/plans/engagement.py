@@ -76,7 +76,12 @@ def student_samples(enrolments: DataFrame) -> DataFrame:
 
 
 def course_bounds(ranges: DataFrame) -> DataFrame:
-    """Per course: the shared start of its accumulative ranges, the sorted range ends, and n."""
+    """Per course: the shared start of its accumulative ranges, the sorted range ends, and n.
+
+    One small row per course; it grows with the number of courses, so the join to the log is
+    left to Spark's size check (broadcast while small, else a shuffle join with AQE skew
+    splitting of a busy course).
+    """
     return ranges.groupBy("courseid").agg(F.min("range_start").alias("c_start"),
                                           F.array_sort(F.collect_list("range_end")).alias("ends"),
                                           F.count(F.lit(1)).alias("n_ranges"))
@@ -106,7 +111,7 @@ def _activity_rows(inp: Inputs, ranges: DataFrame) -> DataFrame:
     rows = (inp.log.where(F.col("contextlevel") == 70)
             .select("id", "eventname", "crud", "userid", "timecreated", F.col("contextinstanceid").alias("cmid"))
             .join(acts, "cmid")
-            .join(F.broadcast(course_bounds(ranges)), "courseid")
+            .join(course_bounds(ranges), "courseid")
             .withColumn("bucket", bucket_of(F.col("timecreated"))))
     return rows.where((F.col("bucket") >= 0) & (F.col("bucket") < F.col("n_ranges")))
 
@@ -271,7 +276,7 @@ def course_activity_counts(inp: Inputs, ranges: DataFrame) -> tuple[DataFrame, D
     start of the last quarter are buckets n-1 and n (after the course end).
     """
     rows = (inp.log.select("id", "courseid", "userid", "crud", "timecreated")
-            .join(F.broadcast(course_bounds(ranges)), "courseid")
+            .join(course_bounds(ranges), "courseid")
             .withColumn("bucket", bucket_of(F.col("timecreated")))
             .where(F.col("bucket") >= 0))
     per_bucket = written_table(rows.groupBy("courseid", "userid", "bucket", "n_ranges").agg(

@@ -233,7 +233,7 @@ def activity_instance_counts(spark: SparkSession, base_dir: str) -> DataFrame:
                            ["courseid", "modname"])
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB check SQL
 
 LOG_RETENTION_SQL = "SELECT id, timecreated, courseid, userid, eventname FROM logstore"
 

@@ -287,7 +287,7 @@ def user_browse_page(spark: SparkSession, base_dir: str, order: list[Column] | N
                        F.lit(counts.matching).cast("bigint").alias("matching"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB check SQL
 
 MERGE_USER_UPLOAD_SQL = """
 WITH u AS (SELECT line, lower(nfc_normalize(trim(username))) AS un, nfc_normalize(trim(firstname)) AS fn,

@@ -380,7 +380,7 @@ def refresh_due(queue: DataFrame, now: int) -> DataFrame:
             .drop("last"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB) of the batch results
+# ---------------------------------------------------------------- DuckDB check SQL of the batch results
 
 LOG_INGEST_SQL = """
 SELECT DISTINCT *, CAST(to_timestamp(timecreated) AS DATE) AS log_date FROM logstore
