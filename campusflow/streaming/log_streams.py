@@ -8,9 +8,10 @@ restartable from the checkpoint kept in its output folder. Three sink patterns a
   touches are read), then appended. A replayed batch therefore writes nothing twice, and
   no per-id state is held by the stream, however long it runs.
 * **Changelog of an update-mode aggregate** (online users, monitor alerts, statistics
-  refresh): the windowed aggregate runs in ``update`` mode under a watermark, so its state
-  for old windows is dropped; every batch writes its changed rows into a folder named by
-  the batch id (overwritten when a batch is replayed). The result is the latest row per key.
+  refresh): (window, id) pairs are de-duplicated under a watermark and then counted per
+  window in ``update`` mode, so state is spread by pair, a window is only a counter, and
+  state for old windows is dropped; every batch writes its changed rows into a folder named
+  by the batch id (overwritten when a batch is replayed). The result is the latest row per key.
 * **Session windows** (presence spells) run in ``append`` mode, as Spark requires; a spell
   is written once the watermark passes its end.
 
@@ -244,9 +245,11 @@ def online_users(spark: SparkSession, base_dir: str, idle_seconds: int = ONLINE_
                  late_delay: str = LATE_DELAY, out_dir: str | None = None) -> DataFrame:
     """Users online per minute, maintained by a stream in update mode under a watermark."""
     out = out_dir or new_work_dir(spark, "online-users")
+    # (minute, user) pairs are de-duplicated first, spread over the state store by both keys,
+    # so a busy minute is a counter rather than one large set of users
     counts = (online_minutes(read_log_stream(spark, base_dir), idle_seconds)
-              .withWatermark("minute", late_delay).groupBy("minute")
-              .agg(F.size(F.collect_set("userid")).cast("bigint").alias("online_users")))
+              .withWatermark("minute", late_delay).dropDuplicatesWithinWatermark(["minute", "userid"])
+              .groupBy("minute").agg(F.count(F.lit(1)).alias("online_users")))
     run_available(counts, f"{out}/_checkpoint", changelog_writer(f"{out}/changes"), mode="update")
     return latest_per_key(spark, f"{out}/changes", ["minute"], "minute timestamp, online_users bigint")
 
@@ -332,8 +335,9 @@ def event_monitor_alerts(spark: SparkSession, base_dir: str, subscriptions, late
     counts = (_matched_events(read_log_stream(spark, base_dir), subs)
               .withColumn("window_time", F.timestamp_seconds("window_start"))
               .withWatermark("window_time", late_delay)
+              .dropDuplicatesWithinWatermark(["subscriptionid", "courseid", "window_time", "id"])
               .groupBy("subscriptionid", "courseid", "window_time")
-              .agg(F.size(F.collect_set("id")).cast("bigint").alias("events")))
+              .agg(F.count(F.lit(1)).alias("events")))
     run_available(counts, f"{out}/_checkpoint", changelog_writer(f"{out}/changes"), mode="update")
     latest = latest_per_key(spark, f"{out}/changes", ["subscriptionid", "courseid", "window_time"],
                             "subscriptionid bigint, courseid bigint, window_time timestamp, events bigint")
@@ -361,9 +365,9 @@ def quiz_stats_refresh(spark: SparkSession, base_dir: str, delay_seconds: int =
     """One statistics recalculation per quiz and hour with attempt changes, due after ``delay_seconds``."""
     out = out_dir or new_work_dir(spark, "stats-refresh")
     counts = (with_event_time(attempt_changes(read_log_stream(spark, base_dir)))
-              .withWatermark("event_time", late_delay)
+              .withWatermark("event_time", late_delay).dropDuplicatesWithinWatermark(["id"])
               .groupBy(F.col("contextinstanceid").alias("quiz"), F.window("event_time", "1 hour").alias("w"))
-              .agg(F.size(F.collect_set("id")).cast("bigint").alias("changes"),
+              .agg(F.count(F.lit(1)).alias("changes"),
                    (F.max("timecreated") + delay_seconds).alias("refresh_at"))
               .select("quiz", F.col("w.start").alias("window_time"), "changes", "refresh_at"))
     run_available(counts, f"{out}/_checkpoint", changelog_writer(f"{out}/changes"), mode="update")
