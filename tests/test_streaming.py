@@ -67,3 +67,16 @@ def test_monitor_counts_per_subscription(spark, sf001, tmp_path):
     batch = ls.event_monitor_alerts_of(load(spark, sf001, "logstore"), ls.subscriptions_frame(spark, subs))
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     assert streamed.where(F.col("subscriptionid") == 2).where(F.col("courseid") != 2).count() == 0
+
+
+def test_streamed_spells_are_closed_batch_spells(spark, sf001, tmp_path):
+    out = str(tmp_path / "spells")
+    ls.stream_presence_spells(spark, sf001, out)
+    streamed = spark.read.parquet(f"{out}/spells")
+    batch = ls.presence_spells(spark, sf001)
+    cols = ["userid", "spell_start", "spell_end", "events"]
+    assert streamed.count() > 0
+    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    # a second run with nothing new writes nothing more
+    ls.stream_presence_spells(spark, sf001, out)
+    assert spark.read.parquet(f"{out}/spells").count() == streamed.count()
