@@ -80,3 +80,19 @@ def test_streamed_spells_are_closed_batch_spells(spark, sf001, tmp_path):
     # a second run with nothing new writes nothing more
     ls.stream_presence_spells(spark, sf001, out)
     assert spark.read.parquet(f"{out}/spells").count() == streamed.count()
+
+
+def test_live_tail_resumes_from_its_checkpoint(spark, sf001, tmp_path):
+    log = load(spark, sf001, "logstore")
+    src = str(tmp_path / "src")
+    since = 1767225600
+    ids = sorted(r.id for r in log.select("id").distinct().collect())
+    cut = ids[len(ids) // 2]
+    log.where(F.col("id") <= cut).write.parquet(f"{src}/logstore.parquet")
+    out = str(tmp_path / "tail")
+    first = ls.live_log_tail(spark, src, since=since, out_dir=out).count()
+    # the next file repeats some delivered rows and adds newer ones
+    log.where(F.col("id") >= cut - 50).write.mode("append").parquet(f"{src}/logstore.parquet")
+    final = ls.live_log_tail(spark, src, since=since, out_dir=out)
+    expected = log.where(F.col("timecreated") >= since).select("id").distinct().count()
+    assert final.count() == final.select("id").distinct().count() == expected >= first
