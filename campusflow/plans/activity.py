@@ -51,6 +51,7 @@ def activity_outline_of(log: DataFrame, modules: DataFrame) -> DataFrame:
 
 
 def activity_outline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per activity: views, distinct viewers and last access, activities never viewed included."""
     return activity_outline_of(
         log_table(spark, base_dir, ["id", "contextlevel", "contextinstanceid", "crud", "userid", "timecreated"]),
         load(spark, base_dir, "course_modules"))
@@ -86,6 +87,7 @@ def course_participation_of(log: DataFrame, enrolments: DataFrame, modules: Data
 
 def course_participation(spark: SparkSession, base_dir: str, start: int | None = None,
                          end: int | None = None) -> DataFrame:
+    """Reads and writes per enrolled user and activity of each course, zeros included."""
     return course_participation_of(
         log_table(spark, base_dir, ["id", "contextlevel", "contextinstanceid", "crud", "userid", "timecreated"]),
         load(spark, base_dir, "enrolments"), load(spark, base_dir, "course_modules"), start, end)
@@ -222,6 +224,7 @@ def recent_items_of(log: DataFrame, k: int = 9) -> DataFrame:
 
 
 def recent_items(spark: SparkSession, base_dir: str, k: int = 9) -> DataFrame:
+    """Each user's last k distinct activities accessed."""
     return recent_items_of(log_table(spark, base_dir, ["contextlevel", "userid", "contextinstanceid",
                                                        "timecreated"]), k)
 
@@ -261,6 +264,7 @@ def log_report_of(log: DataFrame, learners: DataFrame, course: int | None = None
 
 def log_report(spark: SparkSession, base_dir: str, course: int | None = None, user: int | None = None,
                origin: str | None = None) -> DataFrame:
+    """The log filtered by course, user and origin, naming the actor, the affected user and the real user."""
     return log_report_of(log_table(spark, base_dir), load(spark, base_dir, "learners"), course, user, origin)
 
 
@@ -291,6 +295,7 @@ def log_payload_fields_of(log: DataFrame) -> DataFrame:
 
 
 def log_payload_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields of the JSON event payload promoted to typed columns."""
     return log_payload_fields_of(log_table(spark, base_dir, ["id", "eventname", "other"]))
 
 
@@ -313,6 +318,7 @@ def daily_active_estimate_of(log: DataFrame, lg_k: int = 14) -> DataFrame:
 
 
 def daily_active_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct active users per course and UTC day."""
     return daily_active_estimate_of(log_table(spark, base_dir, ["id", "userid", "courseid", "timecreated"]))
 
 
@@ -348,6 +354,7 @@ def deadline_worklist_of(modules: DataFrame, enrolments: DataFrame, log: DataFra
 
 
 def deadline_worklist(spark: SparkSession, base_dir: str, now: int = NOW, horizon: int = 86400) -> DataFrame:
+    """Per user: activities due soon, overdue, due within a week or opening soon, skipping submitted work."""
     return deadline_worklist_of(load(spark, base_dir, "course_modules"), load(spark, base_dir, "enrolments"),
                                 log_table(spark, base_dir, ["contextlevel", "eventname", "userid",
                                                             "contextinstanceid"]), now, horizon)
@@ -392,6 +399,7 @@ def effective_deadlines_of(modules: DataFrame, enrolments: DataFrame, log: DataF
 
 
 def effective_deadlines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each student's due date per assignment after granted extensions."""
     return effective_deadlines_of(load(spark, base_dir, "course_modules"), load(spark, base_dir, "enrolments"),
                                   log_table(spark, base_dir, ["eventname", "contextlevel", "contextinstanceid",
                                                               "relateduserid", "timecreated", "id", "other"]))
@@ -422,6 +430,7 @@ def rating_grades_of(log: DataFrame, posts: DataFrame, scale_max: float = 10) ->
 
 
 def rating_grades(spark: SparkSession, base_dir: str, scale_max: float = 10) -> DataFrame:
+    """Each forum author's grade from ratings on their posts: count, sum (capped), mean, minimum and maximum."""
     return rating_grades_of(log_table(spark, base_dir, ["id", "eventname", "userid", "other", "timecreated"]),
                             load(spark, base_dir, "forum_posts"), scale_max)
 

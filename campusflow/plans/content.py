@@ -38,6 +38,7 @@ def post_nodes(post_df: DataFrame) -> DataFrame:
 
 
 def html_node_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every forum post's HTML as a node table of elements and text nodes with parent links."""
     return post_nodes(posts(spark, base_dir, ["id", "message"])).withColumnRenamed("item_id", "postid")
 
 
@@ -55,6 +56,7 @@ def audit_deprecated_tags_of(nodes: DataFrame) -> DataFrame:
 
 
 def audit_deprecated_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bold, italic, strike, blink, marquee and basefont elements in forum posts."""
     return audit_deprecated_tags_of(html_node_table_raw(spark, base_dir))
 
 
@@ -92,6 +94,7 @@ def audit_images_of(nodes: DataFrame) -> DataFrame:
 
 
 def audit_images(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Images whose alternative text is missing, blank, equal to the source, a file name or too long."""
     return audit_images_of(html_node_table_raw(spark, base_dir))
 
 
@@ -113,6 +116,7 @@ def audit_empty_links_of(nodes: DataFrame) -> DataFrame:
 
 
 def audit_empty_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and headings with no readable text."""
     return audit_empty_links_of(html_node_table_raw(spark, base_dir))
 
 
@@ -157,6 +161,7 @@ def audit_tables_of(nodes: DataFrame) -> DataFrame:
 
 
 def audit_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Header cells without a valid scope, merged body cells, and summaries repeating the caption."""
     return audit_tables_of(html_node_table_raw(spark, base_dir))
 
 
@@ -183,6 +188,7 @@ def audit_embeds_of(nodes: DataFrame) -> DataFrame:
 
 
 def audit_embeds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Objects without a title or an embed child, and embeds without a noembed alternative."""
     return audit_embeds_of(html_node_table_raw(spark, base_dir))
 
 
@@ -212,6 +218,7 @@ def audit_structure_of(nodes: DataFrame, max_words: int = 500, max_para_bytes: i
 
 
 def audit_structure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Long content, long paragraphs without headings, and skipped heading levels."""
     return audit_structure_of(html_node_table_raw(spark, base_dir))
 
 
@@ -251,6 +258,7 @@ def audit_contrast_of(nodes: DataFrame) -> DataFrame:
 
 
 def audit_contrast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Text and background colour pairs with too little luminosity, colour or brightness contrast."""
     return audit_contrast_of(html_node_table_raw(spark, base_dir))
 
 
@@ -276,6 +284,7 @@ def accessibility_summary_of(post_df: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def accessibility_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per course and check: posts, posts with findings and the failure rate."""
     p = posts(spark, base_dir, ["id", "courseid", "message"])
     return accessibility_summary_of(p.select("id", "courseid"), written_nodes(p.select("id", "message")))
 
@@ -306,6 +315,7 @@ def html_text(message: Column) -> Column:
 
 
 def html_to_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each post's HTML as plain text for search and export."""
     return posts(spark, base_dir, ["id", "message"]).select(F.col("id").alias("postid"),
                                                               html_text(F.col("message")).alias("text"))
 
@@ -366,6 +376,7 @@ def protect_emails_of(post_df: DataFrame) -> DataFrame:
 
 
 def protect_emails(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Post messages with e-mail addresses masked, and the number of addresses hidden."""
     return protect_emails_of(posts(spark, base_dir, ["id", "message"]))
 
 
@@ -405,6 +416,7 @@ def select_language_of(post_df: DataFrame, lang: str = "en") -> DataFrame:
 
 
 def select_language(spark: SparkSession, base_dir: str, lang: str = "en") -> DataFrame:
+    """Post messages keeping one language from each group of adjacent multilang spans."""
     return select_language_of(posts(spark, base_dir, ["id", "message"]), lang)
 
 
@@ -446,6 +458,7 @@ def spam_term_mentions_of(post_df: DataFrame, learners: DataFrame, terms: list[s
 
 def spam_term_mentions(spark: SparkSession, base_dir: str, terms: list[str] | None = None,
                        whole_word: bool = True) -> DataFrame:
+    """Posts and profiles mentioning listed spam terms."""
     return spam_term_mentions_of(posts(spark, base_dir, ["id", "userid", "subject", "message"]),
                                  load(spark, base_dir, "learners", ["userid", "firstname", "lastname"]),
                                  terms, whole_word)
@@ -463,6 +476,7 @@ def tag_cloud_of(post_df: DataFrame) -> DataFrame:
 
 
 def tag_cloud(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag use counts per course, case-insensitive."""
     return tag_cloud_of(posts(spark, base_dir, ["courseid", "tags"]))
 
 
@@ -483,6 +497,7 @@ def posts_by_tags_of(post_df: DataFrame, tags: list[str] | None = None) -> DataF
 
 
 def posts_by_tags(spark: SparkSession, base_dir: str, tags: list[str] | None = None) -> DataFrame:
+    """Posts carrying all of a set of tags."""
     return posts_by_tags_of(posts(spark, base_dir, ["id", "courseid", "tags"]), tags)
 
 
@@ -533,6 +548,7 @@ def thread_depths_of(post_df: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 
 def thread_depths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each post's depth and root in its discussion thread."""
     return thread_depths_of(posts(spark, base_dir, ["id", "discussion", "parent"]))
 
 

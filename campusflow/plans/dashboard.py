@@ -36,6 +36,7 @@ def assignment_kpis_of(sub: DataFrame, threshold: float = 0.15) -> DataFrame:
 
 
 def assignment_kpis(spark: SparkSession, base_dir: str, threshold: float = 0.15) -> DataFrame:
+    """Per course and assignment: distinct students, mean score (2 places, half to even) and rows flagged for plagiarism."""
     return assignment_kpis_of(submissions(spark, base_dir), threshold)
 
 
@@ -56,6 +57,7 @@ def question_means_of(sub: DataFrame) -> DataFrame:
 
 
 def question_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean score and row count per question within each course and assignment."""
     return question_means_of(submissions(spark, base_dir))
 
 
@@ -83,6 +85,7 @@ def student_progress_of(sub: DataFrame) -> DataFrame:
 
 
 def student_progress(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each student's score series per question across assignments, with the student's mean per question."""
     return student_progress_of(submissions(spark, base_dir))
 
 
@@ -122,6 +125,7 @@ def score_histogram_of(sub: DataFrame, bins: int = 10) -> DataFrame:
 
 
 def score_histogram(spark: SparkSession, base_dir: str, bins: int = 10) -> DataFrame:
+    """Equal-width score bins per course and assignment from the group's minimum to its maximum, empty bins included."""
     return score_histogram_of(submissions(spark, base_dir), bins)
 
 
@@ -154,6 +158,7 @@ def standardized_scores_of(sub: DataFrame) -> DataFrame:
 
 
 def standardized_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each submission score standardised within its course and assignment (sample deviation; null when it is 0)."""
     return standardized_scores_of(submissions(spark, base_dir))
 
 
@@ -188,6 +193,7 @@ def score_trend_of(sub: DataFrame, kind: str = "linear") -> DataFrame:
 
 
 def score_trend(spark: SparkSession, base_dir: str, kind: str = "linear") -> DataFrame:
+    """Per student, the least-squares trend of score against assignment order, linear or logarithmic."""
     return score_trend_of(submissions(spark, base_dir), kind)
 
 
@@ -201,4 +207,5 @@ def score_quantiles_of(sub: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate score quartiles per course and assignment."""
     return score_quantiles_of(submissions(spark, base_dir))

@@ -205,6 +205,7 @@ def cognitive_depth_of(inp: Inputs, ranges: DataFrame, flags: DataFrame | None =
 
 
 def cognitive_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per enrolled student and accumulative quarter: depth reached in the course's activities against their potential."""
     inp = load_inputs(spark, base_dir)
     return cognitive_depth_of(inp, accumulative_ranges_of(inp.courses, 4))
 
@@ -218,6 +219,7 @@ def social_breadth_of(inp: Inputs, ranges: DataFrame, flags: DataFrame | None =
 
 
 def social_breadth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per enrolled student and accumulative quarter: social engagement reached against each activity's level."""
     inp = load_inputs(spark, base_dir)
     return social_breadth_of(inp, accumulative_ranges_of(inp.courses, 4))
 
@@ -229,6 +231,7 @@ def forum_tracking_indicator_of(learners: DataFrame) -> DataFrame:
 
 
 def forum_tracking_indicator(spark: SparkSession, base_dir: str) -> DataFrame:
+    """+1 for users who track forums, -1 otherwise."""
     return forum_tracking_indicator_of(load(spark, base_dir, "learners"))
 
 
@@ -252,6 +255,7 @@ def courses_without_teaching_of(courses: DataFrame, enrolments: DataFrame, now:
 
 
 def courses_without_teaching(spark: SparkSession, base_dir: str, now: int = NOW) -> DataFrame:
+    """Courses lacking an active teacher or an active student."""
     return courses_without_teaching_of(load(spark, base_dir, "courses"), load(spark, base_dir, "enrolments"), now)
 
 
@@ -317,6 +321,7 @@ def engagement_features_of(inp: Inputs, n: int = 4) -> DataFrame:
 
 
 def engagement_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per student enrolment and quarter with the indicator columns and the dropout label."""
     return engagement_features_of(load_inputs(spark, base_dir))
 
 
@@ -359,6 +364,7 @@ def dropout_classifier_of(samples: DataFrame, model_dir: str, seed: int = 42) ->
 
 
 def dropout_classifier(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """A dropout classifier trained on the engagement features, scoring every sample."""
     samples = cut_lineage(_half_course_samples(load_inputs(spark, base_dir)))
     return dropout_classifier_of(samples, f"{new_work_dir(spark, 'dropout-model')}/model", seed)
 
@@ -376,6 +382,7 @@ def final_grade_regressor_of(samples: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def final_grade_regressor(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """A regression of the course total on early engagement, predicting every student's total."""
     samples = cut_lineage(_regression_samples(load_inputs(spark, base_dir)))
     return final_grade_regressor_of(samples, seed)
 
@@ -424,6 +431,7 @@ def model_evaluation_of(specs: dict[str, DataFrame], iterations: int = 10, max_d
 
 def model_evaluation(spark: SparkSession, base_dir: str, iterations: int = 10,
                      max_deviation: float = 0.05) -> DataFrame:
+    """Mean and deviation of a model's score over repeated seeded splits."""
     inp = load_inputs(spark, base_dir)
     specs = {"classification": cut_lineage(_half_course_samples(inp)),
              "regression": cut_lineage(_regression_samples(inp))}

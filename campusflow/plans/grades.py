@@ -120,6 +120,7 @@ def gradebook_totals_of(history: DataFrame, modules: DataFrame, enrolments: Data
 
 
 def gradebook_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per course and enrolled student: graded items and the course total as a percentage."""
     return gradebook_totals_of(load(spark, base_dir, "grade_history"), load(spark, base_dir, "course_modules"),
                                load(spark, base_dir, "enrolments"))
 
@@ -147,6 +148,7 @@ def grade_summary_of(history: DataFrame, modules: DataFrame) -> DataFrame:
 
 
 def grade_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per graded item: the mean current grade and the number of users graded."""
     return grade_summary_of(load(spark, base_dir, "grade_history"), load(spark, base_dir, "course_modules"))
 
 
@@ -189,6 +191,7 @@ def grade_letters_of(history: DataFrame, modules: DataFrame,
 
 
 def grade_letters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each current grade's percentage mapped to a letter by lower-inclusive bands."""
     return grade_letters_of(load(spark, base_dir, "grade_history"), load(spark, base_dir, "course_modules"))
 
 
@@ -222,6 +225,7 @@ def attempt_grades_of(attempts: DataFrame, modules: DataFrame) -> DataFrame:
 
 
 def attempt_grades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's quiz attempts reduced to one grade by the quiz's grading method."""
     return attempt_grades_of(load(spark, base_dir, "quiz_attempts"), load(spark, base_dir, "course_modules"))
 
 
@@ -271,6 +275,7 @@ def late_penalties_of(history: DataFrame, modules: DataFrame, log: DataFrame,
 
 
 def late_penalties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current assignment grades less the late-submission penalty that the lateness rules give."""
     log = load(spark, base_dir, "logstore", ["eventname", "contextlevel", "contextinstanceid", "userid",
                                              "timecreated"])
     return late_penalties_of(load(spark, base_dir, "grade_history"), load(spark, base_dir, "course_modules"), log)
@@ -301,6 +306,7 @@ def grade_as_of_of(history: DataFrame, at: int = 1764547200) -> DataFrame:
 
 
 def grade_as_of(spark: SparkSession, base_dir: str, at: int = 1764547200) -> DataFrame:
+    """Each user's grade on an item as it stood at the given time."""
     return grade_as_of_of(load(spark, base_dir, "grade_history"), at)
 
 

@@ -229,6 +229,7 @@ def instance_counts(df: DataFrame, scope: list[str], visible: str = "visible") -
 
 
 def activity_instance_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Total, visible and hidden activities per course and activity type."""
     return instance_counts(load(spark, base_dir, "course_modules", ["courseid", "modname", "visible"]),
                            ["courseid", "modname"])
 

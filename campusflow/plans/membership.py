@@ -222,6 +222,7 @@ def users_by_enrolment(learners: DataFrame, enrolments: DataFrame, enrolled: boo
 
 
 def unenrolled_learners(spark: SparkSession, base_dir: str, enrolled: bool = False) -> DataFrame:
+    """Learners enrolled in no course (or in some course); empty when there are no enrolments."""
     return users_by_enrolment(load(spark, base_dir, "learners", ["userid", "username", "deleted"]),
                               load(spark, base_dir, "enrolments", ["userid"]), enrolled)
 
@@ -238,6 +239,7 @@ def duplicate_emails_of(learners: DataFrame) -> DataFrame:
 
 
 def duplicate_emails(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each live learner's normalised e-mail, whether another learner shares it, and how many do."""
     return duplicate_emails_of(load(spark, base_dir, "learners", ["userid", "email", "deleted"]))
 
 
@@ -251,6 +253,7 @@ def status_label(now: int = NOW) -> Column:
 
 
 def enrolment_status_labels(spark: SparkSession, base_dir: str, now: int = NOW) -> DataFrame:
+    """Each enrolment labelled active, suspended or not current."""
     e = load(spark, base_dir, "enrolments", ["enrolid", "status", "timestart", "timeend"])
     return e.select("enrolid", status_label(now).alias("label"))
 

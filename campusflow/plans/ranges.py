@@ -50,6 +50,7 @@ def accumulative_ranges_of(courses: DataFrame, n: int = 4) -> DataFrame:
 
 
 def ranges_accumulative(spark: SparkSession, base_dir: str, n: int = 4) -> DataFrame:
+    """n ranges per course that share the course start (quarters or deciles)."""
     return accumulative_ranges_of(_courses(spark, base_dir), n)
 
 
@@ -77,6 +78,7 @@ def equal_ranges_of(courses: DataFrame, n: int = 4) -> DataFrame:
 
 
 def ranges_equal(spark: SparkSession, base_dir: str, n: int = 4) -> DataFrame:
+    """n consecutive ranges per course (quarters or deciles)."""
     return equal_ranges_of(_courses(spark, base_dir), n)
 
 
@@ -103,6 +105,7 @@ def single_range_of(courses: DataFrame, bounded: bool = True) -> DataFrame:
 
 
 def ranges_single(spark: SparkSession, base_dir: str, bounded: bool = True) -> DataFrame:
+    """One range per course: its own dates, or unbounded; always ready to predict."""
     return single_range_of(_courses(spark, base_dir), bounded)
 
 
@@ -144,6 +147,7 @@ def periodic_ranges_of(courses: DataFrame, period: str = "1 week", direction: st
 
 def ranges_periodic(spark: SparkSession, base_dir: str, period: str = "1 week", direction: str = "past",
                     now: int = NOW) -> DataFrame:
+    """Rolling past or upcoming ranges of a fixed period per course, up to now."""
     return periodic_ranges_of(_courses(spark, base_dir), period, direction, now)
 
 
@@ -167,4 +171,5 @@ def after_start_range_of(courses: DataFrame, wait: str = "week") -> DataFrame:
 
 
 def range_after_start(spark: SparkSession, base_dir: str, wait: str = "week") -> DataFrame:
+    """One early-warning range per course: the first week or calendar month after the start."""
     return after_start_range_of(_courses(spark, base_dir), wait)
