@@ -1,14 +1,12 @@
 """Session settings and the shared work folder.
 
 Jobs that write intermediate or output tables put them under the folder the
-cluster names in ``spark.checkpoint.dir``. Only when that setting is absent and
-Spark runs in local mode is a private temporary folder created and registered.
+cluster names in ``spark.checkpoint.dir``, or under the warehouse where that
+setting is absent.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,29 +50,20 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Uses ``spark.checkpoint.dir``. In local mode with no setting, a fresh
-    temporary folder is made and registered; on a cluster the setting is required.
+    Uses ``spark.checkpoint.dir``; where that is unset, a folder under the warehouse,
+    which every executor of a cluster can reach too.
     """
     found = _checkpoint_dir(spark)
     if found:
         return found
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="campusflow-")
-    spark.sparkContext.setCheckpointDir(folder)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    spark.sparkContext.setCheckpointDir(f"{warehouse}/_work")
     return spark.sparkContext.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the work root for one run of one job."""
-    root = work_root(spark)
-    path = f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new path under the work root for one run of one job; Spark makes the folder when it writes there."""
+    return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
