@@ -116,7 +116,8 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, b
     as one document.
     """
     lost = repeated_places(docs, min_chars, min_docs, batches)
-    joined = (packed(docs).join(lost, "doc_id", "left")
+    # Merged at every size: a broadcast of the lost lines would not last as the corpus grows.
+    joined = (packed(docs).join(lost.hint("merge"), "doc_id", "left")
               .withColumn("lines", F.split(F.coalesce("text", F.lit("")), "\n"))
               .withColumn("dropped", F.coalesce("dropped", F.array().cast("array<int>"))))
     # What lies between two dropped lines stays.
