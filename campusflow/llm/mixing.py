@@ -18,7 +18,7 @@ from campusflow.session import written_table
 # Parts into which each source's documents are dealt, to add up their sizes side by side.
 PARTS = 4096
 # Slots that one row stands for before they are dealt out.
-CHUNK = 1 << 16
+CHUNK = 1 << 12
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), total_share: float = 1.5,
@@ -69,7 +69,7 @@ def lay_out(docs: DataFrame, **targets) -> DataFrame:
              .select(F.col("source").alias("name"), F.col("part").alias("number"), "before", "source_size", "target"))
     in_part = Window.partitionBy("source", "part").orderBy("doc_id", "size")
     so_far = F.sum("size").over(in_part.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    return (docs.join(parts, F.col("source").eqNullSafe(F.col("name")) & (F.col("part") == F.col("number")))
+    return (docs.join(parts.hint("merge"), F.col("source").eqNullSafe(F.col("name")) & (F.col("part") == F.col("number")))
             .withColumn("start", F.col("before") + so_far).drop("name", "number", "part", "before"))
 
 
@@ -83,7 +83,7 @@ def draw_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: in
     n_shards = F.ceil(F.sum("n_slots").over(Window.partitionBy()) / shard_blocks)
     chunks = (sources.withColumn("n_shards", n_shards).where("n_slots > 0")
               .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("n_slots") - 1) / CHUNK))))
-              .repartition("source", "chunk"))
+              .repartition(int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions")), "source", "chunk"))
     first = F.col("chunk") * CHUNK
     slots = chunks.withColumn("slot", F.explode(F.sequence(first, F.least(first + CHUNK, F.col("n_slots")) - 1)))
     turn = F.floor(F.col("slot") / F.col("n_blocks"))
