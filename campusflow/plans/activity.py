@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from campusflow.operators.ordered import top_k
@@ -168,7 +169,9 @@ def run_activity_rollup(daily: DataFrame, out_dir: str, since_day: str | None =
 def read_rollup_state(spark: SparkSession, out_dir: str) -> str | None:
     try:
         rows = spark.read.schema("last_day string").json(f"{out_dir}/_state").collect()
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return rows[0].last_day if rows else None
 
@@ -285,7 +288,9 @@ PAYLOAD_SCHEMA = ("quizid bigint, discussionid bigint, itemid bigint, extensiond
 
 def payload_fields(other: Column) -> Column:
     """Struct of typed payload fields; a missing key, JSON null or a mismatched type gives null."""
-    return F.from_json(other, PAYLOAD_SCHEMA)
+    # In brackets, since a parser stops at the end of the object and takes no notice of what follows.
+    whole = F.json_array_length(F.concat(F.lit("["), other, F.lit("]"))) == 1
+    return F.when(whole, F.from_json(other, PAYLOAD_SCHEMA))
 
 
 def log_payload_fields_of(log: DataFrame) -> DataFrame:

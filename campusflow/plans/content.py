@@ -100,8 +100,8 @@ def audit_images(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _readable_ancestors(nodes: DataFrame) -> DataFrame:
     """(item_id, node_id) of every element with readable text below it (text or an img alt)."""
-    readable = nodes.where(((F.col("tag") == TEXT) & F.col("text").rlike(r"\S"))
-                           | ((F.col("tag") == "img") & F.coalesce(F.col("attrs")["alt"], F.lit("")).rlike(r"\S")))
+    readable = nodes.where(((F.col("tag") == TEXT) & F.col("text").rlike(r"(?U)\S"))
+                           | ((F.col("tag") == "img") & F.coalesce(F.col("attrs")["alt"], F.lit("")).rlike(r"(?U)\S")))
     return (readable.select("item_id", F.explode("ancestors").alias("node_id")).distinct())
 
 
@@ -235,9 +235,9 @@ def audit_contrast_of(nodes: DataFrame) -> DataFrame:
     """Colour pairs (style color/background-color, or text/bgcolor attributes) of elements:
     WCAG 2.0 luminosity ratio < 5, AERT colour difference < 500, brightness difference < 125."""
     style = F.lower(F.coalesce(F.col("attrs")["style"], F.lit("")))
-    fg = F.coalesce(F.regexp_extract(style, r"(?:^|;)\s*color\s*:\s*(#[0-9a-f]{6})", 1),
+    fg = F.coalesce(F.nullif(F.regexp_extract(style, r"(?:^|;)\s*color\s*:\s*(#[0-9a-f]{6})", 1), F.lit("")),
                     F.lower(F.col("attrs")["text"]), F.lower(F.col("attrs")["color"]))
-    bg = F.coalesce(F.regexp_extract(style, r"background(?:-color)?\s*:\s*(#[0-9a-f]{6})", 1),
+    bg = F.coalesce(F.nullif(F.regexp_extract(style, r"background(?:-color)?\s*:\s*(#[0-9a-f]{6})", 1), F.lit("")),
                     F.lower(F.col("attrs")["bgcolor"]))
     pairs = (nodes.where(F.col("tag") != TEXT)
              .select("item_id", "node_id", "tag", F.nullif(fg, F.lit("")).alias("fg"),
@@ -304,7 +304,7 @@ def html_text(message: Column) -> Column:
     t = F.regexp_replace(t, r"(?is)<(script|style)\b[^>]*>.*?</\1\s*>", "")
     t = F.regexp_replace(t, BLOCK_TAGS, "\n")
     t = F.regexp_replace(t, r"(?s)<!--.*?-->", "")
-    t = F.regexp_replace(t, r"<[^>]*>", "")
+    t = F.regexp_replace(t, r"<(?=[A-Za-z/!?])[^>]*>", "")
     for entity, char in (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"),
                          ("&amp;", "&")):
         t = F.replace(t, F.lit(entity), F.lit(char))
@@ -320,8 +320,8 @@ def html_to_text(spark: SparkSession, base_dir: str) -> DataFrame:
                                                               html_text(F.col("message")).alias("text"))
 
 
-_TOKEN = r"(?is)<a\b[^>]*>|<[^>]*>|https?://[^\s<>\"']+"
-_ATTR = r"(?is)\b{name}\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))"
+_TOKEN = r"(?is)<(?=[a-z/!?])[^>]*>|https?://[^\s<>\"']+"
+_ATTR = r"(?is)(?<=[\s\"'/]){name}\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))"
 
 
 def _attr_value(tag: Column, name: str) -> Column:
@@ -343,7 +343,7 @@ def link_inventory_of(post_df: DataFrame, site_host: str = SITE_HOST, blocked: l
              .withColumn("rel", F.when(is_a, F.lower(F.coalesce(_attr_value(F.col("tok"), "rel"), F.lit("")))))
              .where(F.col("url").isNotNull()))
     scheme = F.lower(F.nullif(F.regexp_extract("url", r"^([A-Za-z][A-Za-z0-9+.-]*):", 1), F.lit("")))
-    host = F.lower(F.nullif(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1),
+    host = F.lower(F.nullif(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1),
                             F.lit("")))
     links = links.withColumn("scheme", scheme).withColumn("host", host)
     internal = F.col("host").isNull() | (F.col("host") == site_host) | F.col("host").endswith("." + site_host)
@@ -370,9 +370,9 @@ def protect_emails_of(post_df: DataFrame) -> DataFrame:
     msg = F.col("message")
     step1 = F.regexp_replace(msg, MAILTO, MASK)
     hits = F.regexp_count(msg, F.lit(MAILTO)) + F.regexp_count(step1, F.lit(BARE_EMAIL))
-    masked = F.when(msg.contains("@"), F.regexp_replace(step1, BARE_EMAIL, MASK)).otherwise(msg)
+    masked = F.regexp_replace(step1, BARE_EMAIL, MASK)
     return post_df.select(F.col("id").alias("postid"), masked.alias("message"),
-                          F.when(msg.contains("@"), hits).otherwise(F.lit(0)).cast("bigint").alias("hits"))
+                          F.coalesce(hits, F.lit(0)).cast("bigint").alias("hits"))
 
 
 def protect_emails(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -380,8 +380,8 @@ def protect_emails(spark: SparkSession, base_dir: str) -> DataFrame:
     return protect_emails_of(posts(spark, base_dir, ["id", "message"]))
 
 
-_SPAN_GROUP = re.compile(r"(?:<span\b[^>]*\bclass\s*=\s*[\"']?multilang[\"']?[^>]*>.*?</span\s*>\s*)*"
-                         r"<span\b[^>]*\bclass\s*=\s*[\"']?multilang[\"']?[^>]*>.*?</span\s*>", re.I | re.S)
+_SPAN_GROUP = re.compile(r"(?:<span\b[^>]*\bclass\s*=\s*[\"']?multilang[\"']?[^>]*>(?:(?!</span).)*</span\s*>\s*)*"
+                         r"<span\b[^>]*\bclass\s*=\s*[\"']?multilang[\"']?[^>]*>(?:(?!</span).)*</span\s*>", re.I | re.S)
 _SPAN = re.compile(r"<span\b([^>]*)>(.*?)</span\s*>", re.I | re.S)
 _LANG = re.compile(r"\blang\s*=\s*[\"']?([^\"'\s>]+)", re.I)
 

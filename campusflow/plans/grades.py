@@ -9,6 +9,8 @@ map side rather than sorted in one task. Grade arithmetic stays in exact decimal
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,7 +115,10 @@ def gradebook_totals_of(history: DataFrame, modules: DataFrame, enrolments: Data
                 .agg(F.count(F.lit(1)).alias("graded_items"), F.sum(capped).alias("got"),
                      F.sum("grademax").alias("possible")))
     students = enrolments.where(F.col("role") == "student").select("courseid", "userid").distinct()
-    pct = F.round(F.col("got").cast("decimal(30,5)") * F.lit(100) / F.col("possible").cast("decimal(30,5)"), 2)
+    # Whole hundredths of a percent by integer division: half up, rounded once.
+    hundredths = F.expr("(cast(got * 100000 as bigint) * 20000 + cast(possible * 100000 as bigint))"
+                        " div (2 * cast(possible * 100000 as bigint))")
+    pct = hundredths.cast("decimal(18,0)") * F.lit(Decimal("0.01"))
     return (students.join(per_user, ["courseid", "userid"], "left")
             .select("courseid", "userid", F.coalesce("graded_items", F.lit(0)).cast("bigint").alias("graded_items"),
                     F.when(F.col("graded_items") > 0, pct).cast("decimal(8,2)").alias("total_pct")))
@@ -162,11 +167,11 @@ WHERE m.grademax IS NOT NULL GROUP BY m.courseid, m.cmid
 """
 
 
-def letter_for(percent: Column, boundaries: list[tuple[str, float]]) -> Column:
-    """The letter with the greatest lower bound <= percent; null below every bound."""
+def letter_for(grade: Column, top: Column, boundaries: list[tuple[str, float]]) -> Column:
+    """The letter with the greatest lower bound, in percent of ``top``, that ``grade`` reaches; null below every bound."""
     expr = None
     for letter, lower in sorted(boundaries, key=lambda b: -b[1]):
-        cond = percent >= F.lit(lower).cast("decimal(18,5)")
+        cond = grade * F.lit(Decimal(100)) >= top * F.lit(Decimal(str(lower))).cast("decimal(10,5)")
         expr = F.when(cond, F.lit(letter)) if expr is None else expr.when(cond, F.lit(letter))
     return expr
 
@@ -182,9 +187,9 @@ def grade_letters_of(history: DataFrame, modules: DataFrame,
     items = graded_items(modules, positive=True)
     graded = current_grades(history).join(items, "itemid")
     percent = F.col("finalgrade").cast("decimal(30,10)") * F.lit(100) / F.col("grademax").cast("decimal(30,10)")
-    letter = letter_for(F.col("pct_exact"), site)
+    letter = letter_for(F.col("finalgrade"), F.col("grademax"), site)
     for cid, rules in (course_boundaries or {}).items():
-        letter = F.when(F.col("courseid") == cid, letter_for(F.col("pct_exact"), rules)).otherwise(letter)
+        letter = F.when(F.col("courseid") == cid, letter_for(F.col("finalgrade"), F.col("grademax"), rules)).otherwise(letter)
     return (graded.withColumn("pct_exact", percent)
             .select("itemid", "userid", F.col("pct_exact").cast("decimal(18,5)").alias("percent"),
                     letter.alias("letter")))

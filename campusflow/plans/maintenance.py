@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.session import new_work_dir
+from campusflow.session import new_work_dir, written_table
 from campusflow.sources.tables import load
 
 NOW = 1769904000
@@ -189,34 +189,31 @@ def course_contexts(courses: DataFrame, modules: DataFrame) -> DataFrame:
     return site.unionByName(cats).unionByName(crs).unionByName(mods)
 
 
-def hierarchy_paths(contexts: DataFrame, max_depth: int = 8) -> DataFrame:
+def hierarchy_paths(contexts: DataFrame) -> DataFrame:
     """Ancestor path (root first) and depth of every node of a (contextid, parentid) tree.
 
-    Each round joins the open path's top node with its parent: a bounded number of
-    shuffle joins, one per level. A node whose chain reaches a missing parent, or that
-    has not reached the root within ``max_depth`` levels (a cycle), gets null path and depth.
+    Each round joins the open paths' top nodes with their parents, until every path has
+    reached a root. A node whose chain meets a missing parent or itself gets null path and depth.
     """
     edges = contexts.select(F.col("contextid").alias("top"), F.col("parentid").alias("next_parent"))
     frontier = contexts.select("contextid", "parentid", F.array("contextid").alias("path"),
                                F.col("parentid").alias("up"))
-    for _ in range(max_depth - 1):
-        stepped = frontier.join(edges, frontier.up == edges.top, "left")
-        done, missing = F.col("up").isNull(), F.col("top").isNull()
-        frontier = stepped.select(
-            "contextid", "parentid",
-            F.when(done, F.col("path")).when(missing, F.lit(None))
-            .otherwise(F.concat(F.array("up"), F.col("path"))).alias("path"),
-            F.when(done | missing, F.lit(None).cast("bigint")).otherwise(F.col("next_parent")).alias("up"))
-    finished = F.col("up").isNull() & F.col("path").isNotNull()
-    return frontier.select("contextid", "parentid", F.when(finished, F.col("path")).alias("path"),
-                           F.when(finished, F.size("path")).cast("int").alias("depth"))
+    ended = frontier.where("up is null")
+    while not (frontier := frontier.where("up is not null")).isEmpty():
+        lost = F.col("top").isNull() | F.array_contains("path", F.col("up"))
+        stepped = frontier.join(edges, frontier.up == edges.top, "left").select(
+            "contextid", "parentid", F.when(~lost, F.concat(F.array("up"), F.col("path"))).alias("path"),
+            F.when(~lost, F.col("next_parent")).alias("up"))
+        frontier = written_table(stepped, "open-paths")
+        ended = ended.unionByName(frontier.where("up is null"))
+    return ended.select("contextid", "parentid", "path", F.when(F.col("path").isNotNull(), F.size("path")).cast("int").alias("depth"))
 
 
 def context_paths(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Paths of the site, category, course and activity contexts (four levels deep)."""
+    """Paths of the site, category, course and activity contexts."""
     ctx = course_contexts(load(spark, base_dir, "courses", ["courseid", "category"]),
                           load(spark, base_dir, "course_modules", ["cmid", "courseid"]))
-    return hierarchy_paths(ctx, max_depth=4)
+    return hierarchy_paths(ctx)
 
 
 # ---------------------------------------------------------------- activity counts

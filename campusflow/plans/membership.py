@@ -87,7 +87,11 @@ def merged_learners(learners: DataFrame, labelled: DataFrame, new_id_base: int)
                           "email": F.coalesce("new_email", "email")})
             .drop("new_first", "new_last", "new_email"))
     created = labelled.where(F.col("action") == "create").select(
-        (F.lit(new_id_base) + F.col("line")).alias("userid"), "username", "firstname", "lastname", "email")
+        (F.lit(new_id_base) + F.col("line")).alias("userid"), "username", "firstname", "lastname", "email",
+        F.lit("manual").alias("auth"), F.lit("").alias("country"), F.lit("en").alias("lang"),
+        *[F.lit(False).alias(c) for c in ("suspended", "deleted", "trackforums")],
+        *[F.lit(0).cast("bigint").alias(c) for c in ("timecreated", "firstaccess", "lastaccess")],
+        F.array().cast("array<string>").alias("cohorts"))
     return kept.unionByName(created, allowMissingColumns=True)
 
 

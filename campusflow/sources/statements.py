@@ -35,8 +35,8 @@ def flatten_statements(df: DataFrame, payload: str = "payload") -> DataFrame:
     parsed = df.withColumn("_v", v)
     pv = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(pv).startswith("OBJECT"), F.lit(False))
-    has_parts = (_get(pv, "$.actor", "variant").isNotNull() & _get(pv, "$.verb.id").isNotNull()
-                 & _get(pv, "$.object", "variant").isNotNull())
+    given = lambda path: _get(pv, path, "variant").isNotNull() & ~F.is_variant_null(_get(pv, path, "variant"))
+    has_parts = given("$.actor") & _get(pv, "$.verb.id").isNotNull() & given("$.object")
     malformed = ~(is_object & has_parts)
     actor_type = F.coalesce(_get(pv, "$.actor.objectType"), F.lit("Agent"))
     object_type = F.coalesce(_get(pv, "$.object.objectType"), F.lit("Activity"))
@@ -51,7 +51,8 @@ def flatten_statements(df: DataFrame, payload: str = "payload") -> DataFrame:
               .when(any_bad(lambda a: _get(a, "$.usageType").rlike(IRI_SCHEME)), "attachment_usagetype")
               .when(any_bad(lambda a: _get(a, "$.display", "variant").isNotNull()), "attachment_display")
               .when(any_bad(lambda a: _filled(_get(a, "$.contentType"))), "attachment_contenttype")
-              .when(any_bad(lambda a: _get(a, "$.length", "double") != 0), "attachment_length")
+              .when(any_bad(lambda a: (F.schema_of_variant(_get(a, "$.length", "variant")) != "BOOLEAN")
+                            & (_get(a, "$.length", "double") != 0)), "attachment_length")
               .when(any_bad(lambda a: _filled(_get(a, "$.sha2"))), "attachment_sha2"))
 
     def keep(c: Column) -> Column:

@@ -34,7 +34,7 @@ def test_parser_repairs_unclosed_markup():
 
 
 def test_images_pass_and_fail(spark):
-    nodes = _nodes(spark, [(1, 1, '<img src="rex.jpg" alt="rex.jpg">'), (2, 1, '<img src="rex.jpg" alt="A dog">'),
+    nodes = _nodes(spark, [(1, 1, '<img src="pond-7.png" alt="pond-7.png">'), (2, 1, '<img src="pond-7.png" alt="Ducks on a pond">'),
                            (3, 1, '<img src="a.png"><img src="b" alt=" "><img src="c" role="presentation">'),
                            (4, 1, '<img src="d" alt="photo.JPEG">')])
     got = sorted((r.postid, r.image_index, r.check) for r in c.audit_images_of(nodes).collect())

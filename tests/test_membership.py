@@ -106,7 +106,7 @@ def test_retention_boundaries(spark):
 def test_hierarchy_marks_orphans_and_cycles(spark):
     ctx = spark.createDataFrame([(1, None), (2, 1), (3, 2), (4, 99), (5, 6), (6, 5)],
                                 "contextid long, parentid long")
-    got = {r.contextid: (r.path, r.depth) for r in mt.hierarchy_paths(ctx, max_depth=5).collect()}
+    got = {r.contextid: (r.path, r.depth) for r in mt.hierarchy_paths(ctx).collect()}
     assert got[3] == ([1, 2, 3], 3)
     assert got[1] == ([1], 1)
     assert got[4] == (None, None)
