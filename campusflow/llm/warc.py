@@ -48,6 +48,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, captured: st
     first = digests.groupBy("digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1")
     again = (join_counted(digests, written_table(first, "repeated-pages"), ["digest"], "n")
              .where("page_id <> original").select("page_id", "original").distinct())
+    again = written_table(again, "revisits")  # its size is then known, and pages need no shuffle where it is small
     name = lambda page: F.concat(F.lit("<urn:page:"), page, F.lit(">"))
     time = F.date_format(F.timestamp_seconds(F.unix_timestamp(F.to_timestamp(F.lit(captured))) + F.col("page_id")),
                          "yyyy-MM-dd'T'HH:mm:ss'Z'")
