@@ -7,23 +7,22 @@ restartable from the checkpoint kept in its output folder. Three sink patterns a
   anti-joined with the ids already in the output (only the output partitions the batch
   touches are read), then appended. A replayed batch therefore writes nothing twice, and
   no per-id state is held by the stream, however long it runs.
-* **Changelog of an update-mode aggregate** (online users, monitor alerts, statistics
-  refresh): (window, id) pairs are de-duplicated under a watermark and then counted per
-  window in ``update`` mode, so state is spread by pair, a window is only a counter, and
-  state for old windows is dropped; every batch writes its changed rows into a folder named
-  by the batch id (overwritten when a batch is replayed). The result is the latest row per key.
+* **Days kept current** (online users, monitor alerts, statistics refresh): each micro-batch
+  adds its new rows to a table by day, then summarises the days it touches anew. Rows that
+  arrive late, by however much, change the day they belong to; a replayed batch changes nothing.
 * **Session windows** (presence spells) run in ``append`` mode, as Spark requires; a spell
   is written once the watermark passes its end.
 
-Rows later than the watermark (``late_delay``) are dropped by the stateful jobs; their
-batch forms (the ``*_of`` functions) over the stored log give the exact totals.
+Only the streamed spells drop rows later than their watermark (``late_delay``); the batch form
+``presence_spells_of`` over the stored log gives the exact spells.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -85,50 +84,55 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def append_new_ids(batch: DataFrame, path: str, key: str = "id", partition_col: str | None = None) -> None:
-    """Append the rows of ``batch`` whose key is not yet in the table at ``path``.
+def append_new_ids(batch: DataFrame, path: str, keys: list[str], partition_col: str | None = None) -> None:
+    """Append the rows of ``batch`` whose keys are not yet in the table at ``path``.
 
     Equal copies share their partition value, so only the partitions this batch touches are
     read back (the filter reaches the folder listing as partition pruning).
     """
     spark = batch.sparkSession
-    fresh = batch.dropDuplicates([key])
+    fresh = batch.dropDuplicates(keys)
     if _exists(spark, path):
         existing = spark.read.parquet(path)
         if partition_col is not None:
             touched = [r[0] for r in fresh.select(partition_col).distinct().collect()]
             existing = existing.where(F.col(partition_col).isin(touched))
-        fresh = fresh.join(existing.select(key), key, "left_anti")
+        fresh = fresh.join(existing.select(*keys), keys, "left_anti")
     if partition_col is not None:
-        # Range partitioning on (partition value, key) gives each task a contiguous run of
+        # Range partitioning on (partition value, keys) gives each task a contiguous run of
         # partition values, so a batch writes about one file per task and value, and a value
-        # holding many rows is still split across tasks by key.
-        fresh = fresh.repartitionByRange(partition_col, key)
+        # holding many rows is still split across tasks by its keys.
+        fresh = fresh.repartitionByRange(partition_col, *keys)
     writer = fresh.write.mode("append")
     if partition_col is not None:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)
 
 
-def changelog_writer(path: str):
-    """foreachBatch function writing each batch's updated rows under its batch id."""
+def keep_days(rows: DataFrame, out_dir: str, keys: list[str], summary: Callable[[DataFrame], DataFrame],
+              schema: str) -> DataFrame:
+    """Run the stream ``rows`` and return ``summary`` of all days delivered so far, with the columns of ``schema``.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # the folder name carries batch_id as a partition column when the changelog is read
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
+    ``rows`` and its summary both carry a ``log_date``; rows with equal ``keys`` count once. The days are
+    taken from the whole batch, not from its new rows, so a batch that failed half-way is made good when replayed.
+    """
+    spark, table, days = rows.sparkSession, f"{out_dir}/rows", f"{out_dir}/days"
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where(F.col("log_date").isNotNull()).persist()
+        try:
+            touched = [r[0] for r in batch.select("log_date").distinct().collect()]
+            if touched:
+                append_new_ids(batch, table, keys, "log_date")
+                stored = batch.sparkSession.read.parquet(table).where(F.col("log_date").isin(touched))
+                (summary(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("log_date").parquet(days))
+        finally:
+            batch.unpersist()
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """The last written version of each key in a changelog folder."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    log = spark.read.parquet(path)
-    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    values = [c for c in cols if c not in keys]
-    last = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return last.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values]).select(*cols)
+    run_available(rows, f"{out_dir}/_checkpoint", write)
+    found = spark.read.parquet(days) if _exists(spark, days) else spark.createDataFrame([], schema)
+    return found.select(*[c.split()[0] for c in schema.split(",")])
 
 
 # ---------------------------------------------------------------- log ingest
@@ -161,7 +165,7 @@ def ingest_batch_writer(table: str, quarantine: str):
              .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
             valid = (checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
                      .withColumn("log_date", log_date(F.col("timecreated"))))
-            append_new_ids(valid, table, "id", "log_date")
+            append_new_ids(valid, table, ["id"], "log_date")
         finally:
             checked.unpersist()
 
@@ -217,7 +221,7 @@ def live_log_tail(spark: SparkSession, base_dir: str, course: int | None = None,
     table = f"{out}/rows"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        append_new_ids(batch.withColumn("log_date", log_date(F.col("timecreated"))), table, "id", "log_date")
+        append_new_ids(batch.withColumn("log_date", log_date(F.col("timecreated"))), table, ["id"], "log_date")
 
     run_available(live_log_rows(read_log_stream(spark, base_dir), course, start), f"{out}/_checkpoint", write)
     if not _exists(spark, table):
@@ -245,16 +249,13 @@ def online_users_of(df: DataFrame, idle_seconds: int = ONLINE_SECONDS) -> DataFr
 
 
 def online_users(spark: SparkSession, base_dir: str, idle_seconds: int = ONLINE_SECONDS,
-                 late_delay: str = LATE_DELAY, out_dir: str | None = None) -> DataFrame:
-    """Users online per minute, maintained by a stream in update mode under a watermark."""
-    out = out_dir or new_work_dir(spark, "online-users")
-    # (minute, user) pairs are de-duplicated first, spread over the state store by both keys,
-    # so a busy minute is a counter rather than one large set of users
-    counts = (online_minutes(read_log_stream(spark, base_dir), idle_seconds)
-              .withWatermark("minute", late_delay).dropDuplicatesWithinWatermark(["minute", "userid"])
-              .groupBy("minute").agg(F.count(F.lit(1)).alias("online_users")))
-    run_available(counts, f"{out}/_checkpoint", changelog_writer(f"{out}/changes"), mode="update")
-    return latest_per_key(spark, f"{out}/changes", ["minute"], "minute timestamp, online_users bigint")
+                 out_dir: str | None = None) -> DataFrame:
+    """Users online per minute, kept current by a stream; late events change the minutes they fall into."""
+    minutes = online_minutes(read_log_stream(spark, base_dir), idle_seconds)
+    return keep_days(minutes.withColumn("log_date", log_date(F.unix_seconds("minute"))),
+                     out_dir or new_work_dir(spark, "online-users"), ["minute", "userid"],
+                     lambda rows: rows.groupBy("log_date", "minute").agg(F.count("*").alias("online_users")),
+                     "minute timestamp, online_users bigint")
 
 
 # ---------------------------------------------------------------- presence spells
@@ -308,12 +309,9 @@ def subscriptions_frame(spark: SparkSession, subscriptions) -> DataFrame:
 
 
 def _matched_events(log: DataFrame, subs: DataFrame) -> DataFrame:
-    """Log rows paired with each subscription whose event name and course they match.
-
-    Subscriptions are a short parameter list, so they are broadcast to the log.
-    """
-    s = F.broadcast(subs.select("subscriptionid", F.col("courseid").alias("sub_course"),
-                                F.col("eventname").alias("sub_event"), "window_seconds"))
+    """Log rows paired with each subscription whose event name and course they match."""
+    s = subs.select("subscriptionid", F.col("courseid").alias("sub_course"), F.col("eventname").alias("sub_event"),
+                    "window_seconds")
     cond = (F.col("eventname") == F.col("sub_event")) & (
         F.col("sub_course").isNull() | (F.col("sub_course") == F.col("courseid")))
     return (log.join(s, cond, "inner")
@@ -321,32 +319,32 @@ def _matched_events(log: DataFrame, subs: DataFrame) -> DataFrame:
                         * F.col("window_seconds")))
 
 
+def _alerts(counts: DataFrame, subs: DataFrame) -> DataFrame:
+    """The windows whose events reach the number that their subscription asks for."""
+    return (counts.join(subs.select("subscriptionid", "n"), "subscriptionid")
+            .where(F.col("events") >= F.col("n"))
+            .select("subscriptionid", "courseid", F.col("window_start").cast("bigint").alias("window_start"), "events"))
+
+
 def event_monitor_alerts_of(log: DataFrame, subs: DataFrame) -> DataFrame:
     counts = (_matched_events(log, subs).groupBy("subscriptionid", "courseid", "window_start")
               .agg(F.count_distinct("id").alias("events")))
-    return (counts.join(F.broadcast(subs.select("subscriptionid", "n")), "subscriptionid")
-            .where(F.col("events") >= F.col("n"))
-            .select("subscriptionid", "courseid", F.col("window_start").cast("bigint").alias("window_start"),
-                    "events"))
+    return _alerts(counts, subs)
+
 
+def event_monitor_alerts(spark: SparkSession, base_dir: str, subscriptions, out_dir: str | None = None) -> DataFrame:
+    """Windows in which a subscribed course saw at least n events of the subscribed name.
 
-def event_monitor_alerts(spark: SparkSession, base_dir: str, subscriptions, late_delay: str = LATE_DELAY,
-                         out_dir: str | None = None) -> DataFrame:
-    """Windows in which a subscribed course saw at least n events of the subscribed name."""
+    Events are counted by day, and a window adds up its days, so windows may be of any length.
+    """
     subs = subscriptions_frame(spark, subscriptions)
-    out = out_dir or new_work_dir(spark, "monitor")
-    counts = (_matched_events(read_log_stream(spark, base_dir), subs)
-              .withColumn("window_time", F.timestamp_seconds("window_start"))
-              .withWatermark("window_time", late_delay)
-              .dropDuplicatesWithinWatermark(["subscriptionid", "courseid", "window_time", "id"])
-              .groupBy("subscriptionid", "courseid", "window_time")
-              .agg(F.count(F.lit(1)).alias("events")))
-    run_available(counts, f"{out}/_checkpoint", changelog_writer(f"{out}/changes"), mode="update")
-    latest = latest_per_key(spark, f"{out}/changes", ["subscriptionid", "courseid", "window_time"],
-                            "subscriptionid bigint, courseid bigint, window_time timestamp, events bigint")
-    return (latest.join(F.broadcast(subs.select("subscriptionid", "n")), "subscriptionid")
-            .where(F.col("events") >= F.col("n"))
-            .select("subscriptionid", "courseid", F.unix_seconds("window_time").alias("window_start"), "events"))
+    window = ["subscriptionid", "courseid", "window_start"]
+    matched = (_matched_events(read_log_stream(spark, base_dir), subs)
+               .select("id", *window, log_date(F.col("timecreated")).alias("log_date")))
+    days = keep_days(matched, out_dir or new_work_dir(spark, "monitor"), ["subscriptionid", "id"],
+                     lambda rows: rows.groupBy("log_date", *window).agg(F.count("*").alias("events")),
+                     "subscriptionid bigint, courseid bigint, window_start bigint, events bigint")
+    return _alerts(days.groupBy(*window).agg(F.sum("events").alias("events")), subs)
 
 
 # ---------------------------------------------------------------- statistics refresh queue
@@ -363,28 +361,16 @@ def quiz_stats_refresh_of(log: DataFrame, delay_seconds: int = 3600) -> DataFram
                  (F.max("timecreated") + delay_seconds).alias("refresh_at")))
 
 
-def quiz_stats_refresh(spark: SparkSession, base_dir: str, delay_seconds: int = 3600, late_delay: str = LATE_DELAY,
+def quiz_stats_refresh(spark: SparkSession, base_dir: str, delay_seconds: int = 3600,
                        out_dir: str | None = None) -> DataFrame:
     """One statistics recalculation per quiz and hour with attempt changes, due after ``delay_seconds``."""
-    out = out_dir or new_work_dir(spark, "stats-refresh")
-    counts = (with_event_time(attempt_changes(read_log_stream(spark, base_dir)))
-              .withWatermark("event_time", late_delay).dropDuplicatesWithinWatermark(["id"])
-              .groupBy(F.col("contextinstanceid").alias("quiz"), F.window("event_time", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("changes"),
-                   (F.max("timecreated") + delay_seconds).alias("refresh_at"))
-              .select("quiz", F.col("w.start").alias("window_time"), "changes", "refresh_at"))
-    run_available(counts, f"{out}/_checkpoint", changelog_writer(f"{out}/changes"), mode="update")
-    latest = latest_per_key(spark, f"{out}/changes", ["quiz", "window_time"],
-                            "quiz bigint, window_time timestamp, changes bigint, refresh_at bigint")
-    return latest.select("quiz", F.unix_seconds("window_time").alias("window_start"), "changes", "refresh_at")
-
-
-def refresh_due(queue: DataFrame, now: int) -> DataFrame:
-    """Quizzes whose queued refresh is due at ``now`` (the latest change per quiz decides)."""
-    w = Window.partitionBy("quiz")
-    return (queue.where(F.col("refresh_at") <= now)
-            .withColumn("last", F.max("refresh_at").over(w)).where(F.col("refresh_at") == F.col("last"))
-            .drop("last"))
+    changes = (attempt_changes(read_log_stream(spark, base_dir))
+               .select("id", "eventname", "contextlevel", "contextinstanceid", "timecreated",
+                       log_date(F.col("timecreated")).alias("log_date")))
+    return keep_days(changes, out_dir or new_work_dir(spark, "stats-refresh"), ["id"],
+                     lambda rows: quiz_stats_refresh_of(rows, delay_seconds)
+                     .withColumn("log_date", log_date(F.col("window_start"))),
+                     "quiz bigint, window_start bigint, changes bigint, refresh_at bigint")
 
 
 # ---------------------------------------------------------------- DuckDB check SQL of the batch results

@@ -96,3 +96,21 @@ def test_live_tail_resumes_from_its_checkpoint(spark, sf001, tmp_path):
     final = ls.live_log_tail(spark, src, since=since, out_dir=out)
     expected = log.where(F.col("timecreated") >= since).select("id").distinct().count()
     assert final.count() == final.select("id").distinct().count() == expected >= first
+
+
+def test_rows_days_late_still_count(spark, sf001, tmp_path):
+    log = load(spark, sf001, "logstore").where(F.col("timecreated") >= ls.NOW - 8 * 86400)
+    subs = [(1, None, "\\core\\event\\course_viewed", 2, 7 * 86400), (2, None, "\\core\\event\\course_viewed", 1, 60)]
+    jobs = {
+        "online": (ls.online_users, ls.online_users_of(log)),
+        "refresh": (ls.quiz_stats_refresh, ls.quiz_stats_refresh_of(log)),
+        "monitor": (lambda *a, **k: ls.event_monitor_alerts(*a, subs, **k),
+                    ls.event_monitor_alerts_of(log, ls.subscriptions_frame(spark, subs))),
+    }
+    src = str(tmp_path / "src")
+    # the first delivery holds the even ids of all days, the second the rest and some rows again
+    for part in (F.col("id") % 2 == 0, (F.col("id") % 2 == 1) | (F.col("id") % 10 == 0)):
+        log.where(part).write.mode("append").parquet(f"{src}/logstore.parquet")
+        got = {name: job(spark, src, out_dir=str(tmp_path / name)) for name, (job, _) in jobs.items()}
+    for name, (_, wanted) in jobs.items():
+        assert sorted(map(str, got[name].collect())) == sorted(map(str, wanted.collect())), name
