@@ -125,7 +125,7 @@ def keep_days(rows: DataFrame, out_dir: str, keys: list[str], summary: Callable[
             if touched:
                 append_new_ids(batch, table, keys, "log_date")
                 stored = batch.sparkSession.read.parquet(table).where(F.col("log_date").isin(touched))
-                (summary(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                (summary(stored).repartitionByRange("log_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy("log_date").parquet(days))
         finally:
             batch.unpersist()
