@@ -231,6 +231,12 @@ def _linear(c: Column) -> Column:
     return F.when(s <= 0.03928, s / 12.92).otherwise(F.pow((s + 0.055) / 1.055, 2.4))
 
 
+def luminance(color: Column) -> Column:
+    """Relative luminance of an #rrggbb colour."""
+    red, green, blue = (_linear(_hex_channel(color, i)) for i in range(3))
+    return 0.2126 * red + 0.7152 * green + 0.0722 * blue
+
+
 def audit_contrast_of(nodes: DataFrame) -> DataFrame:
     """Colour pairs (style color/background-color, or text/bgcolor attributes) of elements:
     WCAG 2.0 luminosity ratio < 5, AERT colour difference < 500, brightness difference < 125."""
@@ -245,9 +251,8 @@ def audit_contrast_of(nodes: DataFrame) -> DataFrame:
              .where(F.col("fg").rlike("^#[0-9a-f]{6}$") & F.col("bg").rlike("^#[0-9a-f]{6}$")))
     f = [_hex_channel(F.col("fg"), i) for i in range(3)]
     b = [_hex_channel(F.col("bg"), i) for i in range(3)]
-    lum = lambda ch: 0.2126 * _linear(ch[0]) + 0.7152 * _linear(ch[1]) + 0.0722 * _linear(ch[2])
     bright = lambda ch: (ch[0] * 299 + ch[1] * 587 + ch[2] * 114) / 1000
-    l1, l2 = lum(f), lum(b)
+    l1, l2 = luminance(F.col("fg")), luminance(F.col("bg"))
     ratio = (F.greatest(l1, l2) + 0.05) / (F.least(l1, l2) + 0.05)
     diff = sum(F.greatest(x, y) - F.least(x, y) for x, y in zip(f, b))
     bdiff = F.abs(bright(f) - bright(b))

@@ -320,3 +320,43 @@ SELECT itemid, userid, CASE WHEN action <> 3 THEN finalgrade END AS finalgrade,
   SELECT *, row_number() OVER (PARTITION BY itemid, userid ORDER BY timemodified DESC, id DESC) rn
   FROM grade_history WHERE timemodified <= 1764547200) WHERE rn = 1
 """
+
+
+def grade_criteria_report_of(history: DataFrame, modules: DataFrame, criterion: str | Column = "finalgrade >= gradepass") -> DataFrame:
+    """Per graded item, the current grades that meet ``criterion`` and the spread of all of them.
+
+    ``criterion`` sees the grade's and its item's columns; where it is null, the grade doesn't match.
+    """
+    items = modules.where(F.col("grademax").isNotNull()).withColumn("itemid", F.col("cmid"))
+    rows = current_grades(history).join(items, "itemid")
+    rows = rows.select("itemid", "userid", "finalgrade", (F.expr(criterion) if isinstance(criterion, str) else criterion).alias("hit"))
+    grade, hit = F.col("finalgrade"), lambda value: F.when(F.col("hit"), F.col(value))
+    equal = F.min(grade) == F.max(grade)  # rounding could leave a trace of a spread
+    per_item = rows.groupBy("itemid").agg(
+        F.count("*").alias("graded"), F.count(hit("userid")).alias("matched"), F.sum(hit("finalgrade")).alias("total"),
+        F.min(hit("userid")).alias("userid"),
+        F.when(F.count("*") > 1, F.when(equal, 0.0).otherwise(F.stddev_samp(grade))).alias("deviation"),
+        F.when(equal, 0.0).otherwise(F.stddev_pop(grade)).alias("deviation_pop"))
+    none = lambda name: F.coalesce(name, F.lit(0))
+    return items.select("itemid").join(per_item, "itemid", "left").select(
+        "itemid", none("graded").alias("graded"), none("matched").alias("matched"),
+        none("total").cast("decimal(28,5)").alias("total"),
+        F.when(F.col("matched") > 0, F.col("total").cast("double") / F.col("matched")).alias("mean"),
+        F.when(F.col("matched") == 1, F.col("userid")).alias("only_userid"), "deviation", "deviation_pop")
+
+
+def grade_criteria_report(spark: SparkSession, base_dir: str, criterion: str | Column = "finalgrade >= gradepass") -> DataFrame:
+    """Per graded item: how many current grades meet a criterion, their total and mean, and the spread of all grades."""
+    return grade_criteria_report_of(load(spark, base_dir, "grade_history"), load(spark, base_dir, "course_modules"), criterion)
+
+
+GRADE_CRITERIA_REPORT_SQL = f"""
+WITH g AS ({CURRENT_GRADES_SQL}),
+r AS (SELECT cmid AS itemid, g.userid, finalgrade, coalesce(finalgrade >= gradepass, false) AS hit
+      FROM course_modules LEFT JOIN g ON g.itemid = cmid WHERE grademax IS NOT NULL)
+SELECT itemid, count(finalgrade) AS graded, count(*) FILTER (hit) AS matched,
+       coalesce(sum(finalgrade) FILTER (hit), 0) AS total, CAST(sum(finalgrade) FILTER (hit) AS DOUBLE) / nullif(count(*) FILTER (hit), 0) AS mean,
+       CASE WHEN count(*) FILTER (hit) = 1 THEN max(userid) FILTER (hit) END AS only_userid,
+       stddev_samp(CAST(finalgrade AS DOUBLE)) AS deviation, stddev_pop(CAST(finalgrade AS DOUBLE)) AS deviation_pop
+FROM r GROUP BY itemid
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusflow.operators.joins import unreferenced_rows
 from campusflow.session import new_work_dir, written_table
 from campusflow.sources.tables import load
 
@@ -339,3 +340,35 @@ def replace_text(tables: dict[str, DataFrame], search: str, replacement: str, sk
         row = df.agg(*[F.count_if(F.col(c).contains(search)).alias(c) for c in cols]).collect()[0]
         counts += [(name, c, int(row[c])) for c in cols if row[c]]
     return out, spark.createDataFrame(counts, "table_name string, column string, rows_changed bigint")
+
+
+# ---------------------------------------------------------------- unreferenced records
+
+def unreferenced_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Courses, activities and groups that nothing refers to; a view alone doesn't make an activity used."""
+    courses = load(spark, base_dir, "courses").where("courseid <> 1").select(
+        F.lit("course").alias("kind"), F.col("courseid").alias("id"), F.col("fullname").alias("name"))
+    enrolled = load(spark, base_dir, "enrolments").select(F.col("courseid").alias("id"))
+    modules = load(spark, base_dir, "course_modules").select(F.lit("activity").alias("kind"), F.col("cmid").alias("id"), "name")
+    used = (load(spark, base_dir, "logstore").where("contextlevel = 70 and crud <> 'r'")
+            .select(F.col("contextinstanceid").alias("id")))
+    for table, key in (("quiz_attempts", "quiz"), ("grade_history", "itemid"), ("forum_posts", "cmid")):
+        used = used.unionByName(load(spark, base_dir, table).select(F.col(key).alias("id")))
+    groups = (load(spark, base_dir, "group_members").groupBy(F.col("groupid").alias("id"))
+              .agg(F.min_by("groupname", "memberid").alias("name"), F.count("userid").alias("members"))
+              .where("members = 0").select(F.lit("group").alias("kind"), "id", "name"))
+    return (unreferenced_rows(courses, enrolled.distinct(), "id")
+            .unionByName(unreferenced_rows(modules, used.distinct(), "id")).unionByName(groups))
+
+
+UNREFERENCED_RECORDS_SQL = """
+SELECT 'course' AS kind, courseid AS id, fullname AS name FROM courses c
+WHERE courseid <> 1 AND NOT EXISTS (SELECT 1 FROM enrolments e WHERE e.courseid = c.courseid)
+UNION ALL SELECT 'activity', cmid, name FROM course_modules m
+WHERE NOT EXISTS (SELECT 1 FROM logstore WHERE contextlevel = 70 AND crud <> 'r' AND contextinstanceid = m.cmid)
+  AND NOT EXISTS (SELECT 1 FROM quiz_attempts WHERE quiz = m.cmid)
+  AND NOT EXISTS (SELECT 1 FROM grade_history WHERE itemid = m.cmid)
+  AND NOT EXISTS (SELECT 1 FROM forum_posts p WHERE p.cmid = m.cmid)
+UNION ALL SELECT 'group', groupid, arg_min(groupname, memberid) FROM group_members
+GROUP BY groupid HAVING count(userid) = 0
+"""

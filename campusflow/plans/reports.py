@@ -68,13 +68,6 @@ WHERE NOT l.deleted AND e.status = 0 GROUP BY ALL
 """
 
 
-def token_usage_of(actions: DataFrame, by: list[str]) -> DataFrame:
-    """Text-generation calls and their prompt and completion token sums (tokens may be null)."""
-    return actions.groupBy(*by).agg(F.count("*").alias("calls"),
-                                    F.sum("prompt_tokens").alias("prompt_tokens"),
-                                    F.sum("completion_tokens").alias("completion_tokens"))
-
-
 def prioritize_fields(contents: DataFrame, by: list[str]) -> DataFrame:
     """Position of each field within its record: required first, then higher priority, then
     original position. A record's fields are few, so the window per record stays small."""

@@ -43,6 +43,16 @@ SCHEMAS: dict[str, str] = {
     "xapi_statements": "statement_id string, received timestamp, userid bigint, payload string",
     "user_uploads": "line bigint, username string, firstname string, lastname string, email string, "
                     "cohort1 string, course1 string, role1 string, auth string",
+    "group_members": "memberid bigint, groupid bigint, courseid bigint, groupname string, groupings array<string>, "
+                     "userid bigint, timeadded bigint",
+    "course_rules": "ruleid bigint, purpose string, courseid bigint, kind string, cmid bigint, negated boolean, "
+                    "timepoint bigint, itemid bigint, minpercent decimal(10,5), maxpercent decimal(10,5), "
+                    "groupid bigint, grouping string, prerequisite bigint",
+    "assessments": "assessmentid bigint, cmid bigint, author bigint, reviewer bigint, aspect int, "
+                   "mark decimal(10,5), maxmark decimal(10,5), weight int",
+    "texts": "textid bigint, kind string, entryid bigint, version int, cmid bigint, courseid bigint, userid bigint, "
+             "name string, body string, status string, tags array<string>, prompttokens bigint, "
+             "completiontokens bigint, timemodified bigint",
 }
 
 

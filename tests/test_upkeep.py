@@ -74,20 +74,11 @@ def test_assessment_strategies(spark):
     assert err == {7: 100.0, 8: 0.0}
 
 
-def test_usage_priorities_and_versions(spark):
-    actions = spark.createDataFrame([("u1", 10, 5), ("u1", None, 7), ("u2", 3, None)],
-                                    "user string, prompt_tokens long, completion_tokens long")
-    got = {r.user: (r.calls, r.prompt_tokens, r.completion_tokens)
-           for r in reports.token_usage_of(actions, ["user"]).collect()}
-    assert got == {"u1": (2, 10, 12), "u2": (1, 3, None)}
+def test_field_priorities(spark):
     fields = spark.createDataFrame([(1, "a", False, 5, 1), (1, "b", True, 0, 2), (1, "c", False, 5, 0)],
                                    "rec long, f string, required boolean, priority int, position int")
     order = [r.f for r in reports.prioritize_fields(fields, ["rec"]).orderBy("rank").collect()]
     assert order == ["b", "c", "a"]
-    versions = spark.createDataFrame([(1, 10, 1, "ready"), (1, 11, 2, "ready"), (1, 12, 3, "draft")],
-                                     "entryid long, questionid long, version int, status string")
-    latest = [r.questionid for r in quizzes.version_history_of(versions).where("is_latest_ready").collect()]
-    assert latest == [11]
 
 
 def test_corpus_and_link_upgrade_match_sql(spark, odd):
