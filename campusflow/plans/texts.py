@@ -57,7 +57,7 @@ def page_accessibility_of(pages: DataFrame) -> DataFrame:
     checks = {
         "usemap_unknown": tag("img") & attr("usemap").isNotNull()
         & ~F.exists("maps", lambda name: F.concat(F.lit("#"), name) == attr("usemap")),
-        "linked_image_blank": tag("img") & (F.element_at("ancestor_tags", -1) == "a") & blank(attr("alt"))
+        "linked_image_blank": tag("img") & (F.try_element_at("ancestor_tags", F.lit(-1)) == "a") & blank(attr("alt"))
         & ~F.array_contains("with_text", F.col("parent_id")),
         "area_alt_missing": tag("area") & attr("alt").isNull(),
         "legend_blank": tag("legend") & ~F.array_contains("with_words", F.col("node_id")),

@@ -32,7 +32,7 @@ PASSING = """<body text="#000000" bgcolor="#ffffff"><img usemap="#plan"><map id=
 
 
 def test_each_page_check_fails_and_passes(spark):
-    pages = spark.createDataFrame([(1, FAILING), (2, PASSING), (3, None), (4, "")], "textid long, body string")
+    pages = spark.createDataFrame([(1, FAILING), (2, PASSING), (3, None), (4, ""), (5, "<img>")], "textid long, body string")
     got = {tuple(r) for r in texts.page_accessibility_of(pages).collect()}
     assert got == {(1, "usemap_unknown", 1), (1, "linked_image_blank", 2), (1, "area_alt_missing", 1), (1, "legend_blank", 1),
                    (1, "object_title_invalid", 1), (1, "body_contrast", 1), (1, "tabindex_missing", 1)}
