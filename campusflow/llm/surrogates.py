@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect, insort
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,23 @@ from campusflow.session import written_table
 # Titles that a name follows, with the gender they tell.
 TITLES = {"Mr": "m", "Mrs": "f", "Ms": "f", "Miss": "f", "Herr": "m", "Frau": "f", "Monsieur": "m", "Madame": "f",
           "Señor": "m", "Señora": "f", "Dr": "", "Prof": "", "Господин": "m", "Госпожа": "f"}
+_CAPITAL = r"[^\W\d_a-zа-я]"
+# A part of a name, such as Roe or O'Brien; the ending of "Roe's" is none of it.
+_PART = rf"(?!(?:{'|'.join(TITLES)})\b|I['’]){_CAPITAL}(?:(?:['’](?!s\b))?[^\W\d_])+"
+# Initials and particles that stand before a part.
+_LEAD = (rf"(?:{_CAPITAL}(?:\. ?| ))*"
+         r"(?:(?:van(?: de[nr]?)?|von(?: de[mr])?|vom|de(?: l[ao]s?)?|del|della|di|da|dos|du|al|bin|ibn) )?")
+NAME_PARTS = re.compile(rf"\b(?:{_PART}|(?P<initial>{_CAPITAL})(?=[. ]))")
+# Calling codes of countries and of worldwide services.
+COUNTRY = re.compile(
+    r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|21[12368]|2[2346]\d|25[0-8]|29[01789]|35\d|37\d"
+    r"|38[0-35-79]|42[013]|50\d|59\d|67[02-9]|68[0-35-9]|69[0-2]|80[08]|85[02356]|87[08]|88[0-368]|96[0-8]|97[0-79]|99[2-68])")
 PATTERN = re.compile(
     r"(?P<email>[\w.+-]*\w@\w[\w-]*(?:\.\w[\w-]*)+)"
     r"|(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w]))"
     r"|(?P<phone>(?<!\w)\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w))"
     r"|(?P<address>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d))"
-    rf"|\b(?P<title>{'|'.join(TITLES)})\.? (?P<name>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)")
+    rf"|\b(?P<title>{'|'.join(TITLES)})\.? (?P<name>{_LEAD}{_PART}(?:(?:-| {_LEAD}){_PART})*)")
 # Syllables of invented names by script, and the endings that mark them as a woman's or a man's.
 SYLLABLES = {"latin": "ba be bi bo da de di do fa fe ga go ka ke ki la le li lo ma me mi mo na ne ni no pa pe ra re ri ro sa "
                       "se ta te ti to va ve vi".split(),
@@ -81,31 +93,61 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         rest = iter(new + str((luhn(new) + (0 if valid else 1 + draw.below(9))) % 10))
         return "".join(next(rest) if c.isdecimal() else c for c in value)
     if kind == "phone":
-        country = re.match(r"\+\d+", value)
+        # A short number may have too few others of its country: after some attempts the code changes too.
+        country = COUNTRY.match(value) if attempt < 8 else None
         head = country[0] if country else ""
         return head + _like(value[len(head):], draw)
     script = "cyrillic" if re.search("[а-яё]", value, re.I) else "latin"
     parts = SYLLABLES[script]
+    if kind == "initial":
+        return parts[draw.below(len(parts))][0].upper()
     name = "".join(parts[draw.below(len(parts))] for _ in range(3 + attempt // 8))
     return (name + ENDINGS[script][kind.partition("-")[2]]).capitalize()
 
 
+def _name_parts(name: str, gender: str) -> list[tuple[int, int, str, str]]:
+    """(start, end, kind, value) of the parts of a name; those after its last blank are the family name."""
+    family, found = name.rfind(" ") + 1, []
+    for m in NAME_PARTS.finditer(name):
+        if m[0][0].islower():
+            break
+        kind = "initial" if m["initial"] else "family-" if m.start() >= family else f"given-{gender}"
+        found.append((m.start(), m.end(), kind, m[0].replace("’", "'")))
+    return found
+
+
+def _add_mentions(text: str, names: dict[str, str], found: list[tuple[int, int, str, str]]) -> None:
+    """Add to the sorted ``found`` every other place where a part of ``names`` stands as a word."""
+    for value in sorted(names, key=len, reverse=True):
+        for spelt in {value, value.replace("'", "’")}:
+            start = text.find(spelt)
+            while start >= 0:
+                end = start + len(spelt)
+                if not (text[max(start - 1, 0):start].isalnum() or text[end:end + 1].isalnum()):
+                    k = bisect(found, (start,))
+                    if (k == 0 or found[k - 1][1] <= start) and (k == len(found) or found[k][0] >= end):
+                        insort(found, (start, end, names[value], value))
+                start = text.find(spelt, end)
+
+
 def entities(text: str) -> list[tuple[int, int, str, str]]:
-    """(start, end, kind, value) of each entity; equal values name the same one.
+    """(start, end, kind, value) of each entity in order; equal values name the same one.
 
     The parts of a name are entities of their own, so "Ms Ada Roe" and "Ms Roe" keep their family name in common.
+    A part that follows a title anywhere in the text is found at all its places, with or without a title.
     """
-    found = []
+    found, names = [], {}
     for m in PATTERN.finditer(text):
         if m["name"]:
-            at, parts = m.start("name"), m["name"].split(" ")
-            for k, part in enumerate(parts):
-                kind = f"given-{TITLES[m['title']]}" if len(parts) == 2 and k == 0 else "family-"
-                found.append((at, at + len(part), kind, part))
-                at += len(part) + 1
+            at = m.start("name")
+            for start, end, kind, value in _name_parts(m["name"], TITLES[m["title"]]):
+                if kind != "initial":
+                    kind = names.setdefault(value, kind)
+                found.append((at + start, at + end, kind, value))
         else:
             kind = m.lastgroup
             found.append((m.start(), m.end(), kind, m[0].lower() if kind == "email" else m[0]))
+    _add_mentions(text, names, found)
     return found
 
 
@@ -138,14 +180,15 @@ def distinct_surrogates(found: DataFrame, key: bytes) -> DataFrame:
 def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     """The packed documents with personal data replaced in ``text``, and ``n_replaced``.
 
-    E-mail addresses, card and phone numbers, IP addresses and names after a title are replaced. A null
-    text stays null. Rows that share a doc_id are taken as one document; every row is kept.
+    E-mail addresses, card and phone numbers, IP addresses and names after a title are replaced, and
+    all other mentions of these names in the same text. A null text stays null. Rows that share a doc_id are taken as one document; every row is kept.
     """
     kind = "array<struct<kind:string,value:string>>"
 
     @F.arrow_udf(kind)
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"kind": k, "value": v} for _, _, k, v in entities(t.as_py() or "")] for t in texts],
+        # There are too few letters for initials to differ, so they take no part in the comparison.
+        return pa.array([[{"kind": k, "value": v} for _, _, k, v in entities(t.as_py() or "") if k != "initial"] for t in texts],
                         pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
 
     places = written_table(docs.select("doc_id", F.explode(find("text")).alias("e")).select("doc_id", "e.*").distinct(), "entities")

@@ -26,6 +26,28 @@ def test_replacements_keep_type_and_coreference(spark):
     assert [r.n_replaced for r in sorted(done)] == [3, 4, 2, 3, 1, 0, 0, 0]
 
 
+def test_numbers_without_separators(spark):
+    """Invented numbers: the country stays, the rest is drawn anew, and the search for distinct ones ends."""
+    phones = ["+15551234567", "+4915551234567", "+35315551234", "+999123456"]
+    new = [surrogates.surrogate(KEY, "phone", p) for p in phones]
+    assert all(a != b and len(a) == len(b) for a, b in zip(phones, new))
+    assert [n[:k] for n, k in zip(new, (2, 3, 4))] == ["+1", "+49", "+353"]
+    assert surrogates.distinct_surrogates(spark.createDataFrame([("phone", p) for p in phones], "kind string, value string"),
+                                          KEY).count() == 0
+
+
+def test_every_mention_of_a_name():
+    """Invented people, named in full, in part, and without a title."""
+    found = lambda text: [(text[a:b], kind) for a, b, kind, _ in surrogates.entities(text)]
+    roe, ada = ("Roe", "family-"), ("Ada", "given-f")
+    assert found("Roe wrote. Ms Ada Roe called. Later Roe agreed, Roe's friend Ada too; Roebuck not.") == [roe, ada, roe, roe, roe, ada]
+    assert found("Ms Ada Mary Roe") == [ada, ("Mary", "given-f"), roe]
+    assert found("Mr O'Brien's car. O’Brien left") == [("O'Brien", "family-"), ("O’Brien", "family-")]
+    assert found("Ms Ada Roe-Lund, then Lund") == [ada, roe, ("Lund", "family-"), ("Lund", "family-")]
+    assert found("Herr Dr. J. Roe and Mr Jan van der Berg I am") == [("J", "initial"), roe, ("Jan", "given-m"), ("Berg", "family-")]
+    assert found("Ms Roe, roe@a.test") == [roe, ("roe@a.test", "email")]
+
+
 def test_many_entities_stay_distinct(spark):
     """More addresses than short local parts have room for, and surrogates that would hit existing numbers."""
     phones = [f"(555) 5{k % 100:02d}-{k:04d}" for k in range(3000)]
