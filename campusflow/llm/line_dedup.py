@@ -75,14 +75,16 @@ class LineRuns:
 
 
 def shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
-    """Each place (doc_id, at, hash1, hash2) of a line that at least ``min_docs`` documents hold.
+    """Each place (doc_id, version, at, hash1, hash2) of a line that at least ``min_docs`` documents hold.
 
+    ``version`` is the hash of the row's text, as rows of one document may differ in text.
     Lines are compared without white space at their ends and without regard to the case of A-Z.
     """
     key = lower_ascii(F.btrim("line", F.lit(WHITE_SPACE)))
-    lines = (docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-             .select("doc_id", "at", key.alias("key")).where(F.length("key") >= min_chars)
-             .select("doc_id", "at", F.xxhash64("key").alias("hash1"), F.xxhash64(F.lit(1), "key").alias("hash2")))
+    lines = (docs.where("doc_id is not null")
+             .select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("at", "line"))
+             .select("doc_id", "version", "at", key.alias("key")).where(F.length("key") >= min_chars)
+             .select("doc_id", "version", "at", F.xxhash64("key").alias("hash1"), F.xxhash64(F.lit(1), "key").alias("hash2")))
     lines = written_table(lines, "lines")
     counts = lines.groupBy("doc_id", *KEY).agg(F.count("*").alias("n")).groupBy(*KEY).agg(
         F.count("*").alias("n_docs"), F.sum("n").alias("n_places"))
@@ -91,7 +93,7 @@ def shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> Dat
 
 
 def repeated_places(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 6) -> DataFrame:
-    """Per document, the sorted positions ``dropped`` of the lines it loses."""
+    """Per document and ``version`` of its text, the sorted positions ``dropped`` of the lines it loses."""
     places = shared_lines(docs, min_chars, min_docs)
     cuts = places.approxQuantile("doc_id", [k / batches for k in range(1, batches)], 0.01)
     bounds = [None, *sorted(set(cuts), reverse=True), None]
@@ -101,7 +103,7 @@ def repeated_places(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, bat
         batch = batch if low is None else batch.where(F.col("doc_id") >= low)
         runs.add(runs.unseen(batch.groupBy(*KEY).agg(F.max("doc_id").alias("doc_id"))))
     lost = (places.join(runs.rows(runs.tables()), [*KEY, "doc_id"], "left_anti")
-            .groupBy("doc_id").agg(F.sort_array(F.collect_list("at")).alias("dropped")))
+            .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("at")).alias("dropped")))
     lost = written_table(lost, "dropped-lines")
     runs.close()
     return lost
@@ -113,11 +115,11 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, b
     A line of at least ``min_chars`` characters that ``min_docs`` documents hold stays only in the
     one with the largest id, there at every place. A null or empty text is one empty line. A
     document without an id keeps all its lines and is not counted; rows that share an id are taken
-    as one document.
+    as one document, and each loses its own lines.
     """
     lost = repeated_places(docs, min_chars, min_docs, batches)
     # Merged at every size: a broadcast of the lost lines would not last as the corpus grows.
-    joined = (packed(docs).join(lost.hint("merge"), "doc_id", "left")
+    joined = (packed(docs).withColumn("version", F.xxhash64("text")).join(lost.hint("merge"), ["doc_id", "version"], "left")
               .withColumn("lines", F.split(F.coalesce("text", F.lit("")), "\n"))
               .withColumn("dropped", F.coalesce("dropped", F.array().cast("array<int>"))))
     # What lies between two dropped lines stays.
@@ -126,7 +128,7 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, b
     kept = F.flatten(F.zip_with(after, before, lambda a, b: F.slice(F.col("lines"), a + 2, b - a - 1)))
     return (joined.withColumns({"n_lines": F.size("lines").cast("bigint"), "n_dropped": F.size("dropped").cast("bigint"),
                                 "lines": F.when(F.size("dropped") == 0, F.col("lines")).otherwise(kept)})
-            .drop("dropped"))
+            .drop("dropped", "version"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

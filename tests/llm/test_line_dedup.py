@@ -59,3 +59,12 @@ def test_columns_stay_and_no_row_is_lost(docs, no_docs):
     assert left.where("doc_id is not null and rest <> concat('r', doc_id)").count() == 0
     assert left.where("n_chars <> length(text)").count() == 0
     assert line_dedup.drop_repeated_lines(no_docs).count() == 0
+
+
+def test_rows_that_share_an_id(spark):
+    """Invented rows: document 1 stands there twice and once with another text."""
+    shared = "a line that every one of these documents holds"
+    rows = [(1, f"first\n{shared}\nlast")] * 2 + [(1, f"{shared}\nclean\nend")] + [(k, shared) for k in range(2, 7)]
+    left = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(r.text for r in left if r.doc_id == 1) == ["clean\nend", "first\nlast", "first\nlast"]
+    assert [r.text for r in left if r.doc_id == 6] == [shared]
