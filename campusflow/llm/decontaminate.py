@@ -72,9 +72,11 @@ def _bisect(values: np.ndarray, order: np.ndarray, offset: int, low: np.ndarray,
     return low
 
 
-def search(codes: np.ndarray, items: list[np.ndarray], window: int) -> Iterator[tuple[np.ndarray, np.ndarray, int, int]]:
-    """(item, positions where a window starts, its words, words of the longest match there) for each suffix found.
+def search(codes: np.ndarray, items: list[np.ndarray],
+           window: int) -> Iterator[tuple[int, np.ndarray, int, list[tuple[np.ndarray, int]]]]:
+    """(item, positions where a window starts, its words, matches) for each suffix found.
 
+    The matches share the positions out by how many words of the suffix stand there.
     ``codes`` ends with a code that no item holds.
     """
     depth = max(map(len, items), default=0)
@@ -90,12 +92,17 @@ def search(codes: np.ndarray, items: list[np.ndarray], window: int) -> Iterator[
     low, high = np.zeros(len(item), np.int64), np.full(len(item), len(order), np.int64)
     live, best = np.arange(len(item)), np.zeros(len(item), np.int64)
     places: dict[int, np.ndarray] = {}
+    ended: dict[int, list[tuple[np.ndarray, int]]] = {}
     for k in range(depth):
         live = live[length[live] > k]
         wanted = text[begin[live] + k]
         a = _bisect(codes, order, k, low[live], high[live], wanted, False)
         b = _bisect(codes, order, k, a, high[live], wanted, True)
         some = a < b
+        # Places of a whole window where the match goes no further, while it does elsewhere.
+        fewer = some & (size[live] <= k) & ((a > low[live]) | (b < high[live]))
+        for q, first, last in zip(live[fewer], a[fewer], b[fewer]):
+            ended.setdefault(q, []).append((np.r_[order[low[q]:first], order[last:high[q]]], k))
         live, a, b = live[some], a[some], b[some]
         if not len(live):
             break
@@ -103,7 +110,7 @@ def search(codes: np.ndarray, items: list[np.ndarray], window: int) -> Iterator[
         for q in live[size[live] == k + 1]:
             places[q] = order[low[q]:high[q]]
     for q, at in places.items():
-        yield int(item[q]), at, int(size[q]), order[low[q]:high[q]], int(best[q])
+        yield int(item[q]), at, int(size[q]), [*ended.get(q, []), (order[low[q]:high[q]], int(best[q]))]
 
 
 def _shard(texts: list[np.ndarray], ids: list[str], items: list[np.ndarray], window: int) -> list[dict]:
@@ -114,13 +121,13 @@ def _shard(texts: list[np.ndarray], ids: list[str], items: list[np.ndarray], win
     change = np.zeros(len(codes) + 1, np.int64)
     longest = np.zeros(len(texts), np.int64)
     held: dict[int, set[str]] = {}
-    for item, at, size, far, best in search(codes, items, window):
+    for item, at, size, matches in search(codes, items, window):
         np.add.at(change, at, 1)
         np.add.at(change, at + size, -1)
         for doc in np.unique(np.searchsorted(begin, at, side="right") - 1):
             held.setdefault(int(doc), set()).add(ids[item])
-        np.maximum.at(longest, np.searchsorted(begin, at, side="right") - 1, size)
-        np.maximum.at(longest, np.searchsorted(begin, far, side="right") - 1, best)
+        for places, n in matches:
+            np.maximum.at(longest, np.searchsorted(begin, places, side="right") - 1, n)
     hit = np.diff(np.r_[0, np.cumsum(change) > 0].astype(np.int8))
     first, last = np.flatnonzero(hit == 1), np.flatnonzero(hit == -1)
     found = [{"n_words": len(t), "spans": [], "items": [], "longest": 0} for t in texts]

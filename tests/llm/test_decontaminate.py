@@ -49,6 +49,14 @@ def test_equals_search_by_hand(spark, docs, texts, block_chars):
     assert {r.doc_id: r.longest for r in found}[9] == len(words(texts[9])[5:30])
 
 
+def test_longest_match_of_each_document(spark):
+    item = [f"w{k}" for k in range(40)]
+    texts = [item[:30], ["x", *item[5:25], "y"], item[3:15], item[:9], [*item[2:14], "z", *item[20:38]], item]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string").coalesce(1)
+    found = decontaminate.benchmark_matches(docs, spark.createDataFrame([(1, " ".join(item))], "item_id bigint, text string"))
+    assert {r.doc_id: r.longest for r in found.collect()} == {0: 30, 1: 20, 2: 12, 3: 0, 4: 18, 5: 40}
+
+
 def test_on_tables(spark, sf001):
     tables = {t: decontaminate.read(spark, sf001, t).collect() for t in ("documents", "benchmark")}
     wanted = matches_by_hand({r.doc_id: r.text for r in tables["documents"]},
