@@ -19,6 +19,8 @@ from campusflow.session import written_table
 PARTS = 4096
 # Slots that one row stands for before they are dealt out.
 CHUNK = 1 << 12
+# Stands in the mixture after the last word and white space of each document.
+DOCUMENT_END = "<|endoftext|>"
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), total_share: float = 1.5,
@@ -105,23 +107,32 @@ def _pieces(block_words: int, piece) -> Column:
 
 
 def mixed_blocks(docs: DataFrame, block_words: int = 256, shard_blocks: int = 4096, seed: int = 1, **targets) -> DataFrame:
-    """The mixture: ``shard``, ``source``, ``slot`` and the block's ``text``, its words joined by blanks.
+    """The mixture: ``shard``, ``source``, ``slot``, and the block's ``doc_ids`` and ``text``.
 
+    A text keeps its white space, and ``DOCUMENT_END`` follows each document that ends in the block.
+    ``doc_ids`` names the documents in the block, in order, one for each piece of a document.
     Write it partitioned or sorted by ``shard`` to get the output shards. Null and empty texts add
     nothing, rows without a source form a source of their own, and repeated rows count each time.
     """
     laid = lay_out(docs.select("doc_id", "text", "source"), **targets)
-    laid = laid.withColumn("words", words_of(F.col("text"))).drop("text")
-    piece = lambda first, n: (first.alias("first"), F.array_join(
-        F.slice("words", (first - F.col("start") + 1).cast("int"), n.cast("int")), " ").alias("text"))
+    # Each word with the white space after it, the first one also with what stands before it.
+    words = F.regexp_extract_all("text", F.lit(r"(?:\A[ \t-\r]++)?[^ \t-\r]++[ \t-\r]*+"), F.lit(0))
+    laid = laid.withColumn("words", words).drop("text")
+
+    def piece(first: Column, n: Column) -> tuple[Column, ...]:
+        text = F.array_join(F.slice("words", (first - F.col("start") + 1).cast("int"), n.cast("int")), "")
+        ends = first + n == F.col("start") + F.col("size")
+        return (first.alias("first"), F.col("doc_id").alias("doc_id"),
+                F.concat(text, F.when(ends, DOCUMENT_END).otherwise("")).alias("text"))
+
     blocks = (laid.select("source", _pieces(block_words, piece).alias("p")).groupBy("source", "p.block")
-              .agg(F.array_sort(F.collect_list(F.struct("p.first", "p.text"))).alias("pieces"))
+              .agg(F.array_sort(F.collect_list(F.struct("p.first", "p.doc_id", "p.text"))).alias("pieces"))
               .select(F.col("source").alias("name"), F.col("block").alias("number"),
-                      F.array_join("pieces.text", " ").alias("text")))
+                      F.col("pieces.doc_id").alias("doc_ids"), F.array_join("pieces.text", "").alias("text")))
     sources = laid.select("source", "source_size", "target").distinct()
     slots = draw_slots(sources, block_words, shard_blocks, seed)
     return (slots.join(blocks, F.col("source").eqNullSafe(F.col("name")) & (F.col("block") == F.col("number")))
-            .select("shard", "source", "slot", "text"))
+            .select("shard", "source", "slot", "doc_ids", "text"))
 
 
 def words_taken(docs: DataFrame, block_words: int = 256, shard_blocks: int = 4096, seed: int = 1, **targets) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from campusflow.llm import mixing
 
-count = lambda text: len(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
+words_in = lambda text: re.findall(r"[^\x20\x09-\x0D]+", (text or "").replace(mixing.DOCUMENT_END, " "))
+count = lambda text: len(words_in(text))
 
 
 def targets_by_hand(sizes):
@@ -55,12 +56,24 @@ def test_words_taken_are_those_of_the_blocks(docs, texts):
     for r in rows:
         by_source[source[r.doc_id]] += r.taken
     for name in set(source.values()):
-        words = Counter(w for b in blocks if b.source == name for w in b.text.split(" "))
+        words = Counter(w for b in blocks if b.source == name for w in words_in(b.text))
         assert sum(words.values()) == by_source[name]
         target = next(r.target for r in rows if source[r.doc_id] == name)
         assert abs(by_source[name] - target) <= 16 + 0.01 * target
     assert len({b.shard for b in blocks}) > 5
-    assert max(len(b.text.split(" ")) for b in blocks) == 16
+    assert max(count(b.text) for b in blocks) == 16
+
+
+def test_documents_stay_whole(docs, texts):
+    """In blocks that hold a whole source, every document stands as it was, in the order of ``doc_ids``."""
+    blocks = mixing.mixed_blocks(docs, block_words=100_000).collect()
+    assert blocks
+    for b in blocks:
+        *pieces, rest = b.text.split(mixing.DOCUMENT_END)
+        assert rest == "" and pieces == [texts[i] for i in b.doc_ids]
+    cut = mixing.mixed_blocks(docs, block_words=16).collect()
+    assert all(b.doc_ids and count(b.text.split(mixing.DOCUMENT_END)[0]) <= count(texts[b.doc_ids[0]]) for b in cut)
+    assert all(piece in texts[i] for b in cut for i, piece in zip(b.doc_ids, b.text.split(mixing.DOCUMENT_END)))
 
 
 def test_odd_tables(docs, no_docs):
