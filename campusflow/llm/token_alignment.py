@@ -17,14 +17,14 @@ import hashlib
 import heapq
 import os
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import groupby, islice
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -35,17 +35,17 @@ from tokenizers import Tokenizer
 from campusflow.llm.common import read
 from campusflow.session import written_table
 
-PARTS = 256
-RUN_UNITS = 1 << 20  # pieces of text after which a run ends with its document
-KEPT_UNITS = 100_000  # pieces of text whose tokens a worker remembers from run to run
+PARTS = 128
+RUN_LINKS = 1 << 22  # links after which a run ends with its document
+BATCH_CHARS = 1 << 20  # texts are aligned together up to this length
 FAN_IN = 64  # runs that are merged at once
 
-# Neither tokenizer joins a character with a single blank after it, so a text may be cut there.
-UNIT = re.compile(r" \S*(?:(?:[^\S ]|(?<=\s) | (?!\S))\S*)*")
+# How the first tokenizer cuts a text before it joins bytes; very long stretches are left to its own library.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG = re.compile(r"\s{2000}|\S{20000}")
 
-DOCUMENT = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, "
-            "run bigint, place bigint")
-RUNS = DOCUMENT + ", part int, pairs binary, records binary"
+RUNS = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, "
+        "run bigint, place bigint, part int, pairs binary, records binary")
 
 
 def packed(*columns: np.ndarray) -> bytes:
@@ -70,55 +70,81 @@ def byte_of_character() -> dict[str, int]:
 
 
 class Aligner:
-    """Encodes pieces of text by both tokenizers and remembers how their tokens are linked."""
+    """Encodes texts by both tokenizers and links their tokens."""
 
     def __init__(self, first: str, second: str):
-        self.a = Tokenizer.from_file(first)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_file=second)
+        self.whole = Tokenizer.from_file(first)
+        self.whole.encode_special_tokens = True
         of = byte_of_character()
-        self.bytes_a = {i: bytes(of[c] for c in t) for t, i in self.a.get_vocab(with_added_tokens=False).items()
-                        if all(c in of for c in t)}
+        added = {t.content for t in self.whole.get_added_tokens_decoder().values()}
+        ranks = {bytes(of[c] for c in t): i for t, i in self.whole.get_vocab().items() if t not in added}
+        self.a = tiktoken.Encoding("first", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=second)
+        bytes_a = dict.fromkeys(range(max(ranks.values()) + 1), b"") | {i: t for t, i in ranks.items()}
         pieces = map(self.b.id_to_piece, range(self.b.vocab_size()))
-        self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in enumerate(pieces)]
-        self.forget()
-
-    def forget(self) -> None:
-        self.index: dict[str, int] = {}
-        self.groups: list[bytes] = []
-        self.sizes: list[tuple[int, int, int, int, bool]] = []  # tokens of both, groups, links, whether bytes agree
-        self.links: list[Counter[int]] = []
-
-    def learn(self, units: Iterable[str]) -> None:
-        new = list(set(units).difference(self.index))
-        # The second tokenizer puts the blank with which a unit begins before the text itself.
-        for unit, a, b in zip(new, self.a.encode_batch(new, add_special_tokens=False), self.b.encode([u[1:] for u in new], num_threads=1)):
-            self.index[unit] = len(self.index)
-            self.add(unit.encode(), a.ids, b)
-
-    def add(self, data: bytes, a: list[int], b: list[int]) -> None:
-        ends_a, ends_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        groups, links, n_links = [], Counter(), 0
-        agree = b"".join(ends_a) == data == b"".join(ends_b)
-        i = j = from_i = from_j = at_a = at_b = 0
-        while agree and (i < len(a) or j < len(b)):
-            if at_a <= at_b:
-                at_a, i = at_a + len(ends_a[i]), i + 1
-            else:
-                at_b, j = at_b + len(ends_b[j]), j + 1
-            if at_a == at_b:
-                of_a, of_b = a[from_i:i], b[from_j:j]
-                groups.append(",".join(map(str, of_a)) + "|" + ",".join(map(str, of_b)))
-                n_links += len(of_a) * len(of_b)
-                others = Counter(of_b).items()
-                for x, n in Counter(of_a).items():
-                    for y, m in others:
-                        links[x << 32 | y] += n * m
-                from_i, from_j = i, j
-        self.groups.append(";".join(groups).encode())
-        self.sizes.append((len(a), len(b), len(groups), n_links, agree))
-        self.links.append(links)
+        self.bytes = [*bytes_a.values()], [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
+                                           for i, p in enumerate(pieces)]
+        self.lengths = [np.array([*map(len, x)]) for x in self.bytes]
+        # Each id as it stands within its side of a group, and at its end.
+        self.names = [b"%d%s" % (i, end) for size, last in zip(map(len, self.bytes), (b"|", b";"))
+                      for i in range(size) for end in (b",", last)]
+
+    def encode(self, text: str) -> tuple[list[int], list[int]]:
+        """The ids of a blank and the text by either tokenizer; none if one does not give the same bytes back."""
+        spaced = " " + text
+        a = self.whole.encode(spaced, add_special_tokens=False).ids if LONG.search(text) else self.a.encode_ordinary(spaced)
+        b = self.b.encode(text)
+        data = spaced.encode()
+        same = all(b"".join(map(of.__getitem__, ids)) == data for of, ids in zip(self.bytes, (a, b)))
+        return (a, b) if text and same else ([], [])
+
+    def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens of both sides, groups and links of each text; digests of its groups; and its distinct linked pairs.
+
+        The pairs come as the number of the text, the pair and how often it is linked, in order of the texts.
+        """
+        encoded = [self.encode(t) for t in texts]
+        sizes = np.array([(len(a), len(b)) for a, b in encoded], np.int64).reshape(-1, 2).T
+        ids = [np.concatenate([np.array(pair[side], np.int64) for pair in [*encoded, ([], [])]]) for side in (0, 1)]
+        ends = [np.cumsum(lengths[i]) for lengths, i in zip(self.lengths, ids)]
+        last = [np.isin(x, y, assume_unique=True) for x, y in (ends, ends[::-1])]
+        group = [np.cumsum(x) - x for x in last]
+        of_group = np.stack([np.bincount(g, minlength=last[0].sum()) for g in group])
+        doc = np.repeat(np.arange(len(texts)), sizes[0])
+        doc_of_group = doc[last[0]]
+        links = of_group[0] * of_group[1]
+        totals = np.zeros((4, len(texts)), np.int64)
+        totals[:2] = sizes
+        totals[2] = np.bincount(doc_of_group, minlength=len(texts))
+        np.add.at(totals[3], doc_of_group, links)
+
+        # A group's tokens of the first side, then those of the second, by their names.
+        before = np.cumsum(of_group, axis=1) - of_group
+        names = np.empty(sizes.sum(), np.int64)
+        names[np.arange(len(ids[0])) + before[1][group[0]]] = 2 * ids[0] + last[0]
+        names[np.arange(len(ids[1])) + (before[0] + of_group[0])[group[1]]] = 2 * (len(self.bytes[0]) + ids[1]) + last[1]
+        cuts = np.cumsum([0, *sizes.sum(axis=0)])
+        named = list(map(self.names.__getitem__, names.tolist()))
+        digests = [hashlib.sha256(b"".join(named[lo:hi])[:-1]).hexdigest() if hi > lo else "" for lo, hi in zip(cuts, cuts[1:])]
+
+        # A group of very many links has few distinct ids, so each side's ids are counted before they are paired.
+        sides = [distinct(g, i) if links.max(initial=0) > 1000 else (g, i, np.ones(len(i), np.int64)) for g, i in zip(group, ids)]
+        (group_a, a, times_a), (group_b, b, times_b) = sides
+        each = np.bincount(group_b, minlength=len(links))
+        start, each = (np.cumsum(each) - each)[group_a], each[group_a]
+        at_a = np.repeat(np.arange(len(a)), each)
+        at_b = np.repeat(start - (np.cumsum(each) - each), each) + np.arange(each.sum())
+        pair = (a % PARTS << 56 | a << 32)[at_a] | b[at_b]
+        return totals, digests, *distinct(doc_of_group[group_a][at_a], pair, times_a[at_a] * times_b[at_b])
+
+
+def distinct(group: np.ndarray, value: np.ndarray, times: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Each value once in its group, in order of both, and how often it is there; ``group`` is in order."""
+    order = np.lexsort((value, group))
+    group, value = group[order], value[order]
+    first = np.flatnonzero((np.diff(group, prepend=-1) != 0) | (np.diff(value, prepend=-1) != 0))
+    times = np.ones(len(value), np.int64) if times is None else times[order]
+    return group[first], value[first], np.add.reduceat(times, first) if len(first) else times
 
 
 @lru_cache(maxsize=1)
@@ -126,87 +152,31 @@ def _aligner(first: str, second: str) -> Aligner:
     return Aligner(first, second)
 
 
-class Run:
-    """Documents of one run, each with the numbers of its units."""
-
-    def __init__(self, aligner: Aligner, number: int):
-        self.aligner, self.number = aligner, number
-        self.ids: list[int | None] = []
-        self.digests: list[str] = []
-        self.units: list[np.ndarray] = []
-        self.doc: list[np.ndarray] = []
-        self.size = 0
-
-    def add(self, doc_id: int | None, text: str) -> None:
-        found, digest, place = UNIT.finditer(" " + text) if text else iter(()), hashlib.sha256(), len(self.ids)
-        between = b""
-        while units := [m[0] for m in islice(found, 1 << 16)]:
-            self.aligner.learn(units)
-            numbers = list(map(self.aligner.index.__getitem__, units))
-            digest.update(between + b";".join(map(self.aligner.groups.__getitem__, numbers)))
-            between = b";"
-            self.units.append(np.array(numbers, np.int64))
-            self.doc.append(np.full(len(numbers), place, np.int64))
-            self.size += len(numbers)
-        self.ids.append(doc_id)
-        self.digests.append(digest.hexdigest() if text else "")
-
-    def rows(self) -> Iterator[pa.RecordBatch]:
-        """A row for each document, then one for each part with its pairs and their records."""
-        n = len(self.ids)
-        none = np.zeros(0, np.int64)
-        doc, unit = np.concatenate([none, *self.doc]), np.concatenate([none, *self.units])
-        # Each unit once for a document, with its repeats.
-        key, repeats = np.unique(doc * len(self.aligner.index) + unit, return_counts=True)
-        doc, unit = np.divmod(key, max(1, len(self.aligner.index)))
-        sizes = np.array(self.aligner.sizes, np.int64).reshape(-1, 5)
-        differ = np.zeros(n, bool)
-        differ[doc[sizes[unit, 4] == 0]] = True
-        keep = ~differ[doc]
-        doc, unit, repeats = doc[keep], unit[keep], repeats[keep]
-        totals = np.zeros((4, n), np.int64)
-        for k in range(4):
-            np.add.at(totals[k], doc, sizes[unit, k] * repeats)
-        yield self.batch(doc_id=pa.array(self.ids, pa.int64()), place=np.arange(n), run=np.full(n, self.number),
-                         groups_sha256=["" if d else x for d, x in zip(differ, self.digests)],
-                         **dict(zip(("n_a", "n_b", "n_groups", "n_links"), totals)))
-        used, unit = np.unique(unit, return_inverse=True)
-        links = [self.aligner.links[u] for u in used.tolist()]
-        lengths = np.array([len(x) for x in links], np.int64)
-        codes = np.fromiter((c for x in links for c in x), np.int64, lengths.sum())
-        times = np.fromiter((t for x in links for t in x.values()), np.int64, lengths.sum())
-        # In order of part and pair, so that equal pairs and then a part's pairs are neighbours.
-        order = (codes >> 32) % PARTS
-        pairs = np.unique(np.stack([order, codes], axis=1), axis=0) if len(codes) else np.zeros((0, 2), np.int64)
-        rank = np.empty(len(codes), np.int64)
-        by_code = np.argsort(pairs[:, 1])
-        rank[:] = by_code[np.searchsorted(pairs[by_code, 1], codes)]
-        starts, each = np.cumsum(lengths) - lengths, lengths[unit]
-        at = np.repeat(starts[unit] - (np.cumsum(each) - each), each) + np.arange(each.sum())
-        key = rank[at] * n + np.repeat(doc, each)
-        weight = times[at] * np.repeat(repeats, each)
-        order = np.argsort(key, kind="stable")
-        key, weight = key[order], weight[order]
-        first = np.flatnonzero(np.diff(key, prepend=-1))
-        weight = np.add.reduceat(weight, first) if len(first) else weight
-        pair, doc = np.divmod(key[first], max(1, n))
-        holders = np.bincount(pair, minlength=len(pairs))
-        ends = np.concatenate([[0], np.cumsum(holders)])
-        parts, begin = np.unique(pairs[:, 0], return_index=True)
-        out: dict[str, list] = {"part": parts.tolist(), "pairs": [], "records": []}
-        for lo, hi in zip(begin, [*begin[1:], len(pairs)]):
-            out["pairs"].append(packed(pairs[lo:hi, 1], holders[lo:hi]))
-            out["records"].append(packed(doc[ends[lo]:ends[hi]], weight[ends[lo]:ends[hi]]))
-        yield self.batch(run=np.full(len(parts), self.number), place=np.full(len(parts), n), **out)
-
-    @staticmethod
-    def batch(**columns) -> pa.RecordBatch:
-        size = len(columns["run"])
-        kinds = {"groups_sha256": pa.string(), "part": pa.int32(), "pairs": pa.binary(), "records": pa.binary()}
-        names = [c.split()[0] for c in RUNS.split(", ")]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(columns[c], kinds.get(c, pa.int64())) if c in columns else pa.nulls(size, kinds.get(c, pa.int64()))
-             for c in names], names=names)
+def document_rows(run: int, place: int, ids: list[int | None], totals: np.ndarray, digests: list[str]) -> pa.RecordBatch:
+    return _batch(doc_id=ids, run=np.full(len(ids), run), place=place + np.arange(len(ids)), groups_sha256=digests,
+                  **dict(zip(("n_a", "n_b", "n_groups", "n_links"), totals)))
+
+
+def run_rows(run: int, size: int, doc: np.ndarray, pair: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+    """A row for each part of a run: its pairs with their numbers of documents, and those documents in the same order."""
+    order = np.argsort(pair, kind="stable")
+    doc, pair, times = doc[order], pair[order], times[order]
+    first = np.flatnonzero(np.diff(pair, prepend=-1))
+    pairs, holders = pair[first], np.diff([*first, len(pair)])
+    parts, begin = np.unique(pairs >> 56, return_index=True)
+    bounds, ends = [*begin, len(pairs)], [*first, len(pair)]
+    return _batch(run=np.full(len(parts), run), place=np.full(len(parts), size), part=parts,
+                  pairs=[packed(pairs[lo:hi], holders[lo:hi]) for lo, hi in zip(bounds, bounds[1:])],
+                  records=[packed(doc[ends[lo]:ends[hi]], times[ends[lo]:ends[hi]]) for lo, hi in zip(bounds, bounds[1:])])
+
+
+def _batch(**columns) -> pa.RecordBatch:
+    """Columns of ``RUNS``; those that are not given are null."""
+    kinds = {"string": pa.string(), "int": pa.int32(), "binary": pa.binary(), "bigint": pa.int64()}
+    fields = [f.split() for f in RUNS.split(", ")]
+    size = len(columns["run"])
+    return pa.RecordBatch.from_arrays([pa.array(columns[name], kinds[kind]) if name in columns else pa.nulls(size, kinds[kind])
+                                       for name, kind in fields], names=[name for name, _ in fields])
 
 
 def aligned_runs(docs: DataFrame, first: str, second: str) -> DataFrame:
@@ -216,23 +186,31 @@ def aligned_runs(docs: DataFrame, first: str, second: str) -> DataFrame:
     ``first`` and ``second`` are paths that every executor can open.
     """
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(first, second)
-        number = TaskContext.get().partitionId() << 32
-        run = Run(aligner, number)
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
+        ids, found, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                run.add(doc_id, text.as_py() or "")
-                if run.size >= RUN_UNITS:
-                    yield from run.rows()
-                    if len(aligner.index) > KEPT_UNITS:
-                        aligner.forget()
-                    number += 1
-                    run = Run(aligner, number)
-        if run.ids:
-            yield from run.rows()
-        if len(aligner.index) > KEPT_UNITS:
-            aligner.forget()
+                ids.append(doc_id)
+                found.append(text.as_py() or "")
+                size += len(found[-1])
+                if size >= BATCH_CHARS:
+                    yield ids, found
+                    ids, found, size = [], [], 0
+        yield ids, found
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = _aligner(first, second)
+        run, place, held = TaskContext.get().partitionId() << 32, 0, []
+        for ids, some in texts(batches):
+            totals, digests, doc, pair, times = aligner.align(some)
+            yield document_rows(run, place, ids, totals, digests)
+            held.append((doc + place, pair, times))
+            place += len(ids)
+            if sum(len(h[0]) for h in held) >= RUN_LINKS:
+                yield run_rows(run, place, *map(np.concatenate, zip(*held)))
+                run, place, held = run + 1, 0, []
+        if held:
+            yield run_rows(run, place, *map(np.concatenate, zip(*held)))
 
     return written_table(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(align, RUNS), "token-runs")
 
@@ -273,7 +251,7 @@ def linked_pairs(runs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in groupby(_rows(batches), itemgetter(0)):
             codes, counts, best = counted(r[1] for r in rows)
-            yield pa.RecordBatch.from_arrays([pa.array(codes >> 32), pa.array(codes & 0xFFFFFFFF), pa.array(counts),
+            yield pa.RecordBatch.from_arrays([pa.array(codes >> 32 & 0xFFFFFF), pa.array(codes & 0xFFFFFFFF), pa.array(counts),
                                               pa.array(best)], names=["a", "b", "documents", "best"])
 
     parts = runs.where("part is not null").select("part", "pairs")

@@ -49,14 +49,14 @@ def by_hand(texts):
 
 
 ODD = [" ", "  two  blanks ", "line\nnext \n line\n", "<s> <|endoftext|> </s>", "a▁b", " x 　 y", "漢字 かな 𝒳",
-       "tab\t and \x1c sign", "a\x85 b", " " * 3000 + "x", "ab" * 5000]
+       "tab\t and \x1c sign", "a\x85 b", " " * 3000 + "x", "ab" * 15_000, "\u3042\u8a9e" * 50]
 
 
-@pytest.mark.parametrize("units, fan_in", [(1 << 20, 64), (40, 3)])
-def test_equals_whole_texts(spark, texts, monkeypatch, units, fan_in):
-    """Small runs and merges of few runs give the same as one run."""
-    monkeypatch.setattr(alignment, "RUN_UNITS", units)
-    monkeypatch.setattr(alignment, "FAN_IN", fan_in)
+@pytest.mark.parametrize("links, chars", [(1 << 22, 1 << 20), (40, 100)])
+def test_equals_plain_counts(spark, texts, monkeypatch, links, chars):
+    """Many small runs give the same as one run."""
+    monkeypatch.setattr(alignment, "RUN_LINKS", links)
+    monkeypatch.setattr(alignment, "BATCH_CHARS", chars)
     texts = texts[:60] + texts[-11:-1] + ODD
     wanted, counts, highest = by_hand(texts)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
