@@ -65,11 +65,11 @@ def likeness(a: str, b: str) -> Column:
 
 
 def _tables(prints: DataFrame) -> DataFrame:
-    """Each fingerprint once for each choice of ``SHARED`` blocks, with the choice as a bit mask and the blocks' bits."""
+    """Each fingerprint once for each choice of ``SHARED`` blocks: the choice as a bit mask above the blocks' bits."""
     block = lambda k: F.shiftrightunsigned("high" if k < 4 else "low", 16 * (k % 4)).bitwiseAND(F.lit(0xFFFF))
-    entries = [F.struct(F.lit(1 << i | 1 << j).alias("table"), F.shiftleft(block(i), 16).bitwiseOR(block(j)).alias("bits"))
+    entries = [F.lit((1 << i | 1 << j) << 32).bitwiseOR(F.shiftleft(block(i), 16)).bitwiseOR(block(j))
                for i, j in combinations(range(BLOCKS), SHARED)]
-    return prints.select("*", F.inline(F.array(*entries)))
+    return prints.select("*", F.explode(F.array(*entries)).alias("entry"))
 
 
 def close_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -86,8 +86,8 @@ def close_fingerprints(queries: DataFrame, prints: DataFrame, radius: int = RADI
     shared = reduce(Column.bitwiseOR, map(equal, range(BLOCKS)))
     lowest = lambda mask: mask.bitwiseAND(-mask)
     first_two = lowest(shared).bitwiseOR(lowest(shared.bitwiseXOR(lowest(shared))))
-    return q.join(p, (F.col("q.table") == F.col("p.table")) & (F.col("q.bits") == F.col("p.bits"))
-                  & (different_bits("q", "p") <= radius) & (first_two == F.col("q.table")))
+    return q.join(p, (F.col("q.entry") == F.col("p.entry")) & (different_bits("q", "p") <= radius)
+                  & (first_two == F.shiftright("q.entry", 32)))
 
 
 def close_documents(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
@@ -140,20 +140,21 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
     """
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint"),
                            F.coalesce("text", F.lit("")).alias("text"))
+    version = lambda digest, text: F.struct(digest.alias("digest"), text.alias("text"))
     edited = (with_next(numbered).withColumn("edited", half_replaced(F.col("text"), F.col("next_text")))
-              .select("row", "doc_id", "next_row", F.length("text").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                      F.inline(F.array(F.struct(F.lit(False).alias("changed"), F.col("text").alias("text")),
-                                       F.struct(F.lit(True).alias("changed"), F.col("edited").alias("text"))))))
-    prints = written_table(fingerprints(edited, ["row", "doc_id", "next_row", "n_chars", "edited_sha256", "changed"]), "fingerprints")
-    own = prints.where("not changed")
+              .select("row", "doc_id", "next_row", F.length("text").alias("n_chars"), F.inline(F.array(
+                  version(F.lit(None).cast("binary"), F.col("text")),
+                  version(F.unhex(F.sha2("edited", 256)), F.col("edited"))))))
+    prints = written_table(fingerprints(edited, ["row", "doc_id", "next_row", "n_chars", "digest"]), "fingerprints")
+    own = prints.where("digest is null")
     queries = own.where("doc_id % 20 = 0")
     close = close_documents(own, queries)
     text = lambda alias: F.lower(F.concat(*[F.lpad(F.hex(f"{alias}.{half}"), 16, "0") for half in ("high", "low")]))
-    return (own.alias("a").join(prints.where("changed").alias("e"), F.col("a.row") == F.col("e.row"))
+    return (own.alias("a").join(prints.where("digest is not null").alias("e"), F.col("a.row") == F.col("e.row"))
             .join(own.select("row", "high", "low").alias("n"), F.col("a.next_row") == F.col("n.row"))
             .join(close.alias("c"), (F.col("a.high") == F.col("c.high")) & (F.col("a.low") == F.col("c.low"))
                   & (F.col("a.doc_id") % 20 == 0), "left")
-            .select("a.doc_id", F.col("a.n_chars").cast("long").alias("n_chars"), "a.edited_sha256", text("a").alias("fingerprint"),
+            .select("a.doc_id", F.col("a.n_chars").cast("long").alias("n_chars"), F.lower(F.hex("e.digest")).alias("edited_sha256"), text("a").alias("fingerprint"),
                     text("e").alias("edited_fingerprint"), likeness("a", "e").alias("near_edited"),
                     likeness("a", "n").alias("near_next"), "c.n_close"))
 
