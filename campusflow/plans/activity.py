@@ -8,6 +8,7 @@ course by joining on courseid, never across the whole site.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.errors import AnalysisException
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from campusflow.operators.ordered import top_k
 from campusflow.plans.grades import NOW, active_enrolment
-from campusflow.session import cut_lineage, new_work_dir
+from campusflow.session import new_work_dir
 from campusflow.sources.tables import load
 
 ACTIVITY_LEVEL = 70
@@ -138,46 +139,66 @@ class RollupRun:
     last_day: str | None
 
 
-def run_activity_rollup(daily: DataFrame, out_dir: str, since_day: str | None = None,
-                        max_days: int = 31) -> RollupRun:
-    """One incremental run over (courseid, day, userid) pre-aggregates of the log.
+_USER_DAYS = "courseid bigint, userid bigint, reads bigint, writes bigint, day date"
+_DAY_ROWS = "day date, log_rows bigint"
 
-    Covers the days after ``since_day`` (at most ``max_days`` of them). Day totals are
-    written first; the weeks and months that those days touch are then recomputed in
-    full from the per-user days (distinct users do not add up) and written; only after
-    all three succeed is the last processed day recorded for the next run. Each level is
-    a table partitioned by period_start, overwritten per touched period.
-    """
-    spark = daily.sparkSession
-    days = daily.select("day").distinct()
-    if since_day is not None:
-        days = days.where(F.col("day") > F.lit(since_day).cast("date"))
-    window = days.orderBy("day").limit(max_days)
-    bounds = window.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).collect()[0]
-    if bounds.lo is None:
-        return RollupRun(out_dir, since_day)
-    lo, hi = bounds.lo, bounds.hi
-    for level in ("day", "week", "month"):
-        first = spark.range(1).select(_period_start(level, F.lit(lo)).alias("p")).collect()[0].p
-        touched = daily.where((F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(hi)))
-        (rollup_level(touched, level).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("period_start").parquet(f"{out_dir}/{level}"))
-    spark.createDataFrame([(str(hi),)], "last_day string").write.mode("overwrite").json(f"{out_dir}/_state")
-    return RollupRun(out_dir, str(hi))
 
+def log_rows_by_day(log: DataFrame) -> dict[date, int]:
+    """How many rows the log holds for each UTC day, from one column of it."""
+    return {r.day: r.n for r in log.groupBy(utc_day(F.col("timecreated")).alias("day")).agg(F.count("*").alias("n")).collect()}
 
-def read_rollup_state(spark: SparkSession, out_dir: str) -> str | None:
+
+def rolled_up_days(spark: SparkSession, out_dir: str) -> dict[date, int]:
+    """The days that earlier runs have finished, with the number of log rows that each had then."""
     try:
-        rows = spark.read.schema("last_day string").json(f"{out_dir}/_state").collect()
+        return {r.day: r.log_rows for r in spark.read.schema(_DAY_ROWS).json(f"{out_dir}/_state").collect()}
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    return rows[0].last_day if rows else None
+        return {}
+
+
+def run_activity_rollup(log: DataFrame, out_dir: str, since_day: str | None = None, max_days: int = 31,
+                        found: dict[date, int] | None = None) -> RollupRun:
+    """Bring the totals up to date for the first ``max_days`` days (after ``since_day``) that have new log rows.
+
+    A day is due when its number of log rows differs from that of its last run, so rows that arrive late count
+    however old they are. Only the due days are read from the log. Their users are kept with their reads and
+    writes, and weeks and months are recomputed from these, as distinct users do not add up. Days are written
+    before weeks and weeks before months; only then are the days recorded, and a failed run starts with them again.
+    ``found`` may hold the result of ``log_rows_by_day``, which is read otherwise.
+    """
+    spark = log.sparkSession
+    done, found = rolled_up_days(spark, out_dir), found or log_rows_by_day(log)
+    due = sorted(d for d, n in found.items() if done.get(d) != n and (since_day is None or str(d) > since_day))[:max_days]
+    if due:
+        second = lambda day: (day - date(1970, 1, 1)).days * 86_400
+        rows = log.where(F.col("timecreated").between(second(due[0]), second(due[-1]) + 86_399) & utc_day(F.col("timecreated")).isin(due))
+
+        def write(table: DataFrame, name: str, period: str) -> None:
+            (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(period).parquet(f"{out_dir}/{name}"))
+
+        write(daily_user_activity(rows), "users", "day")
+        users = spark.read.schema(_USER_DAYS).parquet(f"{out_dir}/users")
+        for level in ("day", "week", "month"):
+            starts = [r.p for r in spark.createDataFrame([(d,) for d in due], "day date")
+                      .select(_period_start(level, F.col("day")).alias("p")).distinct().collect()]
+            write(rollup_level(users.where(_period_start(level, F.col("day")).isin(starts)), level), level, "period_start")
+        done |= {d: found[d] for d in due}
+        spark.createDataFrame(list(done.items()), _DAY_ROWS).coalesce(1).write.mode("overwrite").json(f"{out_dir}/_state")
+    return RollupRun(out_dir, str(max(done)) if done else None)
+
+
+def read_rollup_state(spark: SparkSession, out_dir: str) -> str | None:
+    """The last day that has totals."""
+    done = rolled_up_days(spark, out_dir)
+    return str(max(done)) if done else None
 
 
 def read_rollups(spark: SparkSession, out_dir: str) -> DataFrame:
     schema = "courseid bigint, period_type string, reads bigint, writes bigint, users bigint, period_start date"
+    if not rolled_up_days(spark, out_dir):
+        return spark.createDataFrame([], schema).select("courseid", "period_type", "period_start", "reads", "writes", "users")
     parts = [spark.read.schema(schema).parquet(f"{out_dir}/{lvl}") for lvl in ("day", "week", "month")]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.select("courseid", "period_type", "period_start", "reads", "writes", "users")
@@ -187,20 +208,16 @@ def activity_rollup(spark: SparkSession, base_dir: str, since: str | None = None
                     out_dir: str | None = None) -> DataFrame:
     """Daily, weekly (Monday) and monthly reads, writes and distinct users per course.
 
-    Runs incremental steps of ``max_days`` days until the log is caught up, resuming
-    from the recorded last day when ``out_dir`` already holds earlier runs.
+    Runs in steps of ``max_days`` days until all days with new log rows are done. Give the
+    ``out_dir`` of earlier runs to add what has arrived since, late rows included.
     """
     log = log_table(spark, base_dir, ["id", "courseid", "userid", "crud", "timecreated"])
     target = out_dir or new_work_dir(spark, "activity-rollup")
-    last = since or read_rollup_state(spark, target)
-    # The per-user day table is far smaller than the log; it is materialised once in
-    # the shared checkpoint folder so every incremental step reads it, not the log.
-    daily = cut_lineage(daily_user_activity(log))
-    while True:
-        run = run_activity_rollup(daily, target, last, max_days)
-        if run.last_day == last:
-            break
-        last = run.last_day
+    found = log_rows_by_day(log)
+    before = None
+    while before != (done := rolled_up_days(spark, target)):
+        before = done
+        run_activity_rollup(log, target, since, max_days, found)
     return read_rollups(spark, target)
 
 

@@ -1,43 +1,34 @@
-"""Course completion and activity availability per enrolled student.
-
-Both are dense outputs (student x activity), so they are expanded inside a course by
-joining enrolments to the course's activities on courseid, never across the whole site.
-
-Definitions (the platform's own criteria code is not available, so these are ours):
-
-* An activity with completion tracking (``completion`` 1 or 2) is a criterion of its course.
-  Tracking 1 is met by a view of the activity; tracking 2 also needs, for a graded
-  activity with a pass grade, a current grade at or above it. The criterion's time is the
-  first view (or the grade's time, if later).
-* A course is complete under ``ALL`` when every criterion is met (at the last one's time),
-  under ``ANY`` when one is (at the first one's time). Percent done = 100 * met / criteria.
-* An activity is available at ``now`` when timeopen <= now (0: no start) and now < cutoffdate
-  (0: no end), and, where the course section has an earlier graded activity with a pass
-  grade, the student's current grade on that activity is at least the pass grade.
-  ``combine`` picks whether both conditions (ALL) or either (ANY) must hold.
+"""Course completion and activity availability per enrolled student, by the rules of ``course_rules``.
+
+Both results have a row for each student and course or activity, so they are expanded inside a course by
+joining students with the course's rules on courseid, never across the whole site.
+
+Completion criteria of a course:
+
+* ``activity``: the student has viewed the activity and, where its tracking (``completion`` 2) asks for a pass
+  grade, has a current grade of at least that. It is met at the later of the two.
+* ``date``: ``timepoint`` has passed.
+* ``course``: the student has completed the course ``prerequisite``.
+
+Access conditions of an activity: ``date_from`` and ``date_until`` (``timepoint``), ``grade`` (a current grade for
+``itemid`` of at least ``minpercent`` and under ``maxpercent``; any grade where both are null), ``group`` (a
+member of ``groupid``, or of any group of the course where that is null) and ``grouping`` (a member of a group in
+it). A condition that names something missing is not met; ``negated`` turns the outcome of any condition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.plans.grades import current_grades
+from campusflow.session import new_work_dir, written_table
 from campusflow.sources.tables import load
 
 NOW = 1769904000
 ACTIVITY_LEVEL = 70
 
 
-def _combine(a: Column, b: Column, mode: str) -> Column:
-    mode = mode.upper()
-    if mode == "ALL":
-        return a & b
-    if mode == "ANY":
-        return a | b
-    raise ValueError(f"unknown mode {mode!r}")
-
-
 def student_enrolments(enrolments: DataFrame) -> DataFrame:
     return enrolments.where(F.col("role") == "student").select("courseid", "userid").distinct()
 
@@ -48,77 +39,146 @@ def first_views(log: DataFrame) -> DataFrame:
             .agg(F.min("timecreated").alias("viewed_at")))
 
 
-def criteria_status(modules: DataFrame, enrolments: DataFrame, log: DataFrame, history: DataFrame) -> DataFrame:
-    """(courseid, userid, cmid, met, met_at) for every tracked activity of every student's course."""
-    criteria = modules.where(F.col("completion") > 0).select("cmid", "courseid", "completion", "gradepass")
+def own_criteria(students: DataFrame, rules: DataFrame, modules: DataFrame, log: DataFrame, history: DataFrame,
+                 now: int = NOW) -> DataFrame:
+    """(courseid, userid, ruleid, met_at) for each activity and date criterion; ``met_at`` is null until it is met."""
+    tracked = modules.select("cmid", "completion", "gradepass")
     grades = current_grades(history).select(F.col("itemid").alias("cmid"), "userid", "finalgrade",
                                             F.col("timemodified").alias("graded_at"))
-    rows = (student_enrolments(enrolments).join(criteria, "courseid")
-            .join(first_views(log), ["userid", "cmid"], "left")
-            .join(grades, ["userid", "cmid"], "left"))
-    needs_grade = (F.col("completion") == 2) & F.col("gradepass").isNotNull()
-    passed = F.coalesce(F.col("finalgrade") >= F.col("gradepass"), F.lit(False))
-    met = F.col("viewed_at").isNotNull() & (~needs_grade | passed)
-    met_at = F.when(met, F.when(needs_grade, F.greatest("viewed_at", "graded_at")).otherwise(F.col("viewed_at")))
-    return rows.select("courseid", "userid", "cmid", met.alias("met"), met_at.alias("met_at"))
-
-
-def course_completion_of(modules: DataFrame, enrolments: DataFrame, log: DataFrame, history: DataFrame,
-                         mode: str = "ALL") -> DataFrame:
-    status = criteria_status(modules, enrolments, log, history)
-    per_user = status.groupBy("courseid", "userid").agg(
-        F.count("*").alias("criteria"), F.count_if("met").alias("met"),
-        F.max("met_at").alias("last_met"), F.min("met_at").alias("first_met"))
+    activities = (students.join(rules.where("kind = 'activity'").select("courseid", "ruleid", "cmid"), "courseid")
+                  .join(tracked, "cmid", "left").join(first_views(log), ["userid", "cmid"], "left")
+                  .join(grades, ["userid", "cmid"], "left"))
+    needs_grade = F.coalesce((F.col("completion") == 2) & F.col("gradepass").isNotNull(), F.lit(False))
+    met_at = (F.when(~needs_grade, F.col("viewed_at"))
+              .when(F.col("viewed_at").isNotNull() & (F.col("finalgrade") >= F.col("gradepass")), F.greatest("viewed_at", "graded_at")))
+    dates = students.join(rules.where("kind = 'date'"), "courseid")
+    return (activities.select("courseid", "userid", "ruleid", met_at.alias("met_at"))
+            .unionByName(dates.select("courseid", "userid", "ruleid",
+                                      F.when(F.col("timepoint") <= now, F.col("timepoint")).alias("met_at"))))
+
+
+def _completed_at(mode: str) -> Column:
+    """When a course is complete, from the numbers and times of its own criteria and its prerequisites."""
+    met = F.col("own_met") + F.coalesce("courses_met", F.lit(0))
     if mode.upper() == "ALL":
-        complete, at = F.col("met") == F.col("criteria"), F.col("last_met")
-    elif mode.upper() == "ANY":
-        complete, at = F.col("met") > 0, F.col("first_met")
-    else:
-        raise ValueError(f"unknown mode {mode!r}")
-    when = F.when(complete, at)
-    return per_user.select("courseid", "userid", "criteria", "met",
-                           F.round(F.col("met") * 100.0 / F.col("criteria"), 2).alias("percent"),
-                           complete.alias("completed"), when.alias("timecompleted"))
-
-
-def course_completion(spark: SparkSession, base_dir: str, mode: str = "ALL") -> DataFrame:
-    """Per enrolled student: tracked activities, those met, percent done, completion and its time."""
-    return course_completion_of(
-        load(spark, base_dir, "course_modules", ["cmid", "courseid", "completion", "gradepass"]),
-        load(spark, base_dir, "enrolments", ["courseid", "userid", "role"]),
-        load(spark, base_dir, "logstore", ["contextlevel", "crud", "userid", "contextinstanceid", "timecreated"]),
-        load(spark, base_dir, "grade_history"), mode)
+        return F.when((met == F.col("criteria")) & (met > 0), F.greatest("own_last", "courses_last"))
+    if mode.upper() == "ANY":
+        return F.least("own_first", "courses_first")
+    raise ValueError(f"unknown mode {mode!r}")
+
 
+def _prerequisites_met(rows: DataFrame, needs: DataFrame, done: DataFrame) -> DataFrame:
+    """For (courseid, userid) of ``rows``: how many prerequisites the student has completed, and when."""
+    earned = done.select(F.col("courseid").alias("prerequisite"), "userid", "completed_at")
+    return (rows.select("courseid", "userid").join(needs, "courseid").join(earned, ["prerequisite", "userid"])
+            .groupBy("courseid", "userid").agg(F.count("*").alias("courses_met"), F.max("completed_at").alias("courses_last"),
+                                               F.min("completed_at").alias("courses_first")))
 
-def grade_prerequisites(modules: DataFrame) -> DataFrame:
-    """Each activity's prerequisite: the latest earlier graded activity with a pass grade in its section.
 
-    The window is per course section, a handful of activities.
+def course_completion_of(rules: DataFrame, modules: DataFrame, enrolments: DataFrame, log: DataFrame, history: DataFrame,
+                         mode: str = "ALL", now: int = NOW) -> DataFrame:
+    """Completion of each student's courses, prerequisites included.
+
+    A completed course can complete those that require it, so completions spread in rounds: each looks only at
+    the students' courses that require one completed in the round before. Courses that wait for each other
+    start no round and stay incomplete, unless with ``mode`` ANY another criterion completes one of them.
     """
-    w = Window.partitionBy("courseid", "section").orderBy("cmid")
-    gated = F.when(F.col("gradepass").isNotNull(), F.struct(F.col("cmid").alias("pre_cmid"),
-                                                            F.col("gradepass").alias("pre_pass")))
-    prior = F.last(gated, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    return modules.select("cmid", "courseid", prior.alias("pre")).select("cmid", "courseid", "pre.*")
-
-
-def availability_matrix_of(modules: DataFrame, enrolments: DataFrame, history: DataFrame, now: int = NOW,
-                           combine: str = "ALL") -> DataFrame:
-    acts = modules.where(F.col("visible")).select("cmid", "courseid", "section", "timeopen", "cutoffdate",
-                                                  "gradepass")
-    pre = grade_prerequisites(acts).drop("courseid")
-    grades = current_grades(history).select(F.col("itemid").alias("pre_cmid"), "userid", "finalgrade")
-    rows = (student_enrolments(enrolments).join(acts, "courseid").join(pre, "cmid", "left")
-            .join(grades, ["pre_cmid", "userid"], "left"))
-    date_ok = ((F.col("timeopen") == 0) | (F.col("timeopen") <= now)) & (
-        (F.col("cutoffdate") == 0) | (F.lit(now) < F.col("cutoffdate")))
-    grade_ok = F.col("pre_cmid").isNull() | F.coalesce(F.col("finalgrade") >= F.col("pre_pass"), F.lit(False))
-    return rows.select("courseid", "cmid", "userid", date_ok.alias("date_ok"), grade_ok.alias("grade_ok"),
-                       _combine(date_ok, grade_ok, combine).alias("available"))
-
-
-def availability_matrix(spark: SparkSession, base_dir: str, now: int = NOW, combine: str = "ALL") -> DataFrame:
-    """Per student and visible activity of their course: date and grade conditions and the verdict."""
-    return availability_matrix_of(load(spark, base_dir, "course_modules"),
+    spark = rules.sparkSession
+    rules = rules.where("purpose = 'completion'")
+    students = student_enrolments(enrolments)
+    own = own_criteria(students, rules, modules, log, history, now).groupBy("courseid", "userid").agg(
+        F.count("met_at").alias("own_met"), F.max("met_at").alias("own_last"), F.min("met_at").alias("own_first"))
+    needs = rules.where("kind = 'course'").select("courseid", "prerequisite")
+    state = written_table(
+        students.join(own, ["courseid", "userid"], "left")
+        .join(rules.groupBy("courseid").agg(F.count("*").alias("criteria")), "courseid", "left")
+        .withColumns({"own_met": F.coalesce("own_met", F.lit(0)), "criteria": F.coalesce("criteria", F.lit(0))}), "course-criteria")
+
+    folder, rounds = new_work_dir(spark, "completions"), 0
+    no_courses = {"courses_met": F.lit(0), "courses_last": F.lit(None).cast("long"), "courses_first": F.lit(None).cast("long")}
+    found = state.withColumns(no_courses)
+    while True:
+        new = found.select("courseid", "userid", _completed_at(mode).alias("completed_at")).where("completed_at is not null")
+        if rounds:  # what is known already is no news, unless it happened earlier
+            known = done.withColumnRenamed("completed_at", "known_at")
+            new = (new.join(known, ["courseid", "userid"], "left").where("known_at is null or completed_at < known_at")
+                   .drop("known_at"))
+        new.write.parquet(f"{folder}/round={rounds}")
+        done = spark.read.parquet(folder).groupBy("courseid", "userid").agg(F.min("completed_at").alias("completed_at"))
+        news = spark.read.parquet(f"{folder}/round={rounds}")
+        if news.isEmpty():
+            break
+        rounds += 1
+        waiting = (news.select(F.col("courseid").alias("prerequisite"), "userid").join(needs, "prerequisite")
+                   .select("courseid", "userid").distinct())
+        touched = state.join(waiting, ["courseid", "userid"])
+        found = touched.join(_prerequisites_met(touched, needs, done), ["courseid", "userid"], "left")
+
+    met = F.col("own_met") + F.coalesce("courses_met", F.lit(0))
+    return (state.join(_prerequisites_met(state, needs, done), ["courseid", "userid"], "left")
+            .join(done, ["courseid", "userid"], "left")
+            .select("courseid", "userid", "criteria", met.alias("met"),
+                    F.round(F.try_divide(met * 100.0, F.col("criteria")), 2).alias("percent"),
+                    F.col("completed_at").isNotNull().alias("completed"), F.col("completed_at").alias("timecompleted")))
+
+
+def course_completion(spark: SparkSession, base_dir: str, mode: str = "ALL", now: int = NOW) -> DataFrame:
+    """Per enrolled student and course: criteria, those met, percent done, completion and its time."""
+    return course_completion_of(
+        load(spark, base_dir, "course_rules"),
+        load(spark, base_dir, "course_modules", ["cmid", "completion", "gradepass"]),
+        load(spark, base_dir, "enrolments", ["courseid", "userid", "role"]),
+        load(spark, base_dir, "logstore", ["contextlevel", "crud", "userid", "contextinstanceid", "timecreated"]),
+        load(spark, base_dir, "grade_history"), mode, now)
+
+
+def condition_holders(rules: DataFrame, modules: DataFrame, history: DataFrame, members: DataFrame) -> DataFrame:
+    """(ruleid, userid): who has the grade or the membership that an access condition names, before negation."""
+    tops = modules.select(F.col("cmid").alias("itemid"), "grademax")
+    grades = (current_grades(history).where("finalgrade is not null").select("itemid", "userid", "finalgrade")
+              .join(tops, "itemid", "left"))
+    share, top = F.col("finalgrade") * 100, F.col("grademax")
+    enough = (F.col("minpercent").isNull() | (share >= F.col("minpercent") * top)) & (
+        F.col("maxpercent").isNull() | (share < F.col("maxpercent") * top))
+    graded = rules.where("kind = 'grade'").select("ruleid", "itemid", "minpercent", "maxpercent").join(grades, "itemid").where(enough)
+    members = members.where("userid is not null").select("courseid", "groupid", "groupings", "userid")
+    named = rules.where("kind = 'group' and groupid is not null").select("ruleid", "courseid", "groupid")
+    any_group = rules.where("kind = 'group' and groupid is null").select("ruleid", "courseid")
+    grouping = rules.where("kind = 'grouping'").select("ruleid", "courseid", "grouping")
+    of_grouping = members.select("courseid", "userid", F.explode("groupings").alias("grouping"))
+    rows = [graded, named.join(members, ["courseid", "groupid"]),
+            any_group.join(members.select("courseid", "userid").distinct(), "courseid"),
+            grouping.join(of_grouping, ["courseid", "grouping"])]
+    holders = rows[0].select("ruleid", "userid")
+    for more in rows[1:]:
+        holders = holders.unionByName(more.select("ruleid", "userid"))
+    return holders.distinct()
+
+
+def availability_matrix_of(rules: DataFrame, modules: DataFrame, enrolments: DataFrame, history: DataFrame,
+                           members: DataFrame, now: int = NOW) -> DataFrame:
+    """Per student and visible activity: its conditions, how many the student meets, which not, and the verdict."""
+    rules = rules.where("purpose = 'access'")
+    students = student_enrolments(enrolments)
+    activities = modules.where("visible").select("courseid", "cmid")
+    on_time = (F.when(F.col("kind") == "date_from", F.col("timepoint") <= now)
+               .when(F.col("kind") == "date_until", F.col("timepoint") > now))
+    conditions = (rules.join(activities.select("cmid"), "cmid", "left_semi")
+                  .select("courseid", "cmid", "ruleid", "negated", F.coalesce(on_time, F.lit(False)).alias("on_time")))
+    holders = condition_holders(rules, modules, history, members).withColumn("holds", F.lit(True))
+    met = (F.col("on_time") | F.coalesce("holds", F.lit(False))) != F.col("negated")
+    judged = (students.join(conditions, "courseid").join(holders, ["ruleid", "userid"], "left")
+              .groupBy("cmid", "userid").agg(F.count("*").alias("conditions"), F.count_if(met).alias("met"),
+                                             F.array_sort(F.collect_list(F.when(~met, F.col("ruleid")))).alias("unmet_rules")))
+    none = F.coalesce("conditions", F.lit(0))
+    return (students.join(activities, "courseid").join(judged, ["cmid", "userid"], "left")
+            .select("courseid", "cmid", "userid", none.alias("conditions"), F.coalesce("met", F.lit(0)).alias("met"),
+                    F.coalesce("unmet_rules", F.array().cast("array<bigint>")).alias("unmet_rules"),
+                    (none == F.coalesce("met", F.lit(0))).alias("available")))
+
+
+def availability_matrix(spark: SparkSession, base_dir: str, now: int = NOW) -> DataFrame:
+    """Who can open which activity under its date, grade, group and grouping conditions."""
+    return availability_matrix_of(load(spark, base_dir, "course_rules"), load(spark, base_dir, "course_modules"),
                                   load(spark, base_dir, "enrolments", ["courseid", "userid", "role"]),
-                                  load(spark, base_dir, "grade_history"), now, combine)
+                                  load(spark, base_dir, "grade_history"), load(spark, base_dir, "group_members"), now)

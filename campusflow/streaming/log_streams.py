@@ -1,20 +1,15 @@
 """Structured Streaming jobs over the event log.
 
 Every job reads the log with its declared schema through ``spark.readStream`` and is
-restartable from the checkpoint kept in its output folder. Three sink patterns are used:
+restartable from the checkpoint kept in its output folder. Two sink patterns are used:
 
 * **Id-keyed append** (ingest, live tail): each micro-batch is de-duplicated on ``id`` and
   anti-joined with the ids already in the output (only the output partitions the batch
   touches are read), then appended. A replayed batch therefore writes nothing twice, and
   no per-id state is held by the stream, however long it runs.
-* **Days kept current** (online users, monitor alerts, statistics refresh): each micro-batch
-  adds its new rows to a table by day, then summarises the days it touches anew. Rows that
+* **Days kept current** (online users, presence spells, monitor alerts, statistics refresh): each
+  micro-batch adds its new rows to a table by day, then summarises the days it touches anew. Rows that
   arrive late, by however much, change the day they belong to; a replayed batch changes nothing.
-* **Session windows** (presence spells) run in ``append`` mode, as Spark requires; a spell
-  is written once the watermark passes its end.
-
-Only the streamed spells drop rows later than their watermark (``late_delay``); the batch form
-``presence_spells_of`` over the stored log gives the exact spells.
 """
 
 from __future__ import annotations
@@ -22,7 +17,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -31,7 +26,6 @@ from campusflow.session import new_work_dir
 from campusflow.sources.tables import load, schema_of, table_path
 
 NOW = 1769904000
-LATE_DELAY = "1 day"
 ONLINE_SECONDS = 300
 VALID_CRUD = ["c", "r", "u", "d"]
 VALID_EDULEVEL = [0, 1, 2]
@@ -260,42 +254,44 @@ def online_users(spark: SparkSession, base_dir: str, idle_seconds: int = ONLINE_
 
 # ---------------------------------------------------------------- presence spells
 
-def _spell_window(idle_seconds: int) -> Column:
-    """Session window over whole-second event times in which a gap of ``idle_seconds`` or more splits.
+def joined_spells(parts: DataFrame, keys: list[str], idle_seconds: int) -> DataFrame:
+    """Join stretches of presence (``first``, ``last``, ``events``) that lie less than ``idle_seconds`` apart."""
+    order = Window.partitionBy(*keys).orderBy("first", "last")
+    apart = F.coalesce(F.col("first") - F.lag("last").over(order) >= idle_seconds, F.lit(True))
+    return (parts.withColumn("apart", apart.cast("int")).withColumn("spell", F.sum("apart").over(order))
+            .groupBy(*keys, "spell").agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"))
+            .drop("spell"))
 
-    Spark joins an event to a session when it falls at or before the session's end, so the
-    session gap is one second shorter than the idle time; the spell end adds it back.
-    """
-    return F.session_window("event_time", f"{idle_seconds - 1} seconds").alias("s")
 
+def _stretches(events: DataFrame) -> DataFrame:
+    """Each event as a stretch of presence of its own."""
+    return events.withColumns({"first": F.col("timecreated"), "last": F.col("timecreated"), "events": F.lit(1).cast("bigint")})
 
-def _spell_columns(events: Column) -> list[Column]:
-    return ["userid", F.unix_seconds(F.col("s.start")).alias("spell_start"),
-            (F.unix_seconds(F.col("s.end")) + 1).alias("spell_end"), events.alias("events")]
+
+def _spells(parts: DataFrame, idle_seconds: int) -> DataFrame:
+    return joined_spells(parts, ["userid"], idle_seconds).select(
+        "userid", F.col("first").alias("spell_start"), (F.col("last") + idle_seconds).alias("spell_end"), "events")
 
 
 def presence_spells_of(df: DataFrame, idle_seconds: int = ONLINE_SECONDS) -> DataFrame:
     """Batch form: a spell ends ``idle_seconds`` after its last event; a gap of that much starts a new one."""
-    sessions = (with_event_time(df.where(F.col("userid") > 1))
-                .groupBy("userid", _spell_window(idle_seconds))
-                .agg(F.count_distinct("id").alias("n")))
-    return sessions.select(*_spell_columns(F.col("n")))
-
-
-def presence_spells(spark: SparkSession, base_dir: str, idle_seconds: int = ONLINE_SECONDS) -> DataFrame:
-    """Spells of continuous presence per user over the whole stored log."""
-    return presence_spells_of(load(spark, base_dir, "logstore", ["id", "userid", "timecreated"]), idle_seconds)
-
-
-def stream_presence_spells(spark: SparkSession, base_dir: str, out_dir: str, idle_seconds: int = ONLINE_SECONDS,
-                           late_delay: str = LATE_DELAY) -> StreamingQuery:
-    """Streaming form: closed spells are appended to ``out_dir``/spells as the watermark passes them."""
-    spells = (with_event_time(read_log_stream(spark, base_dir).where(F.col("userid") > 1))
-              .withWatermark("event_time", late_delay)
-              .groupBy("userid", _spell_window(idle_seconds))
-              .agg(F.size(F.collect_set("id")).cast("bigint").alias("n"))
-              .select(*_spell_columns(F.col("n"))))
-    return run_available(spells, f"{out_dir}/_checkpoint", sink_path=f"{out_dir}/spells")
+    return _spells(_stretches(df.where(F.col("userid") > 1).dropDuplicates(["id"])), idle_seconds)
+
+
+def presence_spells(spark: SparkSession, base_dir: str, idle_seconds: int = ONLINE_SECONDS,
+                    out_dir: str | None = None) -> DataFrame:
+    """Spells of continuous presence per user, kept current by a stream.
+
+    The stream keeps each user's spells within a day; late events, however old, change the day that they
+    belong to and may join two spells. Spells that go on past midnight are put together from these few rows.
+    Give the ``out_dir`` of earlier runs to add what has arrived since.
+    """
+    events = (read_log_stream(spark, base_dir).where(F.col("userid") > 1)
+              .select("id", "userid", "timecreated", log_date(F.col("timecreated")).alias("log_date")))
+    days = keep_days(events, out_dir or new_work_dir(spark, "presence-spells"), ["id"],
+                     lambda rows: joined_spells(_stretches(rows), ["log_date", "userid"], idle_seconds),
+                     "userid bigint, first bigint, last bigint, events bigint")
+    return _spells(days, idle_seconds)
 
 
 # ---------------------------------------------------------------- monitor alerts

@@ -49,7 +49,7 @@ def test_daily_estimate_within_tolerance(spark, sf001):
 def test_rollup_resumes_from_recorded_day(spark, sf001, tmp_path):
     out = str(tmp_path / "rollup")
     log = a.log_table(spark, sf001, ["id", "courseid", "userid", "crud", "timecreated"])
-    first = a.run_activity_rollup(a.daily_user_activity(log), out, None, max_days=10)
+    first = a.run_activity_rollup(log, out, None, max_days=10)
     assert a.read_rollup_state(spark, out) == first.last_day
     full = a.activity_rollup(spark, sf001, out_dir=out)
     fresh = a.activity_rollup(spark, sf001)
@@ -57,6 +57,27 @@ def test_rollup_resumes_from_recorded_day(spark, sf001, tmp_path):
     assert sorted(map(tuple, full.collect()), key=str) == sorted(map(tuple, fresh.collect()), key=str)
 
 
+def test_rollup_counts_late_rows(spark, sf001, tmp_path, monkeypatch):
+    """A first delivery lacks every fifth row of three weeks; the second brings them, and only their days are read."""
+    log = a.log_table(spark, sf001, ["id", "courseid", "userid", "crud", "timecreated"])
+    start = log.agg({"timecreated": "min"}).first()[0] + 40 * 86400
+    late = (F.col("id") % 5 == 0) & F.col("timecreated").between(start, start + 21 * 86400)
+    out, read = str(tmp_path / "rollup"), []
+    a.run_activity_rollup(log.where(~late), out, max_days=1000)
+    of_rows = a.daily_user_activity
+    monkeypatch.setattr(a, "daily_user_activity", lambda rows: read.append(rows) or of_rows(rows))
+    a.run_activity_rollup(log, out, max_days=1000)
+    days = lambda rows: {r.d for r in rows.select(a.utc_day(F.col("timecreated")).alias("d")).distinct().collect()}
+    assert days(read[0]) == days(log.where(late))
+    assert_same_rows(a.read_rollups(spark, out), sf001, a.ACTIVITY_ROLLUP_SQL)
+    assert a.activity_rollup(spark, sf001, out_dir=out).count() == a.read_rollups(spark, out).count() and len(read) == 1
+
+
+def test_rollup_of_an_empty_log(spark, sf001, tmp_path):
+    log = a.log_table(spark, sf001).where("false")
+    assert a.run_activity_rollup(log, str(tmp_path)).last_day is None and a.read_rollups(spark, str(tmp_path)).count() == 0
+
+
 def test_extension_moves_deadline_later_only(spark):
     mods = spark.createDataFrame([(5, 1, "assign", 1000)], "cmid long, courseid long, modname string, duedate long")
     enrol = spark.createDataFrame([(1, 7, "student"), (1, 8, "student")], "courseid long, userid long, role string")

@@ -1,7 +1,6 @@
 import pytest
-from pyspark.sql import functions as F
 
-from campusflow.plans import completion, reports, reviews
+from campusflow.plans import reports, reviews
 from tests.oracle import assert_same_rows
 
 
@@ -39,21 +38,6 @@ def test_peer_grades_by_hand(spark):
     assert got[1].grading_grade == 100.0 and got[2].grading_grade == 80.0 and got[3].grading_grade == 80.0
 
 
-def test_completion_modes(spark):
-    mods = spark.createDataFrame([(1, 5, 1, None), (2, 5, 2, 50.0), (3, 5, 0, None)],
-                                 "cmid long, courseid long, completion int, gradepass double")
-    enrol = spark.createDataFrame([(5, 7, "student"), (5, 8, "student")], "courseid long, userid long, role string")
-    log = spark.createDataFrame([(70, "r", 7, 1, 10), (70, "r", 7, 2, 20), (70, "r", 8, 1, 30)],
-                                "contextlevel int, crud string, userid long, contextinstanceid long, timecreated long")
-    hist = spark.createDataFrame([(1, 1, 2, 7, 60.0, 40), (2, 1, 2, 8, 10.0, 40)],
-                                 "id long, action int, itemid long, userid long, finalgrade double, timemodified long")
-    all_ = {r.userid: r for r in completion.course_completion_of(mods, enrol, log, hist, "ALL").collect()}
-    any_ = {r.userid: r for r in completion.course_completion_of(mods, enrol, log, hist, "ANY").collect()}
-    assert (all_[7].completed, all_[7].timecompleted, all_[7].percent) == (True, 40, 100.0)
-    assert (all_[8].completed, all_[8].percent) == (False, 50.0)
-    assert (any_[8].completed, any_[8].timecompleted) == (True, 30)
-
-
 def test_custom_report_matches_sql(spark, odd):
     assert_same_rows(reports.custom_report(spark, odd), odd, reports.CUSTOM_REPORT_SQL)
 
@@ -61,19 +45,3 @@ def test_custom_report_matches_sql(spark, odd):
 def test_report_applies_repeated_join_once(spark, sf001):
     spec = dict(reports.ENROLMENTS_BY_COURSE, joins=[("courses", "courseid")] * 3 + [("learners", "userid")])
     assert reports.custom_report(spark, sf001, spec).count() == reports.custom_report(spark, sf001).count()
-
-
-def test_availability_date_and_grade(spark):
-    mods = spark.createDataFrame([(1, 5, 1, True, 0, 0, 50.0), (2, 5, 1, True, 0, 100, None),
-                                  (3, 5, 1, True, 500, 0, None)],
-                                 "cmid long, courseid long, section int, visible boolean, timeopen long, "
-                                 "cutoffdate long, gradepass double")
-    enrol = spark.createDataFrame([(5, 7, "student"), (5, 8, "student")], "courseid long, userid long, role string")
-    hist = spark.createDataFrame([(1, 1, 1, 7, 70.0, 1)],
-                                 "id long, action int, itemid long, userid long, finalgrade double, timemodified long")
-    got = {(r.userid, r.cmid): (r.date_ok, r.grade_ok) for r in
-           completion.availability_matrix_of(mods, enrol, hist, now=200).collect()}
-    assert got[(7, 1)] == (True, True)
-    assert got[(7, 2)] == (False, True)
-    assert got[(8, 2)] == (False, False)
-    assert got[(7, 3)] == (False, True)

@@ -69,17 +69,21 @@ def test_monitor_counts_per_subscription(spark, sf001, tmp_path):
     assert streamed.where(F.col("subscriptionid") == 2).where(F.col("courseid") != 2).count() == 0
 
 
-def test_streamed_spells_are_closed_batch_spells(spark, sf001, tmp_path):
-    out = str(tmp_path / "spells")
-    ls.stream_presence_spells(spark, sf001, out)
-    streamed = spark.read.parquet(f"{out}/spells")
-    batch = ls.presence_spells(spark, sf001)
-    cols = ["userid", "spell_start", "spell_end", "events"]
-    assert streamed.count() > 0
-    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
-    # a second run with nothing new writes nothing more
-    ls.stream_presence_spells(spark, sf001, out)
-    assert spark.read.parquet(f"{out}/spells").count() == streamed.count()
+def test_late_events_join_spells(spark, tmp_path):
+    """Events made up for the test; the second delivery is days late and closes gaps, one of them at midnight."""
+    day = 86_400
+    first = [(1, 5, 10), (2, 5, 500), (3, 5, day - 200), (4, 5, day + 250), (5, 6, 3 * day), (6, 1, 20)]
+    late = [(7, 5, 250), (8, 5, day + 1), (2, 5, 500), (9, 6, 3 * day + 300)]
+    log = lambda rows: spark.createDataFrame(rows, "id long, userid long, timecreated long")
+    src, out = str(tmp_path / "src"), str(tmp_path / "spells")
+    found = []
+    for delivery in (first, late):
+        log(delivery).write.mode("append").parquet(f"{src}/logstore.parquet")
+        found.append({tuple(r) for r in ls.presence_spells(spark, src, out_dir=out).collect()})
+    assert found[0] == {(5, 10, 310, 1), (5, 500, 800, 1), (5, day - 200, day + 100, 1), (5, day + 250, day + 550, 1),
+                        (6, 3 * day, 3 * day + 300, 1)}
+    assert found[1] == {(5, 10, 800, 3), (5, day - 200, day + 550, 3), (6, 3 * day, 3 * day + 300, 1), (6, 3 * day + 300, 3 * day + 600, 1)}
+    assert found[1] == {tuple(r) for r in ls.presence_spells_of(log(first + late)).collect()}
 
 
 def test_live_tail_resumes_from_its_checkpoint(spark, sf001, tmp_path):
@@ -103,6 +107,7 @@ def test_rows_days_late_still_count(spark, sf001, tmp_path):
     subs = [(1, None, "\\core\\event\\course_viewed", 2, 7 * 86400), (2, None, "\\core\\event\\course_viewed", 1, 60)]
     jobs = {
         "online": (ls.online_users, ls.online_users_of(log)),
+        "spells": (ls.presence_spells, ls.presence_spells_of(log)),
         "refresh": (ls.quiz_stats_refresh, ls.quiz_stats_refresh_of(log)),
         "monitor": (lambda *a, **k: ls.event_monitor_alerts(*a, subs, **k),
                     ls.event_monitor_alerts_of(log, ls.subscriptions_frame(spark, subs))),
