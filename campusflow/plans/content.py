@@ -366,7 +366,7 @@ def link_inventory(spark: SparkSession, base_dir: str, site_host: str = SITE_HOS
     return link_inventory_of(posts(spark, base_dir, ["id", "message"]), site_host, blocked)
 
 
-MAILTO = r"(?is)<a\b[^>]*\bhref\s*=\s*[\"']?\s*mailto:[^>]*>.*?</a\s*>"
+MAILTO = r"(?is)<a\b[^>]*(?<=[\s\"'/])href\s*=\s*[\"']?\s*mailto:[^>]*>.*?</a\s*>"
 BARE_EMAIL = r"(?<=^|[\s>])[A-Za-z0-9._%+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,4}(?=$|[\s<]|\.(?:$|[\s<]))"
 
 
@@ -506,7 +506,7 @@ def posts_by_tags(spark: SparkSession, base_dir: str, tags: list[str] | None = N
     return posts_by_tags_of(posts(spark, base_dir, ["id", "courseid", "tags"]), tags)
 
 
-def thread_depths_of(post_df: DataFrame, max_rounds: int = 64) -> DataFrame:
+def thread_depths_of(post_df: DataFrame) -> DataFrame:
     """Depth and root of each post by pointer doubling over parent links.
 
     Each round joins every unresolved post with the post it points at and either takes
@@ -528,7 +528,7 @@ def thread_depths_of(post_df: DataFrame, max_rounds: int = 64) -> DataFrame:
                      F.when(F.col("parent") != 0, F.lit(1)).otherwise(F.lit(0)).alias("dist")))
     state = cut_lineage(state)
     total = p.count()
-    for _ in range(max_rounds):
+    while True:
         nxt = state.select(F.col("postid").alias("ptr"), F.col("done").alias("n_done"), F.col("root").alias("n_root"),
                            F.col("depth").alias("n_depth"), F.col("ptr").alias("n_ptr"), F.col("dist").alias("n_dist"))
         j = state.join(nxt, "ptr", "left")

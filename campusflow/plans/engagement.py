@@ -369,10 +369,11 @@ def dropout_classifier(spark: SparkSession, base_dir: str, seed: int = 42) -> Da
     return dropout_classifier_of(samples, f"{new_work_dir(spark, 'dropout-model')}/model", seed)
 
 
-def _regression_samples(inp: Inputs) -> DataFrame:
+def _regression_samples(inp: Inputs, samples: DataFrame) -> DataFrame:
+    """``samples`` with the course total as the target in place of the label."""
     totals = gradebook_totals_of(inp.history, inp.modules, inp.enrolments).select(
         "courseid", "userid", F.col("total_pct").cast("double").alias("target"))
-    return _half_course_samples(inp).drop("label").join(totals, ["courseid", "userid"], "left")
+    return samples.drop("label").join(totals, ["courseid", "userid"], "left")
 
 
 def final_grade_regressor_of(samples: DataFrame, seed: int = 42) -> DataFrame:
@@ -383,7 +384,8 @@ def final_grade_regressor_of(samples: DataFrame, seed: int = 42) -> DataFrame:
 
 def final_grade_regressor(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """A regression of the course total on early engagement, predicting every student's total."""
-    samples = cut_lineage(_regression_samples(load_inputs(spark, base_dir)))
+    inp = load_inputs(spark, base_dir)
+    samples = cut_lineage(_regression_samples(inp, _half_course_samples(inp)))
     return final_grade_regressor_of(samples, seed)
 
 
@@ -429,12 +431,18 @@ def model_evaluation_of(specs: dict[str, DataFrame], iterations: int = 10, max_d
                                        "iterations int, accepted boolean")
 
 
-def model_evaluation(spark: SparkSession, base_dir: str, iterations: int = 10,
-                     max_deviation: float = 0.05) -> DataFrame:
-    """Mean and deviation of a model's score over repeated seeded splits."""
+def model_evaluation(spark: SparkSession, base_dir: str, iterations: int = 10, max_deviation: float = 0.05,
+                     spec: str | None = None) -> DataFrame:
+    """Mean and deviation of a model's score over repeated seeded splits; ``spec`` names one model, else both run."""
+    if spec not in (None, "classification", "regression"):
+        raise ValueError(f"unknown spec {spec!r}")
     inp = load_inputs(spark, base_dir)
-    specs = {"classification": cut_lineage(_half_course_samples(inp)),
-             "regression": cut_lineage(_regression_samples(inp))}
+    samples = cut_lineage(_half_course_samples(inp))
+    specs = {}
+    if spec != "regression":
+        specs["classification"] = samples
+    if spec != "classification":
+        specs["regression"] = cut_lineage(_regression_samples(inp, samples))
     return model_evaluation_of(specs, iterations, max_deviation)
 
 

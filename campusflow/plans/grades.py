@@ -146,10 +146,12 @@ FROM s LEFT JOIN g USING (courseid, userid)
 def grade_summary_of(history: DataFrame, modules: DataFrame) -> DataFrame:
     """Per graded item: users with a current grade and their mean grade (5 places, half up)."""
     per_item = (current_grades(history).groupBy("itemid")
-                .agg(F.count(F.lit(1)).alias("graded"), F.avg("finalgrade").alias("mean")))
+                .agg(F.count(F.lit(1)).alias("graded"), F.sum("finalgrade").alias("total")))
+    # Whole hundred-thousandths by one division: half up, rounded once.
+    mean = F.expr("(cast(total * 100000 as decimal(38,0)) * 2 + graded) div (2 * graded)").cast("decimal(18,0)")
     return (graded_items(modules).join(per_item, "itemid", "left")
             .select("courseid", "itemid", F.coalesce("graded", F.lit(0)).cast("bigint").alias("graded"),
-                    F.round("mean", 5).cast("decimal(18,5)").alias("mean_grade")))
+                    (mean * F.lit(Decimal("0.00001"))).cast("decimal(18,5)").alias("mean_grade")))
 
 
 def grade_summary(spark: SparkSession, base_dir: str) -> DataFrame:

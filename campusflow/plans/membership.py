@@ -8,6 +8,7 @@ value (an empty e-mail, a blank upload username) is aggregated before it is join
 from __future__ import annotations
 
 import unicodedata
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,14 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from campusflow.session import new_work_dir
+from campusflow.session import new_work_dir, written_table
 from campusflow.sources.tables import load
 
 NOW = 1769904000
 GUEST = 1
-# New cohort enrolments are numbered base + courseid * stride + userid: unique per pair
-# without a global ordering, for user ids below the stride.
-ID_STRIDE = 1_000_000_000
+SHALLOW = 10_000  # rows up to which a page is found by sorting from the start
 
 
 @pandas_udf(StringType())
@@ -128,14 +127,16 @@ def cohort_sync_plan(courses: DataFrame, learners: DataFrame, enrolments: DataFr
 
 
 def apply_cohort_sync(enrolments: DataFrame, plan: DataFrame, new_id_base: int, now: int = NOW) -> DataFrame:
-    """The enrolment table after the sync; rows of other methods are untouched."""
+    """The enrolment table after the sync; rows of other methods are untouched.
+
+    New rows get ids above ``new_id_base``, by their partition and place in it.
+    """
     removed = plan.where(F.col("action") == "remove").select("courseid", "userid")
     cohort_rows = (enrolments.where(F.col("method") == "cohort")
                    .join(removed, ["courseid", "userid"], "left_anti"))
     others = enrolments.where(~F.col("method").eqNullSafe(F.lit("cohort")))
     added = (plan.where(F.col("action") == "add")
-             .select((F.lit(new_id_base) + F.col("courseid") * F.lit(ID_STRIDE) + F.col("userid"))
-                     .alias("enrolid"), "userid", "courseid", F.lit("cohort").alias("method"),
+             .select((F.lit(new_id_base + 1) + F.monotonically_increasing_id()).alias("enrolid"), "userid", "courseid", F.lit("cohort").alias("method"),
                      F.lit("student").alias("role"), F.lit(0).alias("status"), F.lit(0).cast("bigint").alias(
                          "timestart"), F.lit(0).cast("bigint").alias("timeend"),
                      F.lit(now).cast("bigint").alias("timecreated"), F.lit(now).cast("bigint").alias("timemodified")))
@@ -272,12 +273,20 @@ def default_order() -> list[Column]:
 def sorted_page(df: DataFrame, order: list[Column], offset: int, limit: int, tiebreak: str) -> DataFrame:
     """Rows offset+1 .. offset+limit of ``order`` (ending in a unique column), with their position.
 
-    Spark keeps only the first offset+limit rows per partition (a distributed top-k);
-    numbering them needs one small sort.
+    For a page near the start, Spark keeps only the first offset+limit rows of each partition. For a
+    deeper one, the rows are dealt into ranges of the order; their sizes tell in which ranges the page
+    lies, and only those are sorted.
     """
-    full = order + [F.asc(tiebreak)]
-    head = df.orderBy(*full).limit(offset + limit)
-    ranked = head.withColumn("position", F.row_number().over(Window.orderBy(*full)).cast("int"))
+    full, before = order + [F.asc(tiebreak)], 0
+    if offset + limit > SHALLOW:
+        df = written_table(df.repartitionByRange(*full).withColumn("page_range", F.spark_partition_id()), "page-ranges")
+        sizes = sorted(df.groupBy("page_range").count().collect())
+        ends = dict(zip((part for part, _ in sizes), accumulate(size for _, size in sizes)))
+        before = max((end for end in ends.values() if end <= offset), default=0)
+        held = [part for part, size in sizes if ends[part] > offset and ends[part] - size < offset + limit]
+        df = df.where(F.col("page_range").isin(held)).drop("page_range")
+    head = df.orderBy(*full).limit(offset + limit - before)
+    ranked = head.withColumn("position", (F.row_number().over(Window.orderBy(*full)) + before).cast("int"))
     return ranked.where(F.col("position") > offset)
 
 
