@@ -12,15 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 
-def distinct_counts(df: DataFrame, by: list[str], cols: dict[str, list[str]]) -> DataFrame:
-    """COUNT(DISTINCT ...) per group; several fields are counted as one tuple (nulls kept, no collisions)."""
-    aggs = []
-    for name, fields in cols.items():
-        target = F.col(fields[0]) if len(fields) == 1 else F.struct(*[F.col(f) for f in fields])
-        aggs.append(F.count_distinct(target).alias(name))
-    return df.groupBy(*by).agg(*aggs)
-
-
 EXTREME_TYPES = (NumericType, TimestampType, TimestampNTZType, DateType, BooleanType)
 
 
@@ -33,12 +24,6 @@ def column_extremes(df: DataFrame, by: list[str], cols: list[str]) -> DataFrame:
     return df.groupBy(*by).agg(*aggs)
 
 
-def selection_counts(users: DataFrame, predicate: Column, guest_id: int = 1) -> DataFrame:
-    """Total users and users meeting ``predicate``, without the guest and deleted accounts, in one pass."""
-    live = users.where((F.col("userid") != guest_id) & ~F.coalesce(F.col("deleted"), F.lit(False)))
-    return live.agg(F.count("*").alias("total"), F.count_if(F.coalesce(predicate, F.lit(False))).alias("matching"))
-
-
 def criteria_condition(criteria: list[dict[str, Column]] | None) -> Column:
     """An OR of AND-ed predicates: each dict is one criteria row, each value a Column predicate."""
     if not criteria:

@@ -1,10 +1,12 @@
-"""Join operators: null-safe key joins, bridge lookups, anti/semi membership, as-of lookups."""
+"""Join operators: null-safe key joins, rows without a reference, latest rows, exact and as-of lookups."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campusflow.operators.ordered import group_scan
+
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where a null key matches a null key (group keys may be null).
@@ -19,40 +21,12 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
-def lookup_via_bridge(left: DataFrame, bridge: DataFrame, right: DataFrame, left_key: str,
-                      right_key: str, value: str) -> DataFrame:
-    """Distinct ``value``s of ``right`` reached from ``left`` through a mapping table."""
-    return (left.join(bridge, left_key, "inner").join(right, right_key, "inner")
-            .select(value).distinct())
-
-
 def unreferenced_rows(parent: DataFrame, child: DataFrame, key: str, child_key: str | None = None) -> DataFrame:
     """Parents with no child row (an anti join)."""
     ck = child_key or key
     return parent.join(child.select(F.col(ck).alias(key)).where(F.col(key).isNotNull()), key, "left_anti")
 
 
-def flag_membership(keys: DataFrame, register: DataFrame, key: str, flag: str = "member") -> DataFrame:
-    """One boolean per key: whether it appears in the register."""
-    reg = register.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    return keys.join(reg, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
-def latest_at_or_before(facts: DataFrame, keys: list[str], time_col: str, at: int,
-                        order_cols: list[str]) -> DataFrame:
-    """Per key, the fact row with the greatest ``order_cols`` among rows with time <= ``at``.
-
-    ``max_by`` over a struct is a partial (map-side) aggregation, so a hot key is
-    combined before the shuffle instead of being sorted in one task.
-    """
-    cols = [c for c in facts.columns if c not in keys]
-    ordering = F.struct(*[F.col(c) for c in order_cols])
-    return (facts.where(F.col(time_col) <= F.lit(at))
-            .groupBy(*keys)
-            .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), ordering).alias("__row"))
-            .select(*keys, "__row.*"))
-
-
 def latest_row(facts: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
     """Per key, the row with the greatest ``order_cols`` (a partial aggregation, not a window)."""
     cols = [c for c in facts.columns if c not in keys]
@@ -62,23 +36,6 @@ def latest_row(facts: DataFrame, keys: list[str], order_cols: list[str]) -> Data
             .select(*keys, "__row.*"))
 
 
-def band_lookup(values: DataFrame, value_col: str, bands: DataFrame, lower_col: str, label_cols: list[str],
-                partition_cols: list[str] | None = None) -> DataFrame:
-    """Attach the band with the greatest lower bound <= value (a range lookup on a small rule table).
-
-    ``bands`` is a parameter table (letter boundaries, penalty rules); its size is
-    bounded by the rules a user writes, never by the data, so it is broadcast.
-    """
-    pcols = partition_cols or []
-    w = Window.partitionBy(*pcols).orderBy(F.col(lower_col))
-    ranged = bands.withColumn("__upper", F.lead(lower_col).over(w))
-    cond = (F.col(value_col) >= F.col(lower_col)) & (F.col("__upper").isNull() | (F.col(value_col) < F.col("__upper")))
-    for p in pcols:
-        cond = cond & (values[p] == ranged[p])
-    joined = values.join(F.broadcast(ranged.drop(*pcols) if not pcols else ranged), cond, "left")
-    return joined.drop("__upper", lower_col, *[ranged[p] for p in pcols])
-
-
 def lookup_value(df: DataFrame, table: DataFrame, probe: str, key: str, value: str, exact: bool = True,
                  order: str | None = None, by: list[str] | None = None) -> DataFrame:
     """Add ``value`` looked up from ``table`` for each row's ``probe``.
@@ -86,12 +43,10 @@ def lookup_value(df: DataFrame, table: DataFrame, probe: str, key: str, value: s
     Exact mode matches keys case-insensitively and takes the first matching table row by
     ``order`` (a partial aggregation per key). Approximate mode is an as-of lookup: the
     table row with the greatest key <= probe (within ``by`` groups; among equal keys, any).
-    It runs as one ordered scan over the table rows and the distinct probe values, which
-    splits large groups across tasks instead of sending a group, or the whole table, to one
-    task; the values found are joined back to the rows.
+    It runs as one ordered scan over the table rows and the distinct probe values, cut at equal
+    distances of a numeric key, so that neither a group nor the whole table goes to one task;
+    the values found are joined back to the rows.
     """
-    from campusflow.operators.ordered import group_scan
-
     by = list(by or [])
     if exact:
         ordered_by = F.col(order) if order else F.lit(0)
@@ -103,7 +58,10 @@ def lookup_value(df: DataFrame, table: DataFrame, probe: str, key: str, value: s
     probes = (df.select(*by, F.col(probe).alias("__k")).distinct()
               .select(*by, "__k", F.lit(None).cast(table.schema[value].dataType).alias("__v"),
                       F.lit(1).alias("__probe")))
-    scanned = group_scan(rows.unionByName(probes), by, ["__k", "__probe"], flag=F.col("__probe") == 0,
+    number = F.col("__k").try_cast("double")
+    least, greatest = rows.agg(F.min(number), F.max(number)).first()
+    slice_of = F.width_bucket(number, F.lit(least), F.lit(greatest), F.lit(1000)) if least != greatest else F.lit(0)
+    scanned = group_scan(rows.unionByName(probes), by, ["__k", "__probe"], cut=slice_of, flag=F.col("__probe") == 0,
                          carry=["__v"])
     found = scanned.where(F.col("__probe") == 1).select(*by, "__k", F.col("prev___v").alias(value))
     return df.withColumn("__k", F.col(probe)).join(found, by + ["__k"], "left").drop("__k")

@@ -4,184 +4,59 @@ Window functions with ``partitionBy(key)`` send every row of a key to one task,
 holding a third of the data becomes a straggler. The operators here give the same
 answers as ``row_number``/``lag``/running counts but split hot groups:
 
-* ``group_scan`` range-partitions the rows by (keys, order) — Spark samples the key
-  space, so one large group is spread over many partitions — sorts inside each
-  partition, and then carries a small per-partition summary (row count, flagged count,
-  last flagged values of the group open at the partition's end) from one partition
-  to the next. Only one summary row per partition reaches the driver.
+* ``group_scan`` cuts each group into pieces that follow each other in its order, such as
+  days. The pieces' totals, summed up along the group, are joined to the rows of the next
+  pieces; within a piece a plain window does the rest.
 * ``top_k`` ranks inside (key, salt) sub-groups first, then ranks the at most
   ``k * salt`` survivors per key.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
-
-from campusflow.session import cut_lineage
-
-_KEY = "__scan_key"
-_FLAG = "__scan_flag"
-_PID = "__scan_pid"
-
 
-def _ordered_frame(df: DataFrame, keys: list[str], order: list[Column | str], flag: Column | None,
-                   partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    key_col = F.to_json(F.struct(*[F.col(k) for k in keys])) if keys else F.lit("")
-    framed = df.withColumn(_KEY, key_col).withColumn(_FLAG, F.coalesce(flag, F.lit(False)) if flag is not None
-                                                     else F.lit(True))
-    ordering = [F.col(k) for k in keys] + [F.col(o) if isinstance(o, str) else o for o in order]
-    sorted_df = framed.repartitionByRange(n, *ordering).sortWithinPartitions(*ordering)
-    return cut_lineage(sorted_df.withColumn(_PID, F.spark_partition_id()))
+_PIECE = "__piece"
+_FLAG = "__flag"
 
 
-def group_scan(df: DataFrame, keys: list[str], order: list[Column | str], flag: Column | None = None,
-               carry: list[str] | None = None, prefix: str = "prev_", partitions: int | None = None,
-               position: str = "position", flagged_before: str = "flagged_before") -> DataFrame:
+def group_scan(df: DataFrame, keys: list[str], order: list[Column | str], cut: Column, flag: Column | None = None,
+               carry: list[str] | None = None, prefix: str = "prev_", position: str = "position",
+               flagged_before: str = "flagged_before") -> DataFrame:
     """Add, for every row, values that depend on the earlier rows of its group.
 
-    ``position``: 1-based position in the group under ``order`` (which should end in a
-    unique column so the order is total). ``flagged_before``: number of earlier rows of
-    the group whose ``flag`` is true (all rows when no flag is given). ``prefix + c``
-    for each ``carry`` column: the value of ``c`` on the latest earlier flagged row.
+    ``position``: 1-based position in the group by ``order``: ascending values, nulls first, the last of
+    them unique. ``flagged_before``: number of earlier rows of the group whose ``flag`` is true (all rows
+    when no flag is given). ``prefix + c`` for each ``carry`` column: the value of ``c`` on the latest
+    earlier flagged row.
+
+    ``cut`` names a row's piece of the group. It must never fall along ``order``, and should be coarse enough
+    to leave a group far fewer pieces than rows, yet fine enough for one task to sort a piece.
+    Rows with null keys form groups too.
     """
     carry = list(carry or [])
-    framed = _ordered_frame(df, keys, order, flag, partitions)
-    carry_types = {c: framed.schema[c].dataType for c in carry}
-
-    summary_schema = StructType([
-        StructField("pid", LongType()), StructField("first_key", StringType()),
-        StructField("last_key", StringType()), StructField("rows_last", LongType()),
-        StructField("flag_last", LongType()), StructField("vals_last", StringType()),
-        StructField("single", BooleanType()),
-    ])
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        first = last = vals = None
-        pid = None
-        rows = flags = 0
-        single = True
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pid = int(pdf[_PID].iloc[0])
-            keys_arr = pdf[_KEY].to_numpy()
-            flag_arr = pdf[_FLAG].to_numpy(dtype=bool)
-            if first is None:
-                first = keys_arr[0]
-            k_last = keys_arr[-1]
-            in_last = keys_arr == k_last
-            if last is not None and k_last != last:
-                rows = flags = 0
-                vals = None
-            if not np.all(keys_arr == first):
-                single = False
-            rows += int(in_last.sum())
-            fl = in_last & flag_arr
-            flags += int(fl.sum())
-            if fl.any():
-                idx = np.flatnonzero(fl)[-1]
-                vals = json.dumps([_py(pdf[c].iloc[idx]) for c in carry])
-            last = k_last
-        if pid is not None:
-            yield pd.DataFrame([{"pid": pid, "first_key": first, "last_key": last, "rows_last": rows,
-                                 "flag_last": flags, "vals_last": vals, "single": single}])
-
-    summaries = sorted(framed.mapInPandas(summarise, summary_schema).collect(), key=lambda r: r.pid)
-    carry_in: dict[int, tuple] = {}
-    open_state = None
-    for s in summaries:
-        cin = open_state if open_state is not None and open_state[0] == s.first_key else None
-        if cin is not None:
-            carry_in[s.pid] = cin
-        if s.single and cin is not None:
-            open_state = (s.last_key, cin[1] + s.rows_last, cin[2] + s.flag_last,
-                          s.vals_last if s.vals_last is not None else cin[3])
-        else:
-            open_state = (s.last_key, s.rows_last, s.flag_last, s.vals_last)
-
-    out_fields = [f for f in framed.schema.fields]
-    out_fields += [StructField(position, LongType()), StructField(flagged_before, LongType())]
-    out_fields += [StructField(prefix + c, carry_types[c]) for c in carry]
-    out_schema = StructType(out_fields)
-
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if state is None:
-                pid = int(pdf[_PID].iloc[0])
-                c = carry_in.get(pid)
-                state = (c[0], c[1], c[2], json.loads(c[3]) if c[3] else None) if c else (None, 0, 0, None)
-            keys_arr = pdf[_KEY].to_numpy()
-            flag_arr = pdf[_FLAG].to_numpy(dtype=bool)
-            n = len(pdf)
-            prev_keys = np.empty(n, dtype=object)
-            prev_keys[0] = state[0]
-            prev_keys[1:] = keys_arr[:-1]
-            new_group = keys_arr != prev_keys
-            gid = np.cumsum(new_group)  # 0 marks the group carried in from before
-            ser_gid = pd.Series(gid)
-            pos = ser_gid.groupby(gid).cumcount().to_numpy() + 1
-            fl = pd.Series(flag_arr.astype(np.int64))
-            before = (fl.groupby(gid).cumsum() - fl).to_numpy()
-            cont = gid == 0
-            pos = pos + np.where(cont, state[1], 0)
-            before = before + np.where(cont, state[2], 0)
-            out = pdf.copy()
-            out[position] = pos.astype(np.int64)
-            out[flagged_before] = before.astype(np.int64)
-            if carry:
-                idx = pd.Series(np.where(flag_arr, np.arange(n, dtype=float), np.nan))
-                prev_idx = idx.groupby(gid).shift(1).groupby(gid).ffill().to_numpy()
-                for j, c in enumerate(carry):
-                    src = pdf[c].astype(object).to_numpy()
-                    vals = np.empty(n, dtype=object)
-                    have = ~np.isnan(prev_idx)
-                    vals[have] = src[prev_idx[have].astype(np.int64)]
-                    vals[~have] = None
-                    if state[3] is not None:
-                        fill = cont & ~have
-                        vals[fill] = state[3][j]
-                    out[prefix + c] = pd.Series(vals, dtype=object).where(pd.notna(pd.Series(vals)), None)
-            # state for the next batch of this partition
-            k_last = keys_arr[-1]
-            in_last = gid == gid[-1]
-            rows_last = int(pos[-1])
-            flags_last = int(before[-1] + flag_arr[-1])
-            vals_last = None
-            fl_last = in_last & flag_arr
-            if fl_last.any():
-                i = np.flatnonzero(fl_last)[-1]
-                vals_last = [_py(pdf[c].iloc[i]) for c in carry]
-            elif gid[-1] == 0:
-                vals_last = state[3]
-            state = (k_last, rows_last, flags_last, vals_last)
-            yield out
-
-    result = framed.mapInPandas(scan, out_schema)
-    return result.drop(_KEY, _FLAG, _PID)
-
-
-def _py(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and np.isnan(v):
-        return None
-    if isinstance(v, np.generic):
-        return v.item()
-    if pd.isna(v):
-        return None
-    return v
+    order = [F.col(o) if isinstance(o, str) else o for o in order]
+    group = F.struct(*keys) if keys else F.struct(F.lit(0))
+    rows = (df.withColumn(_PIECE, F.struct(group.alias("group"), cut.alias("cut")))
+            .withColumn(_FLAG, F.lit(True) if flag is None else F.coalesce(flag, F.lit(False))))
+    values = F.struct(F.lit(0), *carry)  # never null, even if all that it carries is
+
+    pieces = rows.groupBy(_PIECE).agg(
+        F.count("*").alias("n"), F.count_if(_FLAG).alias("n_flagged"),
+        F.max_by(values, F.when(F.col(_FLAG), F.struct(*order))).alias("latest"))
+    ahead = Window.partitionBy(f"{_PIECE}.group").orderBy(f"{_PIECE}.cut").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(
+        _PIECE, F.coalesce(F.sum("n").over(ahead), F.lit(0)).alias("__n"),
+        F.coalesce(F.sum("n_flagged").over(ahead), F.lit(0)).alias("__n_flagged"),
+        F.last("latest", ignorenulls=True).over(ahead).alias("__latest"))
+
+    within = Window.partitionBy(_PIECE).orderBy(*order)
+    earlier = within.rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.coalesce(F.last(F.when(F.col(_FLAG), values), ignorenulls=True).over(earlier), F.col("__latest"))
+    added = {position: F.col("__n") + F.row_number().over(within),
+             flagged_before: F.col("__n_flagged") + F.count(F.when(F.col(_FLAG), 1)).over(earlier)}
+    scanned = rows.join(offsets, _PIECE).withColumns(added | ({"__latest": latest} if carry else {}))
+    return scanned.select(*df.columns, position, flagged_before, *[F.col("__latest")[c].alias(prefix + c) for c in carry])
 
 
 def top_k(df: DataFrame, keys: list[str], order: list[Column], k: int, rank: str = "rank",

@@ -589,8 +589,8 @@ def search_postings(postings: DataFrame, modules: DataFrame, query: str) -> Data
                .where(F.col("n") == len(terms)))
     visible = matched.join(modules.where(~F.coalesce(F.col("visible"), F.lit(True))).select("cmid"), "cmid",
                            "left_anti")
-    ranked = group_scan(visible.select("postid", F.col("score").cast("bigint")), [],
-                        [F.desc("score"), F.asc("postid")])
+    ranked = group_scan(visible.select("postid", F.col("score").cast("bigint")), [], [-F.col("score"), "postid"],
+                        cut=F.struct(-F.col("score"), F.expr("postid div 100000")))
     return ranked.select(F.col("position").cast("int").alias("rank"), "postid", "score")
 
 

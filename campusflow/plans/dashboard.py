@@ -75,9 +75,9 @@ def student_progress_of(sub: DataFrame) -> DataFrame:
     joined back instead of being computed in a window.
     """
     rows = sub.where(F.col("student").isNotNull() & F.col("question").isNotNull())
-    scanned = group_scan(rows, ["student", "question"],
-                         [F.col("assignment").asc_nulls_first(), F.col("score").asc_nulls_last(),
-                          F.col("course").asc_nulls_first(), F.col("plagiarism").asc_nulls_first()])
+    missing = F.col("score").isNull()
+    scanned = group_scan(rows, ["student", "question"], ["assignment", missing, "score", "course", "plagiarism"],
+                         cut=F.struct("assignment", missing, F.rint("score")))
     means = rows.groupBy("student", "question").agg(F.avg("score").alias("question_mean"))
     return (scanned.join(means, ["student", "question"], "left")
             .select("student", "question", F.col("position").cast("int").alias("position"),

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.operators.joins import latest_row
+from campusflow.operators.ordered import group_scan
 from campusflow.session import new_work_dir
 from campusflow.sources.tables import load
 from campusflow.sources.writers import write_grades_xml, write_report
@@ -362,3 +363,29 @@ SELECT itemid, count(finalgrade) AS graded, count(*) FILTER (hit) AS matched,
        stddev_samp(CAST(finalgrade AS DOUBLE)) AS deviation, stddev_pop(CAST(finalgrade AS DOUBLE)) AS deviation_pop
 FROM r GROUP BY itemid
 """
+
+
+def grade_changes_of(history: DataFrame) -> DataFrame:
+    """The versions of each (item, user) grade whose value differs from the one before.
+
+    A deleted grade (action 3) has no value, as there is none before the first version.
+    """
+    versions = history.select("id", "itemid", "userid", "loggeduser", "source", "timemodified",
+                              F.when(F.col("action") != 3, F.col("finalgrade")).alias("newgrade"))
+    scanned = group_scan(versions, ["itemid", "userid"], ["timemodified", "id"], cut=F.expr("timemodified div 2592000"),
+                         carry=["newgrade"])
+    return (scanned.where(~F.col("newgrade").eqNullSafe(F.col("prev_newgrade")))
+            .select("id", "itemid", "userid", "loggeduser", "source", "timemodified",
+                    F.col("prev_newgrade").alias("oldgrade"), "newgrade"))
+
+
+def grade_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grade history report: every change of a grade, the value before and after it, and who made it."""
+    return grade_changes_of(load(spark, base_dir, "grade_history"))
+
+
+GRADE_CHANGES_SQL = """
+WITH v AS (SELECT *, CASE WHEN action <> 3 THEN finalgrade END AS newgrade FROM grade_history),
+c AS (SELECT *, lag(newgrade) OVER (PARTITION BY itemid, userid ORDER BY timemodified, id) AS oldgrade FROM v)
+SELECT id, itemid, userid, loggeduser, source, timemodified, oldgrade, newgrade FROM c WHERE newgrade IS DISTINCT FROM oldgrade
+"""

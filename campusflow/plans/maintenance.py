@@ -301,14 +301,6 @@ def update_where(df: DataFrame, predicate: Column, assignments: dict[str, Column
     return df.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in assignments.items()})
 
 
-def mime_by_suffix(name: Column, suffixes: dict[str, str], current: Column) -> Column:
-    """MIME type by case-insensitive file suffix; the suffix is matched literally (dots escaped)."""
-    out = current
-    for suffix, mime in suffixes.items():
-        out = F.when(F.lower(name).endswith(suffix.lower()), F.lit(mime)).otherwise(out)
-    return out
-
-
 def backfill_section_names(sections: DataFrame, courses: DataFrame) -> DataFrame:
     """Name unnamed sections of topic-format courses "Topic <n>" (section 0 keeps its name)."""
     fmt = courses.select("courseid", F.col("format").alias("__format"))

@@ -68,12 +68,3 @@ def load(spark: SparkSession, base_dir: str, name: str, columns: list[str] | Non
     """Read one table with its declared schema; optional column projection reaches the scan."""
     df = spark.read.schema(schema_of(name)).parquet(table_path(base_dir, name))
     return df.select(*columns) if columns else df
-
-
-def scan_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None,
-               where=None) -> DataFrame:
-    """Projected, filtered scan: the predicate and the column list are pushed to Parquet."""
-    df = load(spark, base_dir, name)
-    if where is not None:
-        df = df.where(where)
-    return df.select(*columns) if columns else df

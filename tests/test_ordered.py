@@ -29,7 +29,7 @@ def test_group_scan_matches_brute_force_with_hot_group(spark):
         g = "hot" if i % 3 else f"g{rnd.randint(0, 40)}"
         rows.append((g, rnd.randint(0, 50), i, rnd.choice([None, rnd.randint(0, 9)]), rnd.random() < 0.4))
     df = spark.createDataFrame(rows, "g string, t int, id int, v int, f boolean")
-    res = group_scan(df, ["g"], ["t", "id"], flag=F.col("f"), carry=["v"], partitions=7).collect()
+    res = group_scan(df, ["g"], ["t", "id"], flag=F.col("f"), carry=["v"], cut=F.expr("t div 7")).collect()
     expect = _brute(rows, lambda r: r[4])
     assert len(res) == len(rows)
     for r in res:
@@ -39,7 +39,7 @@ def test_group_scan_matches_brute_force_with_hot_group(spark):
 def test_group_scan_without_flag_counts_all_rows(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), (None, 3), (None, 4)], "g string, t int")
     res = {(r.g, r.t): (r.position, r.flagged_before, r.prev_t)
-           for r in group_scan(df, ["g"], ["t"], carry=["t"], partitions=3).collect()}
+           for r in group_scan(df, ["g"], ["t"], carry=["t"], cut=F.col("t")).collect()}
     assert res[("a", 2)] == (2, 1, 1)
     assert res[("b", 1)] == (1, 0, None)
     assert res[(None, 4)] == (2, 1, 3)

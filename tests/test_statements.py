@@ -28,7 +28,7 @@ def test_reject_reasons_in_order(spark):
     reasons = [rows[i].reason for i in range(len(rows))]
     assert reasons == [None, "malformed", "malformed", "malformed", "actor_type", "object_type",
                        "attachment_usagetype", "attachment_display", "attachment_contenttype", "attachment_length",
-                       None, "attachment_sha2", "malformed"]
+                       "attachment_length", "attachment_sha2", "malformed"]
     assert (rows[0].actor_type, rows[0].object_type, rows[0].verb, rows[0].score_scaled) == (
         "Agent", "Activity", "http://v/x", 0.5)
     assert rows[1].actor_type is None and rows[1].verb is None
