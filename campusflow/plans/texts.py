@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from campusflow.operators.filters import filter_keywords, filter_visible
 from campusflow.operators.html import TEXT, html_nodes
 from campusflow.operators.joins import latest_row
+from campusflow.operators.ordered import top_k
 from campusflow.plans.content import luminance
 from campusflow.plans.membership import nfc
+from campusflow.session import written_table
 from campusflow.sources.tables import load
 
 # Titles that say nothing about an object.
@@ -77,29 +79,62 @@ def page_accessibility(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- plagiarism
 
-def plagiarism_check_of(texts: DataFrame, size: int = 5, threshold: float = 0.15) -> DataFrame:
+def _rare_pairs(held: DataFrame, frequent: DataFrame) -> DataFrame:
+    """(``textid``, ``other``, ``n``): how many of the passages that few texts hold two users' texts share."""
+    shared = (held.join(frequent, ["cmid", "passage"], "left_anti")
+              .groupBy("cmid", "passage").agg(F.array_sort(F.collect_list(F.struct("textid", "userid"))).alias("texts"))
+              .where(F.size("texts") > 1).groupBy("texts").agg(F.count("*").alias("n")))
+    return (shared.select("texts", "n", F.explode("texts").alias("a")).select("a", "n", F.explode("texts").alias("b"))
+            .where("a.userid <> b.userid")
+            .groupBy(F.col("a.textid").alias("textid"), F.col("b.textid").alias("other")).agg(F.sum("n").alias("n")))
+
+
+def _best_by_frequent(quoting: DataFrame) -> DataFrame:
+    """(``textid``, ``best``): for each text, the other user's text that shares most frequent passages with it.
+
+    Texts with the same frequent passages form a kind, and only kinds are compared. Of a kind, the lowest
+    texts of two users are enough: one of them is by somebody else than the author of any text.
+    """
+    authors = quoting.groupBy("cmid", "kind", "userid").agg(F.min("textid").alias("textid"))
+    lowest = top_k(authors, ["cmid", "kind"], [F.asc("textid")], 2).drop("rank")
+    marks = quoting.groupBy("cmid", "kind").agg(F.first("frequent").alias("frequent")).select("cmid", "kind", F.explode("frequent").alias("passage"))
+    near = (marks.join(marks.withColumnRenamed("kind", "other"), ["cmid", "passage"])
+            .groupBy("cmid", "kind", "other").agg(F.count("*").alias("n")))
+    others = (near.join(lowest.withColumnRenamed("kind", "other"), ["cmid", "other"])
+              .groupBy("cmid", "kind", "userid").agg(F.max(F.struct("n", (-F.col("textid")).alias("other"))).alias("best")))
+    best = top_k(others, ["cmid", "kind"], [F.desc("best")], 2).select("cmid", "kind", F.col("userid").alias("author"), "best")
+    return quoting.join(best, ["cmid", "kind"]).where("userid <> author").select("textid", "best")
+
+
+def plagiarism_check_of(texts: DataFrame, size: int = 5, threshold: float = 0.15, often: int = 64) -> DataFrame:
     """Per text, the greatest share of its passages that one text of another user holds too.
 
-    Passages that the same texts share are counted together before any texts are paired, so two
-    texts meet once per such set of texts and not once per passage.
+    Texts are paired by the passages that at most ``often`` texts of an assignment hold. More frequent ones,
+    such as the question that everybody quotes, would pair each text with each: they are counted for
+    these pairs, and beyond them compared once for all texts that hold the same ones.
     """
     words = F.array_remove(F.split(F.lower(nfc(F.coalesce("body", F.lit("")))), r"[^\p{L}\p{Nd}]+"), "")
     passages = F.when(F.size("words") >= size, F.array_distinct(F.transform(
         F.sequence(F.lit(1), F.size("words") - (size - 1)),
-        lambda k: F.array_join(F.slice("words", k, size), " "))))
-    texts = texts.select("textid", "cmid", "userid", words.alias("words")).select("textid", "cmid", "userid",
-                                                                                  passages.alias("passages"))
-    shared = (texts.select("cmid", F.struct("textid", "userid").alias("text"), F.explode("passages").alias("passage"))
-              .groupBy("cmid", "passage").agg(F.array_sort(F.collect_list("text")).alias("texts"))
-              .where(F.size("texts") > 1).groupBy("cmid", "texts").agg(F.count("*").alias("n")))
-    pairs = (shared.select("texts", "n", F.explode("texts").alias("a")).select("a", "n", F.explode("texts").alias("b"))
-             .where("a.userid <> b.userid")
-             .groupBy(F.col("a.textid").alias("textid"), F.col("b.textid").alias("other")).agg(F.sum("n").alias("n")))
-    best = pairs.groupBy("textid").agg(F.max(F.struct("n", -F.col("other"))).alias("best"))
+        lambda k: F.md5(F.array_join(F.slice("words", k, size), " ").cast("binary")))))
+    texts = written_table(texts.select("textid", "cmid", "userid", words.alias("words"))
+                          .select("textid", "cmid", "userid", passages.alias("passages")), "passages")
+    held = texts.select("cmid", "textid", "userid", F.explode("passages").alias("passage"))
+    frequent = written_table(held.groupBy("cmid", "passage").count().where(F.col("count") > often).drop("count"), "frequent-passages")
+    quoting = written_table(
+        held.join(frequent, ["cmid", "passage"]).groupBy("cmid", "textid", "userid").agg(F.sort_array(F.collect_list("passage")).alias("frequent"))
+        .withColumn("kind", F.md5(F.array_join("frequent", "").cast("binary"))), "quoting-texts")
+
+    quoted = quoting.select("textid", "frequent")
+    both = F.size(F.array_intersect("frequent", "also"))
+    pairs = (_rare_pairs(held, frequent).join(quoted, "textid", "left")
+             .join(quoted.toDF("other", "also"), "other", "left")
+             .select("textid", F.struct((F.col("n") + F.when(both > 0, both).otherwise(0)).alias("n"), (-F.col("other")).alias("other")).alias("best")))
+    best = pairs.unionByName(_best_by_frequent(quoting)).groupBy("textid").agg(F.max("best").alias("best"))
     overlap = F.when(F.col("n_passages") > 0, F.coalesce("best.n", F.lit(0)) / F.col("n_passages"))
     return (texts.select("textid", "cmid", "userid", F.size(F.coalesce("passages", F.array())).alias("n_passages"))
             .join(best, "textid", "left")
-            .select("textid", "cmid", "userid", overlap.alias("overlap"), (-F.col("best.col2")).alias("matched_textid"),
+            .select("textid", "cmid", "userid", overlap.alias("overlap"), (-F.col("best.other")).alias("matched_textid"),
                     F.coalesce(overlap > threshold, F.lit(False)).alias("flagged")))
 
 

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from campusflow.plans import enrolling, grades, maintenance, reviews, texts
@@ -68,3 +70,26 @@ def test_written_upload_has_accounts_cohorts_and_enrolments(spark, sf001, tmp_pa
     assert enrolments.select("enrolid").distinct().count() == enrolments.count()
     unknown = enrolments.where("timecreated = 1769904000").join(learners.where("not deleted"), "userid", "left_anti")
     assert unknown.count() == 0
+
+
+@pytest.mark.parametrize("often", [1, 5])
+def test_plagiarism_where_everybody_quotes_the_question(spark, often):
+    """Made-up submissions: most hold the question or a part of it, and some copy from each other."""
+    rnd = random.Random(often)
+    question = "explain in your own words how tides follow the moon and the sun".split()
+    word = lambda: f"w{rnd.randrange(4000)}"
+    bodies = []
+    for k in range(120):
+        own = [word() for _ in range(rnd.randrange(12))]
+        copied = rnd.choice(bodies).split()[-8:] if k > 5 and rnd.random() < 0.3 else []
+        bodies.append(" ".join(question[rnd.choice([0, 0, 0, 4, 20]):] + own + copied))
+    rows = [(k, k % 2, rnd.randrange(40), body) for k, body in enumerate(bodies)]
+    passages = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, bodies)]
+    expected = set()
+    for k, cmid, user, _ in rows:
+        shared = [(len(passages[k] & passages[o]), -o) for o, c, u, _ in rows if c == cmid and u != user]
+        n, other = max(shared)
+        expected.add((k, round(n / len(passages[k]), 9) if passages[k] else None, -other if n else None))
+    df = spark.createDataFrame(rows, "textid bigint, cmid bigint, userid bigint, body string")
+    got = texts.plagiarism_check_of(df, often=often).collect()
+    assert {(r.textid, None if r.overlap is None else round(r.overlap, 9), r.matched_textid) for r in got} == expected
