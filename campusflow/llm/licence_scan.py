@@ -4,12 +4,29 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from campusflow.llm.common import read
 
+_BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+    "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and "
+    "the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of "
+    "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. ")
+_BSD_NAMES = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+              "products derived from this software without specific prior written permission. ")
+_BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+    "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF "
+    "USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT "
+    "LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED "
+    "OF THE POSSIBILITY OF SUCH DAMAGE.")
+
 # Usual notices and short licences by SPDX identifier; words in angle brackets vary and are left out.
 TEMPLATES: list[tuple[str, str]] = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -33,6 +50,8 @@ TEMPLATES: list[tuple[str, str]] = [
             "WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
             "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD-3-Clause", _BSD_TERMS + _BSD_NAMES + _BSD_DISCLAIMER),
+    ("BSD-2-Clause", _BSD_TERMS + _BSD_DISCLAIMER),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
@@ -62,6 +81,8 @@ class Templates:
     def __init__(self, templates: list[tuple[str, str]], least: float):
         self.least = least
         self.sorted = sorted(((len(b), name, b) for name, text in templates if (b := bigrams(text))), key=lambda t: t[:2])
+        self.all = frozenset().union(*(b for _, _, b in self.sorted))
+        self.largest = max((size for size, _, _ in self.sorted), default=0)
 
     def best(self, found: frozenset[tuple[str, str]]) -> tuple[float, str] | None:
         """The most similar template of at least ``least``.
@@ -94,19 +115,51 @@ def passages(text: str) -> Iterator[tuple[int, int, str]]:
         start = k + 1
 
 
+def paragraph_runs(text: str, known: Templates) -> Iterator[tuple[int, int, str]]:
+    """(first line, last line, text) of successive paragraphs that may be one licence together.
+
+    A run is at most as long as a text similar to the largest template. It begins and ends with a paragraph
+    of which the templates hold a good part: without any other one, the run would be more similar to them.
+    """
+    lines, parts, start = text.split("\n"), [], 0
+    for k, line in enumerate([*lines, ""]):
+        if not line.strip():
+            if k > start:
+                words = re.findall(r"\w+", "\n".join(lines[start:k]).lower())
+                within = frozenset(zip(words, words[1:]))
+                parts.append((start, k - 1, len(words), within, len(within & known.all) + 1 >= known.least / 2 * len(within)))
+            start = k + 1
+    reach = (2 - known.least) / known.least
+    for i, (first, _, size, within, likely) in enumerate(parts):
+        if not likely or not within:
+            continue
+        seen = set(within)
+        for n, (_, last, more, within, fits) in enumerate(islice(parts, i + 1, i + 1 + known.largest), 2):
+            size += more
+            if size > known.largest * reach:
+                break
+            if within <= seen:
+                continue
+            seen |= within
+            # The n + 1 bigrams at the ends of the paragraphs may be known too.
+            if fits and (len(seen & known.all) + n + 1) * reach >= len(seen):
+                yield first, last, "\n".join(lines[first:last + 1])
+
+
 def find_licences(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, least: float = 0.8) -> DataFrame:
     """One row per passage that is a licence notice: ``licence``, its ``dice`` and the lines it takes.
 
-    Passages are lines and paragraphs. Null and empty texts hold none; repeated rows give repeated results.
+    Passages are lines, paragraphs and runs of paragraphs. Null and empty texts hold none; repeated rows give repeated results.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Templates(templates, least)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0), batch.column(1)):
-                found = [(best[1], best[0], first, last) for first, last, passage in passages(text.as_py() or "")
+                text = text.as_py() or ""
+                found = [(best[1], best[0], first, last) for first, last, passage in chain(passages(text), paragraph_runs(text, known))
                          if (best := known.best(bigrams(passage)))]
-                # Of a paragraph and a line in it, the more similar one is the notice.
+                # Of passages that overlap, the most similar one is the notice.
                 rows += [(doc.as_py(), *f) for f in found
                          if not any(f[2] <= g[3] and g[2] <= f[3] and (g[1], f[3] - f[2]) > (f[1], g[3] - g[2]) for g in found)]
             if rows:

@@ -33,3 +33,20 @@ def test_finds_notices(spark, docs, no_docs):
 @pytest.mark.parametrize("text", ["", " ", "..."])
 def test_no_words_no_bigrams(text):
     assert not licence_scan.bigrams(text)
+
+
+@pytest.mark.parametrize("name,breaks", [
+    ("MIT", ["The above copyright", "THE SOFTWARE IS"]), ("Apache-2.0", ["You may obtain", "http:", "Unless required"]),
+    ("BSD-2-Clause", ["1. Redis", "2. Redis", "THIS SOFTWARE IS"]), ("BSD-3-Clause", ["1. Redis", "2. Redis", "3. Neither", "THIS SOFTWARE IS"])])
+def test_whole_licences_with_blank_lines(spark, name, breaks):
+    text = next(t for n, t in licence_scan.TEMPLATES if n == name and len(t) > 400)
+    for at in breaks:
+        text = text.replace(at, "\n\n" + at)
+    text = f"Tide tables\n\nCopyright (c) 2020 Some Author\n\n{text}\n\nThe tables begin here, with the moon of May.\n\nEnd"
+    found = licence_scan.find_licences(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).collect()
+    assert [(r.licence, r.first_line, r.last_line) for r in found] == [(name, 4, 4 + 2 * len(breaks))]
+
+
+def test_many_short_paragraphs(spark):
+    text = "of the\n\n" * 50_000 + "\n\n".join(f"to the {k} of the software" for k in range(2_000))
+    assert licence_scan.find_licences(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).count() == 0
