@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import secrets
 from bisect import bisect, insort
 
 import pyarrow as pa
@@ -33,9 +34,10 @@ COUNTRY = re.compile(
     r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|21[12368]|2[2346]\d|25[0-8]|29[01789]|35\d|37\d"
     r"|38[0-35-79]|42[013]|50\d|59\d|67[02-9]|68[0-35-9]|69[0-2]|80[08]|85[02356]|87[08]|88[0-368]|96[0-8]|97[0-79]|99[2-68])")
 PATTERN = re.compile(
-    r"(?P<email>[\w.+-]*\w@\w[\w-]*(?:\.\w[\w-]*)+)"
-    r"|(?P<card>(?<![\w.])\d(?:[ -]?\d){12,18}(?![\w]))"
-    r"|(?P<phone>(?<!\w)\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w))"
+    r"(?P<email>(?<![\w.+-])[\w.+-]++(?<=\w)@\w[\w-]*(?:\.\w[\w-]*)+)"
+    r"|(?P<card>(?<![\w.])(?!1\d{12}\b)\d(?:[ -]?\d){12,18}(?![\w]))"
+    r"|(?P<phone>(?<!\w)\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)"
+    r"|(?<![\w.-])(?:\d{3}([.-])\d{3}\4\d{4}|0\d{2,4}[ /]\d{6,8})(?![\w-]|\.\d))"
     r"|(?P<address>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d))"
     rf"|\b(?P<title>{'|'.join(TITLES)})\.? (?P<name>{_LEAD}{_PART}(?:(?:-| {_LEAD}){_PART})*)")
 # Syllables of invented names by script, and the endings that mark them as a woman's or a man's.
@@ -85,7 +87,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         # Two more letters, as short local parts leave too few choices. The host is one that nobody can own.
         return f"{_like(local, draw)}{_like('aa' + 'a' * min(attempt, 8), draw)}@{_like(host.split('.')[0], draw)}.example.com"
     if kind == "address":
-        return ".".join(["10", *(str(draw.below(256)) for _ in range(3))])
+        # Private addresses first, then those that nobody uses, then any: they never run out.
+        first = 10 if attempt < 8 else 240 + draw.below(16) if attempt < 16 else draw.below(256)
+        return ".".join(map(str, [first, *(draw.below(256) for _ in range(3))]))
     if kind == "card":
         digits = re.sub(r"\D", "", value)
         new = digits[0] + _like(digits[1:-1], draw)
@@ -212,6 +216,10 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
             .select("doc_id", F.col("new.text").alias("text"), "rest", F.col("new.n").alias("n_replaced")))
 
 
-def private_documents(spark: SparkSession, sf_dir: str, key: bytes = b"set a secret key of your own") -> DataFrame:
-    """Every document with surrogates in place of personal data."""
-    return replace_personal_data(read(spark, sf_dir, "documents"), key).select("doc_id", "text", "n_replaced")
+def private_documents(spark: SparkSession, sf_dir: str, key: bytes | None = None) -> DataFrame:
+    """Every document with surrogates in place of personal data.
+
+    Who knows ``key`` can tell which surrogate a name gets, so keep it secret. Without one, a new key is drawn:
+    the surrogates of two runs then have nothing in common.
+    """
+    return replace_personal_data(read(spark, sf_dir, "documents"), key or secrets.token_bytes(32)).select("doc_id", "text", "n_replaced")

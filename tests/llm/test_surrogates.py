@@ -60,6 +60,20 @@ def test_many_entities_stay_distinct(spark):
     assert len(turn) >= 20 and len(set(new)) == len(values) and not set(new) & {v for _, v in values}
 
 
+def test_very_long_words_and_plain_numbers():
+    """Words of a million characters, and numbers with and without the form of a phone; all made up."""
+    found = lambda text: [(text[a:b], kind) for a, b, kind, _ in surrogates.entities(text)]
+    assert found("0af3" * 250_000) == [] and found("a." * 500_000) == []
+    assert found("x" * 1_000_000 + "@a.test")[0][1] == "email"
+    assert found("call 555-123-4567 or 0171 5551234.") == [("555-123-4567", "phone"), ("0171 5551234", "phone")]
+    assert found("at 1700000000000, 2024-01-01, 12-345-6789, 555-123.4567") == []
+
+
+def test_addresses_do_not_run_out():
+    tries = [surrogates.surrogate(KEY, "address", "97.51.17.173", k) for k in range(40)]
+    assert len(set(tries)) == 40 and tries[0].startswith("10.") and len({t.split(".")[0] for t in tries[16:]}) > 10
+
+
 def test_odd_tables(docs, no_docs):
     assert surrogates.replace_personal_data(no_docs, KEY).count() == 0
     done = surrogates.replace_personal_data(docs.union(docs), KEY)
