@@ -38,7 +38,8 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, captured: st
 
     The page with the smallest id of those with equal payloads of at least ``min_bytes`` is a response
     record, the others revisit it and hold its HTTP header only. A null html is an empty payload, and a
-    null url the page's record id. Pages are captured a second apart from ``captured`` on, in order of their ids.
+    null url the page's record id. Pages are captured a second apart from ``captured`` on, in order of their ids,
+    and in turns of a billion seconds, as dates have four digits for the year.
     """
     payload = F.coalesce(F.col("html"), F.lit(""))
     size = F.octet_length(payload)
@@ -50,7 +51,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, captured: st
              .where("page_id <> original").select("page_id", "original").distinct())
     again = written_table(again, "revisits")  # its size is then known, and pages need no shuffle where it is small
     name = lambda page: F.concat(F.lit("<urn:page:"), page, F.lit(">"))
-    time = F.date_format(F.timestamp_seconds(F.unix_timestamp(F.to_timestamp(F.lit(captured))) + F.col("page_id")),
+    time = F.date_format(F.timestamp_seconds(F.unix_timestamp(F.to_timestamp(F.lit(captured))) + F.pmod("page_id", F.lit(10**9))),
                          "yyyy-MM-dd'T'HH:mm:ss'Z'")
     url = F.regexp_replace(F.coalesce("url", F.concat(F.lit("urn:page:"), "page_id")), r"[\x00-\x20]", "%20")
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "bytes",

@@ -60,3 +60,10 @@ def test_empty_and_nameless_pages(pages):
     assert warc.archive_index(pages.where("false")).count() == 0
     assert warc.archive_index(pages.selectExpr("cast(null as bigint) page_id", "url", "html")).count() == 0
     assert warc.archive_index(pages.union(pages)).count() == 2 * len(PAGES)
+
+
+def test_very_large_page_ids(spark):
+    ids = [5, 3 * 10**11, 10**15 + 7, 2**63 - 1, -4]
+    pages = spark.createDataFrame([(k, "http://a.test/", f"page {k}") for k in ids], "page_id bigint, url string, html string")
+    index = warc.archive_index(pages).collect()
+    assert sorted(r.page_id for r in index) == sorted(ids) and all(len(r.captured) == 20 for r in index)
