@@ -2,8 +2,8 @@
 
 The model sees up to ``SPAN`` subwords and predicts the next one: its class first, then the subword
 in the class. Rare subwords share what is predicted for them by their counts over all training texts.
-It is trained in numpy, side by side on every part of the training texts, and the parts' weights are
-averaged after each round. A text is scored in overlapping windows, each subword once.
+It is trained in numpy on all subwords of the training texts, side by side on every part of them, and the parts'
+weights are averaged after each round. A text is scored in overlapping windows, each subword once.
 """
 
 from __future__ import annotations
@@ -153,7 +153,7 @@ class Model:
     def attend(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
         """The hidden state ``h`` at each place, from the inputs up to there, and the steps to it."""
         w = self.parts(self.weights)
-        x = w["symbol"][inputs]
+        x = w["symbol"].take(inputs, axis=0)
         x += w["place"]
         q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
         a = _exp((q * WIDTH ** -0.5) @ np.ascontiguousarray(k.transpose(0, 2, 1)))
@@ -173,7 +173,9 @@ class Model:
         of_class = (wanted % CLASSES).astype(np.uint8)
         order = np.argsort(of_class, kind="stable")
         ends = np.r_[0, np.cumsum(np.bincount(of_class, minlength=CLASSES))]
-        r, member = np.maximum(hidden[order], 0), wanted[order] // CLASSES
+        place = np.empty_like(order)  # of each row among those in order
+        place[order] = np.arange(len(order))
+        r, member = np.maximum(hidden.take(order, axis=0), 0), wanted[order] // CLASSES
         back = np.zeros_like(r) if slope is not None else None
 
         def choose(rows: slice, matrix: str, bias: str, at, choice: np.ndarray) -> np.ndarray:
@@ -186,7 +188,7 @@ class Model:
                 z /= total[:, None]
                 z[np.arange(len(z)), choice] -= 1
                 slope[matrix][at] += r[rows].T @ z
-                slope[bias][at] += z.sum(axis=0)
+                slope[bias][at] += np.ones(len(z), np.float32) @ z
                 back[rows] += z @ w[matrix][at].T
             return share
 
@@ -198,13 +200,10 @@ class Model:
             if ends[c] < ends[c + 1]:
                 rows = slice(ends[c], ends[c + 1])
                 logs[rows] += choose(rows, "member", "member_bias", c, member[rows])
-        in_order = np.empty_like(logs)
-        in_order[order] = logs
-        if slope is None:
-            return in_order, None
-        slope_back = np.empty_like(back)
-        slope_back[order] = back * (r > 0)
-        return in_order, slope_back
+        if slope is not None:
+            back *= r > 0
+            back = back.take(place, axis=0)
+        return logs[place], back
 
     def gradient(self, inputs: np.ndarray, wanted: np.ndarray, real: np.ndarray) -> np.ndarray:
         """Of the mean negative log probability of the ``wanted`` symbols where they are ``real``."""
@@ -212,19 +211,23 @@ class Model:
         f["a"] /= f["total"]
         out = np.zeros_like(self.weights)
         g = self.parts(out)
-        dh = np.zeros_like(f["h"])
-        dh[real] = self.predict(f["h"][real], wanted[real], g)[1]
         flat = lambda m: m.reshape(-1, m.shape[-1])
-        da = dh @ f["v"].transpose(0, 2, 1)
-        ds = f["a"] * (da - (f["a"] * da).sum(axis=2, keepdims=True)) * WIDTH ** -0.5
-        dx = dh
-        for name, part in (("query", ds @ f["k"]), ("key", ds.transpose(0, 2, 1) @ f["q"]),
+        dh, some = np.zeros_like(f["h"]), np.flatnonzero(real)
+        flat(dh)[some] = self.predict(flat(f["h"]).take(some, axis=0), wanted.ravel()[some], g)[1]
+        ds = dh @ f["v"].transpose(0, 2, 1)
+        ds -= ((f["a"] * ds) @ np.ones(SPAN, np.float32))[:, :, None]
+        ds *= f["a"]
+        dx = dh.copy()
+        for name, part in (("query", ds @ f["k"] * WIDTH ** -0.5), ("key", ds.transpose(0, 2, 1) @ f["q"] * WIDTH ** -0.5),
                            ("value", f["a"].transpose(0, 2, 1) @ dh)):
             g[name] += flat(f["x"]).T @ flat(part)
-            dx = dx + part @ w[name].T
+            flat(dx)[:] += flat(part) @ w[name].T
         g["place"] += dx.sum(axis=0)
-        np.add.at(g["symbol"], inputs.ravel(), flat(dx))
-        return out / max(real.sum(), 1)
+        symbols = inputs.ravel().astype(np.uint16)
+        order = np.argsort(symbols, kind="stable")
+        first = np.flatnonzero(np.diff(symbols[order], prepend=SYMBOLS + 1))
+        g["symbol"][symbols[order[first]]] += np.add.reduceat(flat(dx).take(order, axis=0), first, axis=0)
+        return out / max(len(some), 1)
 
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The log10 probability of each text."""
@@ -237,16 +240,24 @@ class Model:
             part, first = doc[k:k + 16 * _BLOCK], turn[k:k + 16 * _BLOCK]
             inputs, targets, real = self.windows(ids, offsets, first * step, part)
             scored = real & ((np.arange(SPAN) >= OVERLAP) | (first == 0)[:, None])
-            hidden = [self.attend(inputs[b:b + _BLOCK])["h"][scored[b:b + _BLOCK]] for b in range(0, len(part), _BLOCK)]
-            logs = np.zeros(inputs.shape)
-            logs[scored] = self.predict(np.concatenate(hidden), self.symbol[targets[scored]])[0]
-            np.add.at(total, part, logs.sum(axis=1))
+            some = np.flatnonzero(scored)
+            hidden = np.concatenate([self.attend(inputs[b:b + _BLOCK])["h"] for b in range(0, len(part), _BLOCK)])
+            logs = self.predict(hidden.reshape(-1, WIDTH).take(some, axis=0), self.symbol[targets.ravel()[some]])[0]
+            total += np.bincount(part[some // SPAN], weights=logs, minlength=len(sizes))
         return total / math.log(10)
 
 
-def train(ids: DataFrame, counts: np.ndarray, rounds: int = 2, stretch: int = 512, batch: int = 128,
-          rate: float = 0.03) -> Model:
-    """Train on a window in each ``stretch`` subwords of every training text in each round, at a place that changes."""
+def lessons(sizes: np.ndarray, turn: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts and places of the windows to learn from in a round. Over all rounds, each subword is in one of them."""
+    each = -(-sizes // SPAN)
+    doc = np.repeat(np.arange(len(sizes)), each)
+    window = np.arange(len(doc)) - np.repeat(np.cumsum(each) - each, each)
+    now = (doc + window) % rounds == turn
+    return doc[now], window[now] * SPAN
+
+
+def train(ids: DataFrame, counts: np.ndarray, rounds: int = 2, batch: int = 1024, rate: float = 0.03) -> Model:
+    """Train on every subword of every training text once; the windows of each text are dealt out over the rounds."""
     model = Model(counts)
     for turn in range(rounds):
 
@@ -255,11 +266,7 @@ def train(ids: DataFrame, counts: np.ndarray, rounds: int = 2, stretch: int = 51
             mean, square = np.zeros_like(own.weights), np.zeros_like(own.weights)
             for rows in batches:
                 values, offsets = _flat(rows.column(0))
-                sizes = np.diff(offsets)
-                each = -(-sizes // stretch)
-                doc = np.repeat(np.arange(len(sizes)), each)
-                begin = (np.arange(len(doc)) - np.repeat(np.cumsum(each) - each, each) + rng.random(len(doc))) * stretch
-                begin = np.clip(begin, 0, np.maximum(sizes[doc] - SPAN, 0)).astype(np.int64)
+                doc, begin = lessons(np.diff(offsets), turn, rounds)
                 order = rng.permutation(len(doc))
                 for k in range(0, len(order), batch):
                     some = order[k:k + batch]

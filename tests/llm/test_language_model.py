@@ -82,6 +82,25 @@ def test_training_helps_on_texts_held_out(spark, sf001, ranks):
     assert score(lm.train(ids, counts)) > 0.9 * score(lm.Model(counts))
 
 
+def test_training_covers_whole_texts(spark):
+    """Each subword stands once in a long text, so the vector of one that was passed over would stay as it was."""
+    text = np.random.default_rng(4).permutation(1000).astype(np.uint16)
+    ids = spark.createDataFrame([(False, bytearray(text.tobytes()))], "held_out boolean, ids binary")
+    counts = lm.subword_counts(ids)
+    start, model = lm.Model(counts), lm.train(ids, counts)
+    moved = (start.parts(start.weights)["symbol"] != model.parts(model.weights)["symbol"]).any(axis=1)
+    assert moved[model.symbol[text[:-1]]].all()
+
+
+def test_windows_to_learn_from_meet_each_subword_once():
+    sizes = np.array([1, 32, 33, 1000, 64])
+    seen = [np.zeros(n, int) for n in sizes]
+    for turn in range(3):
+        for doc, begin in zip(*lm.lessons(sizes, turn, 3)):
+            seen[doc][begin:begin + lm.SPAN] += 1
+    assert all((s == 1).all() for s in seen)
+
+
 def test_empty_tables(no_docs, ranks):
     assert lm.score_texts(no_docs, ranks).count() == 0
 
