@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from campusflow.operators.html import parse_nodes
+from campusflow.operators.html import node_frames, parse_nodes
 from campusflow.plans import content as c
 from tests.oracle import assert_same_rows, duckdb_rows
 
@@ -33,6 +33,15 @@ def test_parser_repairs_unclosed_markup():
     assert not any(n["parent_id"] == img["node_id"] for n in nodes)
 
 
+def test_node_table_comes_in_small_frames():
+    """Many posts, and one nested very deeply, never fill one frame."""
+    posts = [(k, "<p>a <b>b</b></p>" * 20) for k in range(500)] + [(500, "<div>" * 1000 + "x")]
+    frames = list(node_frames(posts, most=5000))
+    assert max(len(f) + f["ancestors"].map(len).sum() for f in frames) <= 5000 + 1000
+    assert sum(map(len, frames)) == 500 * 80 + 1001
+    assert frames[-1].iloc[-1]["ancestors"] == list(range(1, 1001)) and frames[-1].iloc[-1]["ancestor_tags"] == ["div"] * 1000
+
+
 def test_images_pass_and_fail(spark):
     nodes = _nodes(spark, [(1, 1, '<img src="pond-7.png" alt="pond-7.png">'), (2, 1, '<img src="pond-7.png" alt="Ducks on a pond">'),
                            (3, 1, '<img src="a.png"><img src="b" alt=" "><img src="c" role="presentation">'),
