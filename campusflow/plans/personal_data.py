@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from campusflow.session import new_work_dir
+from campusflow.session import new_work_dir, written_table
 from campusflow.sources.tables import load
 
 # The columns of each table that name a person by id.
@@ -24,11 +24,25 @@ def whole_record(columns: list[str]) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
 
 
+def about(records: DataFrame, named: DataFrame, users: DataFrame) -> DataFrame:
+    """Those of ``records`` that are about one of ``users``; ``named`` holds every userid in them.
+
+    Either most people are wanted or few, so the shorter list is joined: it is small as a rule, and then the records stay in place.
+    """
+    wanted = users.select("userid", F.lit(True).alias("wanted")).distinct()
+    people = written_table(named.distinct().join(wanted, "userid", "left"), "people")
+    n, n_wanted = people.agg(F.count("*"), F.count("wanted")).first()
+    few = n_wanted * 2 < n
+    listed = people.where(F.col("wanted").isNotNull() if few else F.col("wanted").isNull()).select("userid")
+    listed = written_table(listed, "listed-people")  # its size is then known to the planner
+    return records.where("userid is not null").join(listed, "userid", "left_semi" if few else "left_anti")
+
+
 def person_records(tables: dict[str, DataFrame], users: DataFrame) -> DataFrame:
-    """(``userid``, ``table_name``, ``record``): each record once for each of ``users`` that it names.
+    """(``userid``, ``table_name``, ``record``): each record for each of ``users`` that it names.
 
     ``tables`` holds the tables of ``PERSON_COLUMNS`` by name. Answers to questions name nobody themselves;
-    they belong to the user of their quiz attempt. Rows that are equal in all columns are one record.
+    they belong to the user of their quiz attempt. Rows that are equal in all columns come as often as they are stored.
     """
     def named(name: str) -> DataFrame:
         df = tables[name].withColumn("record", whole_record(tables[name].columns))
@@ -39,16 +53,25 @@ def person_records(tables: dict[str, DataFrame], users: DataFrame) -> DataFrame:
         return df.select(F.explode(people).alias("userid"), F.lit(name).alias("table_name"), "record")
 
     everyone = reduce(DataFrame.unionByName, map(named, PERSON_COLUMNS))
-    return everyone.join(users.select("userid").distinct(), "userid", "left_semi").distinct()
+    ids = [tables[name].select(F.explode(F.array(*columns)).alias("userid")) for name, columns in PERSON_COLUMNS.items()
+           if name != "question_attempts"]  # its people are among those of quiz_attempts
+    return about(everyone, reduce(DataFrame.unionByName, ids), users)
 
 
-def export_records(records: DataFrame, path: str) -> None:
-    """Write the records in order of their person, so that reading one person's opens only the files that hold them.
+def in_order(records: DataFrame) -> DataFrame:
+    """Each record once, in order of their person; a person with very many records is spread over several partitions.
 
-    A person with very many records is spread over several files.
+    Equal records share a range, so the one shuffle that puts records in order also brings copies together.
     """
-    order = ["userid", "table_name", F.xxhash64("record")]
-    records.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    place = ["userid", "table_name", "part"]
+    same = Window.partitionBy(*place, "record").orderBy("part")
+    return (records.withColumn("part", F.xxhash64("record")).repartitionByRange(*place)
+            .withColumn("copy", F.row_number().over(same)).where("copy = 1").drop("part", "copy"))
+
+
+def export_records(records: DataFrame, path: str) -> None:
+    """Write each record once, in order of their person, so that reading one person's opens only the files that hold them."""
+    in_order(records).write.option("compression", "zstd").parquet(path)
 
 
 def personal_data_export(spark: SparkSession, base_dir: str, users: list[int] | None = None, out_dir: str | None = None) -> DataFrame:

@@ -33,6 +33,21 @@ def test_one_persons_export_is_theirs_alone_and_complete(spark, odd, tmp_path):
     assert record["userid"] == user and set(record) == set(schema_of("learners").names)
 
 
+def test_records_are_shuffled_once(spark):
+    records = spark.createDataFrame([(k % 3, "texts", f"record {k % 7}") for k in range(200)], "userid bigint, table_name string, record string")
+    done = personal_data.in_order(records)
+    assert done._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(map(tuple, done.collect())) == sorted({(k % 3, "texts", f"record {k % 7}") for k in range(200)})
+
+
+def test_records_of_few_and_of_most_people(spark):
+    records = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (3, "d"), (None, "e")], "userid bigint, record string")
+    for wanted in ([3], [1, 3, 9], []):
+        users = spark.createDataFrame([(u,) for u in wanted], "userid bigint")
+        got = personal_data.about(records, records.select("userid"), users).collect()
+        assert sorted(r.record for r in got) == [x for u, x in ((1, "a"), (2, "b"), (3, "c"), (3, "d")) if u in wanted]
+
+
 def statement(cmid=7, raw=4, most=8, **result):
     """A made-up learning statement."""
     return json.dumps({"actor": {"name": "A"}, "verb": {"id": "http://verbs.test/answered"},
