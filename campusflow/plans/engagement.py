@@ -369,8 +369,9 @@ def dropout_classifier(spark: SparkSession, base_dir: str, seed: int = 42) -> Da
     return dropout_classifier_of(samples, f"{new_work_dir(spark, 'dropout-model')}/model", seed)
 
 
-def _regression_samples(inp: Inputs, samples: DataFrame) -> DataFrame:
-    """``samples`` with the course total as the target in place of the label."""
+def _regression_samples(inp: Inputs, samples: DataFrame | None = None) -> DataFrame:
+    """``samples`` (those at half of each course, if not given) with the course total as the target in place of the label."""
+    samples = _half_course_samples(inp) if samples is None else samples
     totals = gradebook_totals_of(inp.history, inp.modules, inp.enrolments).select(
         "courseid", "userid", F.col("total_pct").cast("double").alias("target"))
     return samples.drop("label").join(totals, ["courseid", "userid"], "left")
