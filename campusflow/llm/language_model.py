@@ -12,12 +12,13 @@ import base64
 import math
 import os
 import re
-from collections import Counter
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,17 +33,22 @@ END = VOCABULARY - 1
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Longer stretches of one kind are cut before they are encoded, as the pattern above goes through them again and again.
 LONG = re.compile(r"(\s{1000}|\S{1000})")
+# Bytes that begin a character other than white space; some characters that begin with the last four are white space.
+_INK = ~np.isin(np.arange(256), [*b" \t\n\v\f\r", 0xC2, 0xE1, 0xE2, 0xE3])
 # Weights in the order in which they are stored one after the other.
 SHAPES = {"symbol": (SYMBOLS + 1, WIDTH), "place": (SPAN, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH),
           "value": (WIDTH, WIDTH), "class": (WIDTH, CLASSES), "class_bias": (CLASSES,),
           "member": (CLASSES, WIDTH, SYMBOLS // CLASSES), "member_bias": (CLASSES, SYMBOLS // CLASSES)}
 _EARLIER = np.tril(np.ones((SPAN, SPAN), dtype=np.float32))
-_BLOCK, _ROWS = 256, 4096  # windows and rows at a time, so that they stay in the processor's cache
+_SCALE = np.float32(WIDTH ** -0.5)
+_BLOCK, _ROWS = 128, 1024  # windows and rows at a time, so that they stay in the processor's cache
 
 
 def _exp(values: np.ndarray) -> np.ndarray:
     """In place; what is far above any trained value is cut, so that sums stay finite."""
-    return np.exp(np.minimum(values, 60, out=values), out=values)
+    if values.max(initial=0) > 60:
+        np.minimum(values, 60, out=values)
+    return np.exp(values, out=values)
 
 
 @lru_cache(maxsize=1)
@@ -52,21 +58,88 @@ def _encoder(ranks: bytes) -> tiktoken.Encoding:
                              special_tokens={})
 
 
-def _lower(text: pa.StringScalar) -> bytes:
-    """The text's UTF-8 with A-Z in lower case."""
-    return (text.as_py() or "").encode().lower()
+def _flat(column: pa.Array, kind: type = np.uint16) -> tuple[np.ndarray, np.ndarray]:
+    """The subwords or bytes of all texts of a column, and where each text begins and the last one ends."""
+    if not len(column):
+        return np.zeros(0, kind), np.zeros(1, np.int64)
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64) // kind().itemsize
+    data = np.frombuffer(data, kind, offsets[-1]) if offsets[-1] else np.zeros(0, kind)
+    return data[offsets[0]:], offsets - offsets[0]
+
+
+def _runs(offsets: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """The texts in runs that hold a bounded number of subwords or bytes, or one text."""
+    done = 0
+    while done < len(offsets) - 1:
+        end = max(done + 1, int(np.searchsorted(offsets, offsets[done] + most, side="right")) - 1)
+        yield done, end
+        done = end
+
 
+def _lower(texts: pa.Array, most: int = 1 << 23) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts' UTF-8 with A-Z in lower case, and where each begins and the last one ends, some MB at a time."""
+    data, offsets = _flat(pc.fill_null(pc.ascii_lower(texts), ""), np.uint8)
+    for first, end in _runs(offsets, most):
+        part = offsets[first:end + 1]
+        yield data[part[0]:part[-1]], part - part[0]
 
-def _tokens(text: pa.StringScalar) -> list[bytes]:
-    """The words between ASCII white space, and an empty one for the end of the text."""
-    return [*_lower(text).split(), b""]
 
+def _distinct(data: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The different pieces of text between the cuts, and which of them stands after each cut but the last."""
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
+    return pieces.dictionary, pieces.indices.to_numpy()
 
-def _stretches(text: bytes, words: list[bytes]) -> list[str]:
-    """The text in pieces without very long runs of one kind; few texts have any, so only likely ones are searched."""
-    blanks = len(text) - sum(map(len, words))
-    likely = not text.isascii() or max(map(len, words), default=0) >= 1000 or blanks - len(words) > 990
-    return LONG.split(text.decode()) if likely else [text.decode()]
+
+def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words between ASCII white space begin and end, and how many each text has.
+
+    The last word of each text is an empty one, for its end.
+    """
+    ink = (data != 32) & (data - np.uint8(9) > 4)
+    begins, ends = ink.copy(), ink.copy()
+    begins[1:] &= ~ink[:-1]
+    ends[:-1] &= ~ink[1:]
+    some = np.flatnonzero(np.diff(offsets))  # texts that are not empty
+    begins[offsets[some]] = ink[offsets[some]]
+    ends[offsets[some + 1] - 1] = ink[offsets[some + 1] - 1]
+    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    at = np.searchsorted(begins, offsets)
+    return np.insert(begins, at[1:], offsets[1:]), np.insert(ends, at[1:], offsets[1:]), np.diff(at) + 1
+
+
+def _distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different words and gaps of the texts, which of them each word is, and how many words each text has."""
+    begins, ends, sizes = _words(data, offsets)
+    pieces, which = _distinct(data, np.column_stack([begins, ends]).ravel())
+    return pieces, which[::2], sizes
+
+
+def _encoded(encoder: tiktoken.Encoding, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The subwords of each text and its end, two bytes each.
+
+    No subword goes on over a blank before a character that is none, so texts are cut there and each different piece
+    is encoded once.
+    """
+    cuts = np.zeros(len(data), bool)
+    cuts[:-1] = (data[:-1] == 32) & _INK[data[1:]]
+    some = np.flatnonzero(np.diff(offsets))
+    cuts[offsets[some + 1] - 1] = False  # what follows there is another text
+    cuts[offsets[some]] = True
+    cuts = np.flatnonzero(cuts)
+    pieces, which = _distinct(data, np.append(cuts, len(data)))
+    ids, ends = array("H"), array("i", [0])
+    for piece in pieces.to_numpy(zero_copy_only=False):
+        for part in LONG.split(piece) if len(piece) >= 1000 else [piece]:
+            ids.extend(encoder.encode_ordinary(part))
+        ends.append(2 * len(ids))
+    ids.append(END)
+    ends.append(2 * len(ids))
+    ids = pa.BinaryArray.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+    at = np.searchsorted(cuts, offsets)
+    _, ends, values = ids.take(pa.array(np.insert(which, at[1:], len(ids) - 1))).buffers()
+    ends = np.frombuffer(ends, np.int32)[at + np.arange(len(at))]
+    return pa.BinaryArray.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(ends), values])
 
 
 def subwords(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -75,17 +148,14 @@ def subwords(docs: DataFrame, ranks: bytes) -> DataFrame:
     ``ids`` holds two bytes for each subword.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    kind = pa.struct([("n_tokens", pa.int64()), ("ids", pa.binary())])
 
     @F.arrow_udf("struct<n_tokens:bigint,ids:binary>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder, sizes, lists = _encoder(shared.value), [], []
-        for text in texts:
-            text = _lower(text)
-            words = text.split()
-            sizes.append(len(words) + 1)
-            ids = [i for part in _stretches(text, words) for i in encoder.encode_ordinary(part)]
-            lists.append(np.array(ids + [END], np.uint16).tobytes())
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(lists, pa.binary())], names=["n_tokens", "ids"])
+        encoder = _encoder(shared.value)
+        parts = [pa.StructArray.from_arrays([pa.array(_words(*part)[2]), _encoded(encoder, *part)], fields=list(kind))
+                 for part in _lower(texts)]
+        return pa.concat_arrays(parts or [pa.array([], kind)])
 
     return docs.select("doc_id", held_out().alias("held_out"), encode("text").alias("s")).select("doc_id", "held_out", "s.*")
 
@@ -95,15 +165,6 @@ def held_out():
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
 
 
-def _flat(column: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """The subwords of all texts of a column, and where each text begins and the last one ends."""
-    if not len(column):
-        return np.zeros(0, np.uint16), np.zeros(1, np.int64)
-    _, offsets, data = column.buffers()
-    offsets = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1].astype(np.int64) // 2
-    return np.frombuffer(data, np.uint16, offsets[-1])[offsets[0]:], offsets - offsets[0]
-
-
 def subword_counts(ids: DataFrame) -> np.ndarray:
     """How often each subword stands in the training texts."""
 
@@ -150,19 +211,24 @@ class Model:
         at = np.where(real, places + offsets[doc][:, None], 0)
         return np.where(places == 0, SYMBOLS, self.symbol[ids[at - 1]]), ids[at], real
 
-    def attend(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
-        """The hidden state ``h`` at each place, from the inputs up to there, and the steps to it."""
+    def seen(self) -> tuple[np.ndarray, np.ndarray]:
+        """What each symbol and each place add to a window's input, queries, keys and values, side by side."""
         w = self.parts(self.weights)
-        x = w["symbol"].take(inputs, axis=0)
-        x += w["place"]
-        q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-        a = _exp((q * WIDTH ** -0.5) @ np.ascontiguousarray(k.transpose(0, 2, 1)))
+        return tuple(np.concatenate([w[m], w[m] @ (w["query"] * _SCALE), w[m] @ w["key"], w[m] @ w["value"]], axis=1)
+                     for m in ("symbol", "place"))
+
+    def attend(self, inputs: np.ndarray, seen: tuple[np.ndarray, np.ndarray] | None = None) -> dict[str, np.ndarray]:
+        """The hidden state ``h`` at each place, from the inputs up to there, and the steps to it."""
+        symbol, place = seen or self.seen()
+        every = symbol.take(inputs, axis=0)
+        every += place
+        x, q, k, v = (every[:, :, n:n + WIDTH] for n in range(0, 4 * WIDTH, WIDTH))
+        a = _exp(q @ np.ascontiguousarray(k.transpose(0, 2, 1)))
         a *= _EARLIER
-        total = (a @ np.ones(SPAN, np.float32))[:, :, None]
-        h = a @ v
-        h /= total
-        h += x
-        return {"x": x, "q": q, "k": k, "v": v, "a": a, "total": total, "h": h}
+        total = (a.reshape(-1, SPAN) @ np.ones(SPAN, np.float32)).reshape(-1, SPAN, 1)
+        mean = a @ v
+        mean /= total
+        return {"x": x, "q": q, "k": k, "v": v, "a": a, "total": total, "mean": mean, "h": mean + x}
 
     def predict(self, hidden: np.ndarray, wanted: np.ndarray, slope: dict[str, np.ndarray] | None = None):
         """The log probability of each wanted symbol: that of its class, and of the symbol in the class.
@@ -175,53 +241,62 @@ class Model:
         ends = np.r_[0, np.cumsum(np.bincount(of_class, minlength=CLASSES))]
         place = np.empty_like(order)  # of each row among those in order
         place[order] = np.arange(len(order))
-        r, member = np.maximum(hidden.take(order, axis=0), 0), wanted[order] // CLASSES
-        back = np.zeros_like(r) if slope is not None else None
-
-        def choose(rows: slice, matrix: str, bias: str, at, choice: np.ndarray) -> np.ndarray:
-            z = r[rows] @ w[matrix][at]
-            z += w[bias][at]
-            chosen = _exp(z)[np.arange(len(z)), choice]
-            total = z @ np.ones(z.shape[1], np.float32)
-            share = np.log(chosen / total)
-            if slope is not None:
-                z /= total[:, None]
-                z[np.arange(len(z)), choice] -= 1
-                slope[matrix][at] += r[rows].T @ z
-                slope[bias][at] += np.ones(len(z), np.float32) @ z
-                back[rows] += z @ w[matrix][at].T
-            return share
-
-        logs = np.empty(len(r), np.float32)
-        for k in range(0, len(r), _ROWS):
-            rows = slice(k, k + _ROWS)
-            logs[rows] = choose(rows, "class", "class_bias", ..., of_class[order[rows]])
+        r = np.ones((len(order), WIDTH + 1), np.float32)  # the last column is for the bias
+        np.maximum(hidden.take(order, axis=0), 0, out=r[:, :WIDTH])
+        of_class, member = of_class[order], wanted[order] // CLASSES
+        logs, back = np.zeros(len(r), np.float32), np.zeros((len(r), WIDTH), np.float32) if slope is not None else None
+
+        def choose(first: int, end: int, matrix: str, bias: str, at, choice: np.ndarray) -> None:
+            table = np.concatenate([w[matrix][at], w[bias][at][None]])
+            across, ones = np.ascontiguousarray(w[matrix][at].T), np.ones(table.shape[1], np.float32)
+            for k in range(first, end, _ROWS):
+                rows = slice(k, min(k + _ROWS, end))
+                z = _exp(r[rows] @ table)
+                chosen = np.arange(0, z.size, z.shape[1]) + choice[rows]
+                total = z @ ones
+                share = z.take(chosen) / total
+                logs[rows] += np.log(share)
+                if slope is not None:
+                    z *= (1 / total)[:, None]
+                    z.reshape(-1)[chosen] = share - 1
+                    g = r[rows].T @ z
+                    slope[matrix][at] += g[:WIDTH]
+                    slope[bias][at] += g[WIDTH]
+                    back[rows] += z @ across
+
+        choose(0, len(r), "class", "class_bias", ..., of_class)
         for c in range(CLASSES):
-            if ends[c] < ends[c + 1]:
-                rows = slice(ends[c], ends[c + 1])
-                logs[rows] += choose(rows, "member", "member_bias", c, member[rows])
+            choose(ends[c], ends[c + 1], "member", "member_bias", c, member)
         if slope is not None:
-            back *= r > 0
+            back *= r[:, :WIDTH] > 0
             back = back.take(place, axis=0)
         return logs[place], back
 
     def gradient(self, inputs: np.ndarray, wanted: np.ndarray, real: np.ndarray) -> np.ndarray:
         """Of the mean negative log probability of the ``wanted`` symbols where they are ``real``."""
-        w, f = self.parts(self.weights), self.attend(inputs)
-        f["a"] /= f["total"]
-        out = np.zeros_like(self.weights)
-        g = self.parts(out)
+        w, out, seen = self.parts(self.weights), np.zeros_like(self.weights), self.seen()
+        g, some = self.parts(out), np.flatnonzero(real)
         flat = lambda m: m.reshape(-1, m.shape[-1])
-        dh, some = np.zeros_like(f["h"]), np.flatnonzero(real)
-        flat(dh)[some] = self.predict(flat(f["h"]).take(some, axis=0), wanted.ravel()[some], g)[1]
-        ds = dh @ f["v"].transpose(0, 2, 1)
-        ds -= ((f["a"] * ds) @ np.ones(SPAN, np.float32))[:, :, None]
-        ds *= f["a"]
-        dx = dh.copy()
-        for name, part in (("query", ds @ f["k"] * WIDTH ** -0.5), ("key", ds.transpose(0, 2, 1) @ f["q"] * WIDTH ** -0.5),
-                           ("value", f["a"].transpose(0, 2, 1) @ dh)):
-            g[name] += flat(f["x"]).T @ flat(part)
-            flat(dx)[:] += flat(part) @ w[name].T
+        blocks = [slice(k, k + _BLOCK) for k in range(0, len(inputs), _BLOCK)]
+        steps = [self.attend(inputs[b], seen) for b in blocks]
+        hidden = flat(np.concatenate([f["h"] for f in steps]))
+        dx = np.zeros((*inputs.shape, WIDTH), np.float32)  # at first that of the hidden states
+        flat(dx)[some] = self.predict(hidden.take(some, axis=0), wanted.ravel()[some], g)[1]
+        back = np.concatenate([w["query"].T * _SCALE, w["key"].T, w["value"].T])
+        for b, f in zip(blocks, steps):
+            dh = dx[b] / f["total"]
+            ds = dh @ np.ascontiguousarray(f["v"].transpose(0, 2, 1))
+            ds -= np.einsum("bij,bij->bi", dh, f["mean"])[:, :, None]
+            ds *= f["a"]
+            parts = np.empty((*dh.shape[:2], 3 * WIDTH), np.float32)  # of queries, keys and values
+            np.matmul(ds, f["k"], out=parts[:, :, :WIDTH])
+            np.matmul(ds.transpose(0, 2, 1), f["q"], out=parts[:, :, WIDTH:2 * WIDTH])
+            np.matmul(f["a"].transpose(0, 2, 1), dh, out=parts[:, :, 2 * WIDTH:])
+            # Window by window, as small products are quicker than one long one.
+            for name, part in zip(("query", "key", "value"), np.split((f["x"].transpose(0, 2, 1) @ parts).sum(axis=0), 3, axis=1)):
+                g[name] += part
+            dx[b] += parts @ back
+        g["query"] *= _SCALE
         g["place"] += dx.sum(axis=0)
         symbols = inputs.ravel().astype(np.uint16)
         order = np.argsort(symbols, kind="stable")
@@ -236,12 +311,13 @@ class Model:
         doc = np.repeat(np.arange(len(sizes)), n)
         turn = np.arange(len(doc)) - np.repeat(np.cumsum(n) - n, n)
         total = np.bincount(np.repeat(np.arange(len(sizes)), sizes), weights=self.log_share[ids], minlength=len(sizes))
-        for k in range(0, len(doc), 16 * _BLOCK):
-            part, first = doc[k:k + 16 * _BLOCK], turn[k:k + 16 * _BLOCK]
+        seen = self.seen()
+        for k in range(0, len(doc), 32 * _BLOCK):
+            part, first = doc[k:k + 32 * _BLOCK], turn[k:k + 32 * _BLOCK]
             inputs, targets, real = self.windows(ids, offsets, first * step, part)
             scored = real & ((np.arange(SPAN) >= OVERLAP) | (first == 0)[:, None])
             some = np.flatnonzero(scored)
-            hidden = np.concatenate([self.attend(inputs[b:b + _BLOCK])["h"] for b in range(0, len(part), _BLOCK)])
+            hidden = np.concatenate([self.attend(inputs[b:b + _BLOCK], seen)["h"] for b in range(0, len(part), _BLOCK)])
             logs = self.predict(hidden.reshape(-1, WIDTH).take(some, axis=0), self.symbol[targets.ravel()[some]])[0]
             total += np.bincount(part[some // SPAN], weights=logs, minlength=len(sizes))
         return total / math.log(10)
@@ -295,37 +371,28 @@ def model_scores(ids: DataFrame, model: Model, most: int = 1 << 19) -> DataFrame
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
         values, offsets = _flat(column)
-        done, scores = 0, []
-        while done < len(column):  # a bounded number of subwords at a time, or one text
-            end = max(done + 1, int(np.searchsorted(offsets, offsets[done] + most, side="right")) - 1)
-            part = offsets[done:end + 1]
+        scores = []
+        for first, end in _runs(offsets, most):
+            part = offsets[first:end + 1]
             scores.append(shared.value.score(values[part[0]:part[-1]], part - part[0]))
-            done = end
         return pa.array(np.concatenate(scores) if scores else np.zeros(0))
 
     return ids.withColumn("score", score("ids")).drop("ids")
 
 
-def _flushed(counts: Counter) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()).cast(pa.string()),
-                                       pa.array(counts.values(), pa.int64())], names=["word", "n"])
-
-
-def word_counts(docs: DataFrame, most: int = 1 << 17) -> DataFrame:
+def word_counts(docs: DataFrame) -> DataFrame:
     """(``word``, ``n``): how often each token stands in the training texts; the end of a text is the empty word.
 
-    A task adds up its words before they are shuffled, and hands them on whenever it holds ``most`` different ones.
+    The words of some MB of texts are added up before they are shuffled.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(_tokens(text))
-                if len(counts) >= most:
-                    yield _flushed(counts)
-                    counts.clear()
-        yield _flushed(counts)
+            for part in _lower(batch.column(0)):
+                words, which, _ = _distinct_words(*part)
+                n = np.bincount(which, minlength=len(words))
+                some = np.flatnonzero(n)
+                yield pa.RecordBatch.from_arrays([words.take(pa.array(some)), pa.array(n[some])], names=["word", "n"])
 
     return (docs.where(~held_out()).select("text").mapInArrow(count, "word string, n bigint")
             .groupBy("word").agg(F.sum("n").alias("n")))
@@ -341,27 +408,28 @@ def word_scores(docs: DataFrame, sizes: DataFrame, share: int = 100_000) -> Data
     counts = written_table(word_counts(docs), "word-counts")
     n_train, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     often = F.col("n") * share > n_train
+    found = counts.where(often).toArrow()
     frequent = docs.sparkSession.sparkContext.broadcast(
-        {word.encode(): math.log10(n + 0.1) for word, n in counts.where(often).collect()})
-
-    def look_up_some(texts: pa.Array) -> pa.Array:
-        table, found, sums, words, times = frequent.value, [], [], [], []
-        for text in texts:
-            tokens = _tokens(text)
-            logs = list(map(table.get, tokens))
-            rest = Counter(word for word, log in zip(tokens, logs) if log is None) if None in logs else {}
-            found.append(len(tokens) - sum(rest.values()))
-            sums.append(math.fsum(filter(None, logs)))
-            words.append([word.decode() for word in rest])
-            times.append(list(rest.values()))
+        (found["word"].combine_chunks(), np.append(np.log10(found["n"].to_numpy() + 0.1), np.nan)))
+    kind = pa.struct([("n_known", pa.int64()), ("known", pa.float64()), ("words", pa.list_(pa.string())),
+                      ("times", pa.list_(pa.int64()))])
+
+    def look_up_some(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        known, logs = frequent.value
+        words, which, sizes = _distinct_words(data, offsets)
+        log = logs[pc.fill_null(pc.index_in(words, known), -1).to_numpy()][which]
+        text, rare = np.repeat(np.arange(len(sizes)), sizes), np.isnan(log)
+        rest, times = np.unique(text[rare] * len(words) + which[rare], return_counts=True)
+        ends = pa.array(np.searchsorted(rest, np.arange(len(sizes) + 1) * len(words)), pa.int32())
         return pa.StructArray.from_arrays(
-            [pa.array(found, pa.int64()), pa.array(sums, pa.float64()), pa.array(words, pa.list_(pa.string())),
-             pa.array(times, pa.list_(pa.int64()))], names=["n_known", "known", "words", "times"])
+            [pa.array(sizes - np.bincount(text[rare], minlength=len(sizes))),
+             pa.array(np.bincount(text, np.where(rare, 0, log), len(sizes))),
+             pa.ListArray.from_arrays(ends, words.take(pa.array(rest % len(words)))),
+             pa.ListArray.from_arrays(ends, pa.array(times))], fields=list(kind))
 
     @F.arrow_udf("struct<n_known:bigint,known:double,words:array<string>,times:array<bigint>>")
     def look_up(texts: pa.Array) -> pa.Array:
-        # A few texts at a time: Python's lists of words take many times the room of the arrays made of them.
-        return pa.concat_arrays([look_up_some(texts[k:k + 128]) for k in range(0, max(len(texts), 1), 128)])
+        return pa.concat_arrays([look_up_some(*part) for part in _lower(texts)] or [pa.array([], kind)])
 
     looked_up = written_table(docs.where("doc_id is not null").select("doc_id", look_up("text").alias("w"))
                               .select("doc_id", "w.*"), "words")

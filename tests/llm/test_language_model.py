@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from campusflow.llm import language_model as lm
@@ -112,3 +113,21 @@ def test_very_long_stretches(spark, ranks):
     assert {r.doc_id: r.n_tokens for r in rows} == {0: 1, 1: 2, 2: 3}
     encoder = lm._encoder(ranks)
     assert {r.doc_id: encoder.decode(np.frombuffer(r.ids, np.uint16)[:-1].tolist()) for r in rows} == dict(enumerate(texts))
+
+
+def test_equal_pieces_are_encoded_once_and_as_in_whole_texts(ranks):
+    """Words and white space of many kinds, put together at random for the test."""
+    rng = np.random.default_rng(5)
+    bits = [" ", "  ", "   ", "\n", "\t", "\r\n", "\xa0", "\u3000", "\x85", "\x1c", "ab", "don't", "'s", "é", "12", "!?", "漢字", "«", "слово"]
+    texts = ["".join(rng.choice(bits, n)) for n in rng.integers(0, 12, 5000)] + ["several words " * 1000, "", " ", "a ", " a"]
+    encoder, met = lm._encoder(ranks), []
+
+    class Watched:
+        def encode_ordinary(self, text):
+            met.append(text)
+            return encoder.encode_ordinary(text)
+
+    (data, offsets), = lm._lower(pa.array(texts))
+    got = [np.frombuffer(ids, np.uint16).tolist() for ids in lm._encoded(Watched(), data, offsets).to_pylist()]
+    assert got == [encoder.encode_ordinary(text) + [lm.END] for text in texts]
+    assert len(met) == len(set(met))
