op4_surrogates: search and join only texts that can hold personal data

Symptom: Every document's text was shuffled to look up its replacements, though few documents have any personal data.
Evidence: Over 0.51 GB of documents it wrote and read 567 MB of shuffle each and took 911 CPU seconds a GB, 861 of them in Python; about 5 % of the documents had something to replace.
Fix: Built-in text tests, which let through every text with an address, number or titled name, now pick the texts for the search and the join; all others go straight to the result.
Effect: at 0.6 GB of input CPU 856 -> 420 s, shuffle 0.69 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.82 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6863 -> 2318 s, shuffle 6.88 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 12.16 -> 18.24 GB, longest task 84 -> 23 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 0.6 GB of input CPU 416 -> 247 s, shuffle 0.20 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.54 GB, longest task 16 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -13,7 +13,7 @@ import secrets
 from bisect import bisect, insort
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.llm.common import packed, read, unpacked
@@ -40,6 +40,10 @@ PATTERN = re.compile(
     r"|(?<![\w.-])(?:\d{3}([.-])\d{3}\4\d{4}|0\d{2,4}[ /]\d{6,8})(?![\w-]|\.\d))"
     r"|(?P<address>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d))"
     rf"|\b(?P<title>{'|'.join(TITLES)})\.? (?P<name>{_LEAD}{_PART}(?:(?:-| {_LEAD}){_PART})*)")
+# What every number and every titled name that PATTERN finds contains, for Java's regular expressions. # stands for a digit,
+# or for a character that a newer Unicode may have made one.
+NUMBER_SIGN = r"(?=[+#])(?:\+#|(?:#{1,3}\.){3}#|#{3}[.-]#{4}|#[ /]#{6}|#(?:[ -]?#){12})".replace("#", r"[\p{Nd}\p{Cn}]")
+TITLE_SIGN = rf"(?=[{''.join(sorted({t[0] for t in TITLES}))}])(?<!\w)(?:{'|'.join(TITLES)})\.? "
 # Syllables of invented names by script, and the endings that mark them as a woman's or a man's.
 SYLLABLES = {"latin": "ba be bi bo da de di do fa fe ga go ka ke ki la le li lo ma me mi mo na ne ni no pa pe ra re ri ro sa "
                       "se ta te ti to va ve vi".split(),
@@ -155,6 +159,11 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
     return found
 
 
+def may_have_entities(text: Column) -> Column:
+    """Whether ``entities`` can find any: never false where it does, and far cheaper."""
+    return F.coalesce(text.contains("@") | text.rlike(NUMBER_SIGN) | text.rlike(TITLE_SIGN), F.lit(False))
+
+
 def _names(key: bytes):
     @F.arrow_udf("string")
     def name(kinds: pa.Array, values: pa.Array, attempts: pa.Array) -> pa.Array:
@@ -186,6 +195,7 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
 
     E-mail addresses, card and phone numbers, IP addresses and names after a title are replaced, and
     all other mentions of these names in the same text. A null text stays null. Rows that share a doc_id are taken as one document; every row is kept.
+    Texts that cannot have any such data stay out of the search and of the join with the entities' attempts.
     """
     kind = "array<struct<kind:string,value:string>>"
 
@@ -195,7 +205,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         return pa.array([[{"kind": k, "value": v} for _, _, k, v in entities(t.as_py() or "") if k != "initial"] for t in texts],
                         pa.list_(pa.struct([("kind", pa.string()), ("value", pa.string())])))
 
-    places = written_table(docs.select("doc_id", F.explode(find("text")).alias("e")).select("doc_id", "e.*").distinct(), "entities")
+    likely = may_have_entities(F.col("text"))
+    searched, others = docs.where(likely), docs.where(~likely)
+    places = written_table(searched.select("doc_id", F.explode(find("text")).alias("e")).select("doc_id", "e.*").distinct(), "entities")
     again = distinct_surrogates(places.select("kind", "value").distinct(), key)
     attempts = places.join(again, ["kind", "value"]).groupBy("doc_id").agg(
         F.collect_list(F.struct("kind", "value", "attempt")).alias("attempts"))
@@ -212,8 +224,9 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
             out.append({"text": text if text is None else "".join(pieces) + text[done:], "n": n})
         return pa.array(out, pa.struct([("text", pa.string()), ("n", pa.int64())]))
 
-    return (packed(docs).join(attempts, "doc_id", "left").withColumn("new", replace("text", "attempts"))
-            .select("doc_id", F.col("new.text").alias("text"), "rest", F.col("new.n").alias("n_replaced")))
+    replaced = (packed(searched).join(attempts, "doc_id", "left").withColumn("new", replace("text", "attempts"))
+                .select("doc_id", F.col("new.text").alias("text"), "rest", F.col("new.n").alias("n_replaced")))
+    return replaced.unionByName(packed(others).withColumn("n_replaced", F.lit(0).cast("bigint")))
 
 
 def private_documents(spark: SparkSession, sf_dir: str, key: bytes | None = None) -> DataFrame:

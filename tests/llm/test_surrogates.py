@@ -69,6 +69,22 @@ def test_very_long_words_and_plain_numbers():
     assert found("at 1700000000000, 2024-01-01, 12-345-6789, 555-123.4567") == []
 
 
+def test_texts_without_entities_are_neither_searched_nor_joined(spark):
+    """Invented personal data of every form, each alone in its text."""
+    private = ["x@a.test", "4111-1111 1111 1111", "4111111111111", "+1 377 555 0271", "+999123456", "(377)555-0271", "377.555.0271",
+               "0171 5551234", "089/123456", "97.51.17.173", "٩٧.٥١.١٧.١٧٣".translate({0x0667: "1"}), "0१७१ ५५५१२३४", "(Dr. J. Roe)",
+               "Señora O’Brien", "é Miss van der Berg", "Госпожа Анна Петрова", *(f"{t} Roe" for t in surrogates.TITLES)]
+    plain = [None, "", "Dr", "2024-01-01, version 1.2.3 of 12345", "Mrs. and others", "XDr Roe", "a.b.c"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(private + plain)], "doc_id bigint, text string")
+    likely = [r[0] for r in docs.orderBy("doc_id").select(surrogates.may_have_entities(docs.text)).collect()]
+    assert not [t for t, seen in zip(private + plain, likely) if surrogates.entities(t or "") and not seen]
+    assert not any(likely[i + len(private)] for i in (0, 1, 2, 3, 5, 6))
+    done = surrogates.replace_personal_data(docs, KEY)
+    assert {r.doc_id: r.text for r in done.where("n_replaced = 0").collect()}.items() >= {len(private) + i: t for i, t in enumerate(plain)}.items()
+    parts = done._jdf.queryExecution().optimizedPlan().children()
+    assert sorted("Join" in parts.apply(i).toString() for i in range(parts.size())) == [False, True]
+
+
 def test_addresses_do_not_run_out():
     tries = [surrogates.surrogate(KEY, "address", "97.51.17.173", k) for k in range(40)]
     assert len(set(tries)) == 40 and tries[0].startswith("10.") and len({t.split(".")[0] for t in tries[16:]}) > 10
