online_users: keep events instead of the minutes they stand for

Symptom: Large logs made the job spill while it removed repeated pairs of user and minute.
Evidence: Each event became about six such pairs before repeats were removed. Over a log of 18 million rows (650 MB, six cores, Spark's event log) it spilled 844 MB, held 554 MB in a task, shuffled 2,224 MB and took 749 CPU seconds.
Fix: The stream now keeps the events of each day, one of those with the same minutes. Minutes are made when a day is counted, only those after the user's event before, so that no repeats are left to remove.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 692 -> 380 s, shuffle 2.25 -> 0.71 GB, spill 0.72 -> 0.00 GB, read 1.14 -> 0.54 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 839 -> 210 MB; at 6 GB of input CPU 3047 -> 1060 s, shuffle 13.14 -> 4.10 GB, spill 4.81 -> 0.00 GB, read 6.94 -> 3.24 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 1544 -> 570 MB; with hot keys, at 1 GB of input CPU 742 -> 367 s, shuffle 2.24 -> 0.71 GB, spill 0.72 -> 0.00 GB, read 1.14 -> 0.54 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 839 -> 210 MB.

@@ -225,15 +225,27 @@ def live_log_tail(spark: SparkSession, base_dir: str, course: int | None = None,
 
 # ---------------------------------------------------------------- online users
 
-def online_minutes(df: DataFrame, idle_seconds: int = ONLINE_SECONDS) -> DataFrame:
-    """(minute, userid) for every UTC minute M with an event in (M - idle, M + 60) of a signed-in user."""
+def _online_span(idle_seconds: int) -> tuple[Column, Column]:
+    """The first and the last of the minutes M with t - 60 < M < t + idle, for an event at t."""
     t = F.col("timecreated")
-    first = F.floor(t / 60) * 60
-    # minutes M with t - 60 < M < t + idle: from the minute holding t up to the last start below t + idle
-    last = F.floor((t + idle_seconds - 1) / 60) * 60
+    return F.floor(t / 60) * 60, F.floor((t + idle_seconds - 1) / 60) * 60
+
+
+def online_minutes(df: DataFrame, idle_seconds: int = ONLINE_SECONDS, day: str | None = None) -> DataFrame:
+    """(minute, userid) for every UTC minute M with an event in (M - idle, M + 60) of a signed-in user.
+
+    Events close together give the same pair again, unless ``day`` names a column to go by: then
+    each pair comes once for each value of that column, which is kept.
+    """
+    first, last = _online_span(idle_seconds)
+    keep = ["userid"] if day is None else ["userid", day]
+    if day is not None:
+        # only the minutes after those of the user's event before
+        first = F.greatest(first, F.lag(last + 60).over(Window.partitionBy(*keep).orderBy("timecreated")))
     return (df.where(F.col("userid") > 1)
-            .select("userid", F.explode(F.sequence(first, last, F.lit(60).cast("bigint"))).alias("m"))
-            .select(F.timestamp_seconds("m").alias("minute"), "userid"))
+            .select(*keep, first.alias("first"), last.alias("last")).where("first <= last")
+            .select(*keep, F.explode(F.sequence("first", "last", F.lit(60).cast("bigint"))).alias("m"))
+            .select(F.timestamp_seconds("m").alias("minute"), *keep))
 
 
 def online_users_of(df: DataFrame, idle_seconds: int = ONLINE_SECONDS) -> DataFrame:
@@ -244,12 +256,27 @@ def online_users_of(df: DataFrame, idle_seconds: int = ONLINE_SECONDS) -> DataFr
 
 def online_users(spark: SparkSession, base_dir: str, idle_seconds: int = ONLINE_SECONDS,
                  out_dir: str | None = None) -> DataFrame:
-    """Users online per minute, kept current by a stream; late events change the minutes they fall into."""
-    minutes = online_minutes(read_log_stream(spark, base_dir), idle_seconds)
-    return keep_days(minutes.withColumn("log_date", log_date(F.unix_seconds("minute"))),
-                     out_dir or new_work_dir(spark, "online-users"), ["minute", "userid"],
-                     lambda rows: rows.groupBy("log_date", "minute").agg(F.count("*").alias("online_users")),
-                     "minute timestamp, online_users bigint")
+    """Users online per minute, kept current by a stream; late events change the minutes they fall into.
+
+    The stream keeps events, not the minutes that follow from them, with every day that their minutes lie in.
+    Of a user's events with the same minutes it keeps one.
+    """
+    first, last = _online_span(idle_seconds)
+    day = lambda seconds: F.floor(seconds / 86400).cast("int")
+    events = (read_log_stream(spark, base_dir).where(F.col("userid") > 1)
+              # the earliest time with the same minutes
+              .select("userid", F.greatest(first, last - idle_seconds + 1).alias("timecreated"),
+                      F.explode(F.sequence(day(first), day(last))).alias("day"))
+              .select("userid", "timecreated", F.date_from_unix_date("day").alias("log_date")))
+
+    def counts(rows: DataFrame) -> DataFrame:
+        return (online_minutes(rows, idle_seconds, "log_date")
+                .where(log_date(F.unix_seconds("minute")) == F.col("log_date"))
+                .groupBy("log_date", "minute").agg(F.count("*").alias("online_users")))
+
+    # a folder of its own, as earlier versions kept minutes in out_dir itself
+    return keep_days(events, f"{out_dir or new_work_dir(spark, 'online-users')}/events", ["log_date", "userid", "timecreated"],
+                     counts, "minute timestamp, online_users bigint")
 
 
 # ---------------------------------------------------------------- presence spells

@@ -54,6 +54,27 @@ def test_online_minutes_window_edges(spark):
     assert sorted(got[6]) == [120, 180, 240, 300, 360, 420]
 
 
+@pytest.mark.parametrize("idle", [300, 90, 100_000])
+def test_online_users_keeps_events_instead_of_minutes(spark, tmp_path, idle):
+    """Events made up for the test: bursts, midnight, repeats, a guest and missing values, in two deliveries."""
+    day = 86_400
+    times = [0, 59, 60, 61, 100, 100, 119, 130, 700, day - 61, day - 60, day - 1, day, day + 30, 2 * day - 10]
+    log = [(i, user, t) for i, (user, t) in enumerate((u, t + 7 * u) for u in (5, 6) for t in times)]
+    log += [log[3], (90, 1, 60), (91, None, 60), (92, 7, None)]
+    src, out = str(tmp_path / "src"), str(tmp_path / "online")
+    for part in (log[::2], log[1::2] + log[:4]):
+        spark.createDataFrame(part, "id long, userid long, timecreated long").coalesce(1).write.mode("append").parquet(f"{src}/logstore.parquet")
+        found = ls.online_users(spark, src, idle, out)
+    wanted = {}
+    for _, user, t in log:
+        if user and user > 1 and t is not None:
+            for m in range(t // 60 * 60, t + idle, 60):
+                wanted.setdefault(m, set()).add(user)
+    assert sorted((int(r.minute.timestamp()), r.online_users) for r in found.collect()) == sorted((m, len(u)) for m, u in wanted.items())
+    stored = spark.read.parquet(f"{out}/events/rows")
+    assert stored.select("userid", "timecreated").distinct().count() < len(log)
+
+
 def test_spell_gap_of_exactly_idle_starts_new_spell(spark):
     df = spark.createDataFrame([(1, 5, 0), (2, 5, 299), (3, 5, 599), (4, 5, 599), (5, 5, 899)],
                                "id long, userid long, timecreated long")
