@@ -78,8 +78,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def append_new_ids(batch: DataFrame, path: str, keys: list[str], partition_col: str | None = None) -> None:
-    """Append the rows of ``batch`` whose keys are not yet in the table at ``path``.
+def new_rows(batch: DataFrame, path: str, keys: list[str], partition_col: str | None = None) -> DataFrame:
+    """The rows of ``batch``, one for each value of ``keys``, whose keys are not yet in the table at ``path``.
 
     Equal copies share their partition value, so only the partitions this batch touches are
     read back (the filter reaches the folder listing as partition pruning).
@@ -89,15 +89,20 @@ def append_new_ids(batch: DataFrame, path: str, keys: list[str], partition_col:
     if _exists(spark, path):
         existing = spark.read.parquet(path)
         if partition_col is not None:
-            touched = [r[0] for r in fresh.select(partition_col).distinct().collect()]
+            touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
             existing = existing.where(F.col(partition_col).isin(touched))
         fresh = fresh.join(existing.select(*keys), keys, "left_anti")
     if partition_col is not None:
-        # Range partitioning on (partition value, keys) gives each task a contiguous run of
-        # partition values, so a batch writes about one file per task and value, and a value
-        # holding many rows is still split across tasks by its keys.
-        fresh = fresh.repartitionByRange(partition_col, *keys)
-    writer = fresh.write.mode("append")
+        # Rebalancing brings the rows of a partition value together, so a batch writes few files, and splits
+        # a value with many rows by size. Unlike range partitioning, it takes no sample, for which
+        # Spark would compute the new rows twice.
+        fresh = fresh.hint("rebalance", partition_col)
+    return fresh
+
+
+def append_new_ids(batch: DataFrame, path: str, keys: list[str], partition_col: str | None = None) -> None:
+    """Append the rows of ``batch`` whose keys are not yet in the table at ``path``."""
+    writer = new_rows(batch, path, keys, partition_col).write.mode("append")
     if partition_col is not None:
         writer = writer.partitionBy(partition_col)
     writer.parquet(path)

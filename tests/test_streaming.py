@@ -107,6 +107,21 @@ def test_late_events_join_spells(spark, tmp_path):
     assert found[1] == {tuple(r) for r in ls.presence_spells_of(log(first + late)).collect()}
 
 
+def test_appended_rows_are_new_and_computed_once(spark, tmp_path):
+    """Rows made up for the test: repeated ids, one of them with two days, and missing values."""
+    rows = lambda *r: spark.createDataFrame(r, "id long, day int, text string")
+    path = str(tmp_path / "table")
+    ls.append_new_ids(rows((1, 1, "a"), (1, 1, "a"), (2, 1, None), (3, 2, "c"), (3, 4, "c"), (4, None, "d")), path, ["id"], "day")
+    first = spark.read.parquet(path).collect()
+    assert sorted(r.id for r in first) == [1, 2, 3, 4] and {r.id: r.text for r in first} == {1: "a", 2: None, 3: "c", 4: "d"}
+    second = rows((1, 1, "a"), (2, 1, None), (5, 1, "e"), (5, 1, "e"), (6, 3, ""))
+    # range partitioning would run everything before it once more for its sample
+    assert "rangepartitioning" not in ls.new_rows(second, path, ["id"], "day")._jdf.queryExecution().executedPlan().toString()
+    ls.append_new_ids(second, path, ["id"], "day")
+    ls.append_new_ids(second, path, ["id"], "day")
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_live_tail_resumes_from_its_checkpoint(spark, sf001, tmp_path):
     log = load(spark, sf001, "logstore")
     src = str(tmp_path / "src")
